@@ -19,20 +19,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Probe date meaning "the latest quote of each pair, whatever its date".
 LATEST = dt.date(9999, 12, 31)
 
-_HIT = T.StructType(
-    [
-        T.StructField("rate_date", T.DateType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("rate", T.DoubleType()),
-    ]
-)
-
-
 def price_table(prices: DataFrame) -> DataFrame:
     """One winning rate per scope, pair and day, inverse pairs added.
 
@@ -62,18 +52,23 @@ def price_table(prices: DataFrame) -> DataFrame:
     )
 
 
-def _carry_forward(probes: DataFrame, quotes: DataFrame, keys: list[str]) -> DataFrame:
+def _carry_forward(
+    probes: DataFrame, quotes: DataFrame, keys: list[str], payload: list[str] | None = None
+) -> DataFrame:
     """For each probe (keys, date): the latest quote (keys, date ≤ probe date) as struct ``hit``.
 
-    Quotes sort before probes of the same day, so a quote on the probe date counts.
+    ``hit`` holds ``rate_date`` (the quote's date) and the ``payload`` columns of the
+    quote (by default seq and rate). Quotes sort before probes of the same day, so a
+    quote on the probe date counts.
     """
+    payload = payload or ["seq", "rate"]
     q = quotes.select(
         *keys,
         "date",
         F.lit(0).alias("_probe"),
-        F.struct(F.col("date").alias("rate_date"), "seq", "rate").alias("_q"),
+        F.struct(F.col("date").alias("rate_date"), *payload).alias("_q"),
     )
-    p = probes.select(*keys, "date", F.lit(1).alias("_probe"), F.lit(None).cast(_HIT).alias("_q"))
+    p = probes.select(*keys, "date", F.lit(1).alias("_probe"), F.lit(None).cast(q.schema["_q"].dataType).alias("_q"))
     w = Window.partitionBy(*keys).orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, 0)
     return (
         q.unionByName(p)
@@ -223,3 +218,55 @@ def market_values(postings: DataFrame, prices: DataFrame) -> DataFrame:
             "priced": priced,
         }
     ).drop("market")
+
+
+def bridge_lookup(need: DataFrame, table: DataFrame) -> DataFrame:
+    """Rates to a target through one intermediate currency, as of each needed date.
+
+    ``need`` has ledger_id, currency (x), target (T) and date (d). An intermediate
+    m ∉ {x, T} qualifies on a day t ≤ d when x→m has a winning quote on day t in the
+    ledger's view and r(m→T, t) exists; the bridged rate is that quote × r(m→T, t).
+    The latest such t wins, then the smallest m. Returns need's distinct rows with
+    ``via``, ``quote_date`` and ``rate`` (nulls when no bridge exists).
+
+    Only the currencies in ``need`` are expanded, and each (ledger, x, T) series holds
+    at most one event per quote day, so the carry-forward windows stay bounded.
+    """
+    need = need.select("ledger_id", "currency", "target", "date").distinct()
+    lx = need.select("ledger_id", "currency").distinct()
+    shared = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    own = table.filter(F.col("ledger_id").isNotNull())
+    legs_shared = lx.join(shared.withColumnRenamed("base", "currency"), "currency")
+    legs_own = lx.join(own.withColumnRenamed("base", "currency"), ["ledger_id", "currency"])
+    cols = ["ledger_id", "currency", "quote", "date", "rate", "seq"]
+    legs = (
+        legs_shared.select(*cols)
+        .unionByName(legs_own.select(*cols))
+        .groupBy("ledger_id", "currency", F.col("quote").alias("via"), "date")
+        .agg(F.max_by("rate", "seq").alias("first_leg"))
+    )
+    legs_t = legs.join(need.select("ledger_id", "currency", "target").distinct(), ["ledger_id", "currency"]).filter(
+        (F.col("via") != F.col("target")) & (F.col("via") != F.col("currency"))
+    )
+    second = lookup_rates(
+        legs_t.select("ledger_id", F.col("via").alias("base"), F.col("target").alias("quote"), "date"), table
+    ).select(
+        "ledger_id", F.col("base").alias("via"), F.col("quote").alias("target"), "date", F.col("rate").alias("second_leg")
+    )
+    events = (
+        legs_t.join(second, ["ledger_id", "via", "target", "date"])
+        .filter(F.col("second_leg").isNotNull())
+        .groupBy("ledger_id", "currency", "target", "date")
+        .agg(F.min_by(F.struct("via", (F.col("first_leg") * F.col("second_leg")).alias("rate")), F.col("via")).alias("b"))
+        .select("ledger_id", "currency", "target", "date", "b.via", "b.rate")
+    )
+    hits = _carry_forward(need, events, ["ledger_id", "currency", "target"], ["via", "rate"])
+    return hits.select(
+        "ledger_id",
+        "currency",
+        "target",
+        "date",
+        F.col("hit.via").alias("via"),
+        F.col("hit.rate_date").alias("quote_date"),
+        F.col("hit.rate").alias("rate"),
+    )

@@ -59,3 +59,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: the branches read
+    the stored rows instead of recomputing the whole lineage, and a lost executor
+    cannot force a recomputation from the raw inputs.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
