@@ -391,3 +391,22 @@ def networth_yoy(histories: DataFrame, ledgers: DataFrame, params: ReportParams
         "invested_year_ago",
         change("invested", "invested_year_ago").alias("invested_change"),
     )
+
+
+def networth_on(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, day: dt.date) -> DataFrame:
+    """USD net worth of each ledger on one day, valued as the daily history values it.
+
+    Postings before the day are summed per position group and valued at that day's
+    prices, so one day costs one group-sized valuation instead of a dense history.
+    """
+    sided = sided_postings(postings, ledgers).filter(F.col("date") < F.lit(day))
+    inv = sided.groupBy("ledger_id", "side", *GROUP).agg(F.sum("units").alias("units")).withColumn(
+        "date", F.lit(day)
+    )
+    usd = ledgers.select("ledger_id", F.array(F.lit("USD")).alias("targets"))
+    values = value_history(inv, prices, usd)
+    out = ledgers.select("ledger_id").join(values, "ledger_id", "left")
+    return out.select(
+        "ledger_id",
+        (F.coalesce("assets", F.lit(0.0)) + F.coalesce("liabilities", F.lit(0.0))).alias("net_worth"),
+    )
