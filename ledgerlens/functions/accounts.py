@@ -56,3 +56,9 @@ def holdings_investment(account: Column | str, investment_root: str) -> Column:
     """
     acc = F.col(account) if isinstance(account, str) else account
     return (acc == F.lit(investment_root)) | acc.startswith(investment_root + ":")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))

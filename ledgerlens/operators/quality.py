@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
-from ..functions.accounts import depth, root, segment
+from ..functions.accounts import depth, root, segment, utc_date
 from ..sources.postings import POSTING_KEY, unique_postings, with_roots
 from .spending import with_payee_key
 
@@ -101,7 +101,7 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
 
 def late_postings(postings: DataFrame) -> DataFrame:
     """Per ledger and month: postings by how many days after their date they reached the log."""
-    p = unique_postings(postings).withColumn("lag", F.datediff(F.to_date("loaded_at"), F.col("date")))
+    p = unique_postings(postings).withColumn("lag", F.datediff(utc_date("loaded_at"), F.col("date")))
     lag = F.col("lag")
     return p.groupBy("ledger_id", F.trunc("date", "month").alias("month")).agg(
         F.count(F.when(lag < 0, 1)).alias("early"),

@@ -78,6 +78,40 @@ def _carry_forward(
     )
 
 
+# Largest dense shared rate table (pair-days) that is broadcast; above it the shared
+# feed is looked up with the same carry-forward window as private quotes.
+DENSE_SHARED_ROWS = 5_000_000
+
+
+def _shared_daily(shared: DataFrame) -> tuple[DataFrame, dt.date] | None:
+    """Each shared pair's as-of rate for every day from its first quote to the feed's last date.
+
+    Returns (table, horizon), or None when there is no shared quote or the table would
+    exceed ``DENSE_SHARED_ROWS``. The shared feed does not grow with the number of
+    ledgers, so its pair-days are bounded by pairs × calendar days; the row count is
+    checked before anything is broadcast. A probe after the horizon takes the
+    horizon's rate, since no shared quote is later.
+    """
+    span = shared.groupBy("base", "quote").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    stats = span.agg(F.max("hi").alias("h"), F.min("lo").alias("lo")).first()
+    if stats is None or stats["h"] is None:
+        return None
+    horizon = stats["h"]
+    size = span.agg(F.sum(F.datediff(F.lit(horizon), "lo") + 1).alias("n")).first()["n"] or 0
+    if size > DENSE_SHARED_ROWS:
+        return None
+    w = Window.partitionBy("base", "quote").orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.lit(horizon))
+    spans = shared.select("base", "quote", "date", "seq", "rate", until.alias("until"))
+    daily = spans.select(
+        "base",
+        "quote",
+        F.explode(F.sequence("date", "until")).alias("day"),
+        F.struct(F.col("date").alias("rate_date"), "seq", "rate").alias("shared"),
+    )
+    return daily, horizon
+
+
 def lookup_rates(probes: DataFrame, table: DataFrame) -> DataFrame:
     """As-of rates r(base→quote, date) in each ledger's merged view.
 
@@ -85,19 +119,33 @@ def lookup_rates(probes: DataFrame, table: DataFrame) -> DataFrame:
     row per distinct probe with ``rate``, ``rate_date`` and ``rate_seq``: the winning
     quote of the latest quote date ≤ date, scopes merged by greater seq; 1 on the date
     itself when base equals quote; nulls when no quote exists.
+
+    Private quotes use the carry-forward window per (ledger, pair). The shared feed is
+    a dense daily table joined by broadcast on (pair, day) when its size allows,
+    otherwise the same window per pair over the distinct (pair, date) probes.
     """
     keys = probes.select("ledger_id", "base", "quote", "date").distinct()
     own = _carry_forward(
         keys, table.filter(F.col("ledger_id").isNotNull()), ["ledger_id", "base", "quote"]
     ).withColumnRenamed("hit", "own")
-    shared = _carry_forward(
-        keys.select("base", "quote", "date").distinct(),
-        table.filter(F.col("ledger_id").isNull()),
-        ["base", "quote"],
-    ).withColumnRenamed("hit", "shared")
+    shared_quotes = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    dense = _shared_daily(shared_quotes)
+    if dense is not None:
+        daily, horizon = dense
+        day = F.least(own["date"], F.lit(horizon))
+        joined = own.join(
+            F.broadcast(daily),
+            (own["base"] == daily["base"]) & (own["quote"] == daily["quote"]) & (day == daily["day"]),
+            "left",
+        ).select(own["ledger_id"], own["base"], own["quote"], own["date"], own["own"], daily["shared"])
+    else:
+        shared = _carry_forward(
+            keys.select("base", "quote", "date").distinct(), shared_quotes, ["base", "quote"]
+        ).withColumnRenamed("hit", "shared")
+        joined = own.join(shared, ["base", "quote", "date"], "left")
     best = F.greatest(F.col("own"), F.col("shared"))
     same = F.col("base") == F.col("quote")
-    return own.join(shared, ["base", "quote", "date"], "left").select(
+    return joined.select(
         "ledger_id",
         "base",
         "quote",
