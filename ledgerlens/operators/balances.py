@@ -98,7 +98,9 @@ def _bridged_factor(factors: DataFrame, table: DataFrame) -> DataFrame:
     bridges = bridge_lookup(need, table).select(
         "ledger_id", F.col("currency").alias("left_ccy"), "target", "date", F.col("rate").alias("bridge")
     )
-    out = f.join(bridges, ["ledger_id", "left_ccy", "target", "date"], "left")
+    # Only the rows that need a bridge meet the bridge table; the rest pass through unshuffled.
+    bridged = f.filter(needs).join(bridges, ["ledger_id", "left_ccy", "target", "date"], "left")
+    out = f.filter(~needs).withColumn("bridge", F.lit(None).cast("double")).unionByName(bridged)
     factor = F.coalesce(
         F.col("direct"),
         F.when(F.col("market").isNotNull(), F.col("market") * F.coalesce(F.col("onward"), F.col("bridge"))),

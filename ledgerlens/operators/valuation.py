@@ -20,6 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 # Probe date meaning "the latest quote of each pair, whatever its date".
 LATEST = dt.date(9999, 12, 31)
 
@@ -125,24 +127,29 @@ def lookup_rates(probes: DataFrame, table: DataFrame) -> DataFrame:
     otherwise the same window per pair over the distinct (pair, date) probes.
     """
     keys = probes.select("ledger_id", "base", "quote", "date").distinct()
-    own = _carry_forward(
-        keys, table.filter(F.col("ledger_id").isNotNull()), ["ledger_id", "base", "quote"]
-    ).withColumnRenamed("hit", "own")
+    own_quotes = table.filter(F.col("ledger_id").isNotNull())
     shared_quotes = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
     dense = _shared_daily(shared_quotes)
-    if dense is not None:
-        daily, horizon = dense
-        day = F.least(own["date"], F.lit(horizon))
-        joined = own.join(
-            F.broadcast(daily),
-            (own["base"] == daily["base"]) & (own["quote"] == daily["quote"]) & (day == daily["day"]),
-            "left",
-        ).select(own["ledger_id"], own["base"], own["quote"], own["date"], own["own"], daily["shared"])
-    else:
+    if dense is None:
+        own = _carry_forward(keys, own_quotes, ["ledger_id", "base", "quote"]).withColumnRenamed("hit", "own")
         shared = _carry_forward(
             keys.select("base", "quote", "date").distinct(), shared_quotes, ["base", "quote"]
         ).withColumnRenamed("hit", "shared")
         joined = own.join(shared, ["base", "quote", "date"], "left")
+    else:
+        daily, horizon = dense
+        # Only probes of pairs a ledger quotes privately go through the window.
+        own_pairs = own_quotes.select("ledger_id", "base", "quote").distinct()
+        private = keys.join(own_pairs, ["ledger_id", "base", "quote"], "left_semi")
+        hits = materialize(_carry_forward(private, own_quotes, ["ledger_id", "base", "quote"]).withColumnRenamed("hit", "own"))
+        side = F.broadcast(hits) if hits.count() <= BROADCAST_HITS else hits
+        with_own = keys.join(side, ["ledger_id", "base", "quote", "date"], "left")
+        day = F.least(with_own["date"], F.lit(horizon))
+        joined = with_own.join(
+            F.broadcast(daily),
+            (with_own["base"] == daily["base"]) & (with_own["quote"] == daily["quote"]) & (day == daily["day"]),
+            "left",
+        ).select(with_own["ledger_id"], with_own["base"], with_own["quote"], with_own["date"], "own", "shared")
     best = F.greatest(F.col("own"), F.col("shared"))
     same = F.col("base") == F.col("quote")
     return joined.select(
@@ -156,6 +163,16 @@ def lookup_rates(probes: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
+ROLES = ("direct", "market", "onward")
+# Private-quote hits (rows) up to which they are broadcast to the position keys.
+BROADCAST_HITS = 2_000_000
+
+
+def _role_pairs() -> dict[str, tuple[str, str]]:
+    """(base, quote) columns of each rate a position needs."""
+    return {"direct": ("currency", "target"), "market": ("currency", "cost_currency"), "onward": ("cost_currency", "target")}
+
+
 def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFrame:
     """Rates needed to value positions, per (ledger_id, date, currency, cost_currency, target).
 
@@ -164,15 +181,73 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
       direct  r(currency→target, date)
       market  r(currency→cost_currency, date), the market price in the cost currency
       onward  r(cost_currency→target, date)
-    One lookup serves all three: every key emits its three probes, which are resolved
-    together and folded back by one aggregation.
+
+    Shared-feed rates come from the dense daily shared table through map-side
+    broadcast joins; only positions of (ledger, pair)s with private quotes go through
+    the carry-forward window, and their hits are joined back per role. When the dense
+    shared table is too large, every probe takes the windowed path.
     """
     kcols = ["ledger_id", "date", "currency", "cost_currency"]
     kt = keys.select(*kcols, F.explode(F.array_distinct(targets)).alias("target"))
+    shared_quotes = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    dense = _shared_daily(shared_quotes)
+    if dense is None:
+        return _rate_factors_windowed(kt, table)
+    daily, horizon = dense
+    own_quotes = table.filter(F.col("ledger_id").isNotNull())
+    own_pairs = own_quotes.select("ledger_id", "base", "quote").distinct()
+    roles = _role_pairs()
+    probes = (
+        kt.select(
+            "ledger_id",
+            "date",
+            F.explode(F.array(*[F.struct(F.col(b).alias("base"), F.col(q).alias("quote")) for b, q in roles.values()])).alias("p"),
+        )
+        .select("ledger_id", "p.base", "p.quote", "date")
+        .filter(F.col("base").isNotNull() & F.col("quote").isNotNull())
+        .join(own_pairs, ["ledger_id", "base", "quote"], "left_semi")
+        .distinct()
+    )
+    own_hits = materialize(_carry_forward(probes, own_quotes, ["ledger_id", "base", "quote"]))
+    small_hits = own_hits.count() <= BROADCAST_HITS
+    day = F.least(F.col("date"), F.lit(horizon))
+    out = kt.withColumn("_day", day)
+    for role, (b, q) in roles.items():
+        d = daily.select(
+            F.col("base").alias("_b"), F.col("quote").alias("_q"), F.col("day").alias("_d"), F.col("shared").alias(f"{role}_s")
+        )
+        out = out.join(
+            F.broadcast(d), (out[b] == d["_b"]) & (out[q] == d["_q"]) & (out["_day"] == d["_d"]), "left"
+        ).drop("_b", "_q", "_d")
+        h = own_hits.select(
+            F.col("ledger_id").alias("_l"), F.col("base").alias("_b"), F.col("quote").alias("_q"),
+            F.col("date").alias("_t"), F.col("hit").alias(f"{role}_o"),
+        )
+        out = out.join(
+            F.broadcast(h) if small_hits else h,
+            (out["ledger_id"] == h["_l"]) & (out[b] == h["_b"]) & (out[q] == h["_q"]) & (out["date"] == h["_t"]),
+            "left",
+        ).drop("_l", "_b", "_q", "_t")
+
+    def rate(role: str) -> Column:
+        b, q = roles[role]
+        best = F.greatest(F.col(f"{role}_o"), F.col(f"{role}_s"))
+        return F.when(F.col(b).isNull() | F.col(q).isNull(), F.lit(None).cast("double")).when(
+            F.col(b) == F.col(q), F.lit(1.0)
+        ).otherwise(best.rate)
+
+    return out.select(*kcols, "target", *[rate(r).alias(r) for r in ROLES])
+
+
+def _rate_factors_windowed(kt: DataFrame, table: DataFrame) -> DataFrame:
+    """``rate_factors`` through explicit probes: every key emits its three probes, which are
+    resolved together by ``lookup_rates`` and folded back by one aggregation."""
+    kcols = ["ledger_id", "date", "currency", "cost_currency"]
     roles = F.array(
-        F.struct(F.lit("direct").alias("role"), F.col("currency").alias("base"), F.col("target").alias("quote")),
-        F.struct(F.lit("market").alias("role"), F.col("currency").alias("base"), F.col("cost_currency").alias("quote")),
-        F.struct(F.lit("onward").alias("role"), F.col("cost_currency").alias("base"), F.col("target").alias("quote")),
+        *[
+            F.struct(F.lit(r).alias("role"), F.col(b).alias("base"), F.col(q).alias("quote"))
+            for r, (b, q) in _role_pairs().items()
+        ]
     )
     probes = (
         kt.select(*kcols, "target", F.explode(roles).alias("p"))
@@ -181,11 +256,10 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
     )
     rates = lookup_rates(probes, table)
     joined = probes.join(rates, ["ledger_id", "base", "quote", "date"], "left")
-    folded = joined.groupBy(*kcols, "target").agg(
-        *[F.max(F.when(F.col("role") == r, F.col("rate"))).alias(r) for r in ("direct", "market", "onward")]
-    )
     # Currency and target are never null, so every key keeps at least its direct probe.
-    return folded
+    return joined.groupBy(*kcols, "target").agg(
+        *[F.max(F.when(F.col("role") == r, F.col("rate"))).alias(r) for r in ROLES]
+    )
 
 
 def conversion_factor(target: Column | str = "target") -> Column:
