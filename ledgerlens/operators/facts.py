@@ -64,7 +64,7 @@ def expenses_of(flows: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
         "subcategory",
         "payee",
         "narration",
-        *[F.col(f"amount_{t.lower()}") for t in params.targets],
+        *[F.col(f"amount_{t.lower()}") for t in sorted(params.targets)],
         "tags",
     )
 
@@ -80,7 +80,7 @@ def incomes_of(flows: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
         "origin",
         "payee",
         "narration",
-        *[F.abs(F.col(f"amount_{t.lower()}")).alias(f"amount_{t.lower()}") for t in params.targets],
+        *[F.abs(F.col(f"amount_{t.lower()}")).alias(f"amount_{t.lower()}") for t in sorted(params.targets)],
         "tags",
     )
 

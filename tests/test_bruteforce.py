@@ -149,3 +149,80 @@ def test_rate_as_of_matches_rules(spark, folder, book):
         assert (row.rate is None) == (want is None)
         if want is not None:
             assert row.rate == pytest.approx(want, rel=1e-12)
+
+
+def test_rate_closure_matches_breadth_first_search(spark, folder, book):
+    from ledgerlens.plans import quality_reports
+
+    params = ReportParams()
+    got = {(r.ledger_id, r.base, r.quote): r for r in quality_reports.rate_closure(spark, folder, params).collect()}
+    codes = {c for pair in book.by_pair for c in pair}
+    for ledger in sorted(book.ledgers)[:3]:
+        edges = defaultdict(dict)
+        for (b, q) in book.by_pair:
+            if b != q:
+                rate = book.r(ledger, b, q, params.as_of)
+                if rate is not None:
+                    edges[b][q] = rate
+        for start in sorted(codes):
+            # Breadth-first search keeping, per node, the smallest list of intermediates.
+            best = {start: ([], 1.0)}
+            frontier = [start]
+            hops = 0
+            while frontier:
+                hops += 1
+                nxt = {}
+                for node in frontier:
+                    via, rate = best[node]
+                    for q, er in edges.get(node, {}).items():
+                        if q in best or q == start:
+                            continue
+                        cand = (via + [node] if node != start else via, rate * er)
+                        if q not in nxt or cand[0] < nxt[q][0]:
+                            nxt[q] = cand
+                for q, v in nxt.items():
+                    best[q] = v
+                    row = got.pop((ledger, start, q))
+                    assert (row.hops, row.via) == (hops, ">".join(v[0]))
+                    assert row.rate == pytest.approx(v[1], rel=1e-9)
+                frontier = sorted(nxt)
+    assert not [k for k in got if k[0] in sorted(book.ledgers)[:3]]
+
+
+def test_commodity_catalog_first_declaration_wins(spark, folder):
+    from ledgerlens.plans import portfolio_reports
+
+    decls = spark.read.parquet(f"{folder}/commodities.parquet").collect()
+    ledgers = [r.ledger_id for r in spark.read.parquet(f"{folder}/ledgers.parquet").collect()]
+    got = {(r.ledger_id, r.ticker): r for r in portfolio_reports.commodity_catalog(spark, folder).collect()}
+    want = {}
+    for lg in ledgers:
+        for d in sorted((d for d in decls if d.ledger_id in (None, lg)), key=lambda d: (d.date, d.seq)):
+            want.setdefault((lg, d.ticker), d.meta)
+    assert set(got) == set(want)
+    for k, meta in want.items():
+        row = got[k]
+        assert (row.name, row.asset_class, row.portfolio) == (meta.get("name", ""), meta.get("asset-class", ""), meta.get("portfolio", ""))
+        rest = {a: b for a, b in meta.items() if a not in ("name", "asset-class", "portfolio", "filename", "lineno")}
+        assert row.meta == (rest or None)
+
+
+def test_payee_groups(spark, folder, book):
+    import unicodedata
+
+    from ledgerlens.plans import quality_reports
+
+    def key(p):
+        return " ".join(unicodedata.normalize("NFKC", p).split()).lower()
+
+    groups = defaultdict(lambda: defaultdict(set))
+    for p in book.postings:
+        if p.payee is not None:
+            groups[(p.ledger_id, key(p.payee))][p.payee].add(p.txn_id)
+    got = {(r.ledger_id, r.payee_key): r for r in quality_reports.payee_normalize(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, spellings in groups.items():
+        row = got[k]
+        assert row.variants == len(spellings)
+        assert row.transactions == len(set().union(*spellings.values()))
+        assert row.spelling == min(spellings, key=lambda s: (-len(spellings[s]), s))
