@@ -226,3 +226,94 @@ def test_payee_groups(spark, folder, book):
         assert row.variants == len(spellings)
         assert row.transactions == len(set().union(*spellings.values()))
         assert row.spelling == min(spellings, key=lambda s: (-len(spellings[s]), s))
+
+
+def _usd_market_then_direct(book, ledger, c, k, u, day):
+    market = book.r(ledger, c, k, day) if k is not None else None
+    if market is not None:
+        onward = book.r(ledger, k, "USD", day)
+        return None if onward is None else u * market * onward
+    direct = book.r(ledger, c, "USD", day)
+    return None if direct is None else u * direct
+
+
+def test_networth_monthly_matches_rules(spark, folder, book):
+    params = ReportParams()
+    rows = balance_reports.networth_monthly(spark, folder, params).filter(
+        F.col("date").isin(dt.date(2023, 1, 1), dt.date(2025, 3, 1), dt.date(2026, 6, 1))
+    ).collect()
+    assert rows
+    for row in rows:
+        groups = defaultdict(float)
+        for p in book.postings:
+            if p.ledger_id == row.ledger_id and p.units is not None and p.date <= row.date and book.side(p):
+                groups[(p.currency, p.cost_currency)] += float(p.units)
+        want = sum(v for (c, k), u in groups.items() if (v := _usd_market_then_direct(book, row.ledger_id, c, k, u, row.date)) is not None)
+        assert row.net_worth == pytest.approx(want, rel=1e-9, abs=1e-6)
+
+
+def test_balance_totals_match_rules(spark, folder, book):
+    latest = dt.date(9999, 12, 31)
+    got = {r.ledger_id: r for r in balance_reports.balance_totals(spark, folder).collect()}
+    for ledger in book.ledgers:
+        groups = defaultdict(lambda: defaultdict(float))
+        for p in book.postings:
+            s = book.side(p)
+            if p.ledger_id == ledger and p.units is not None and s:
+                g = groups[(p.currency, p.cost_currency)]
+                g[s] += float(p.units)
+                g["all"] += float(p.units)
+                if p.account.startswith("Assets:Inversiones"):
+                    g["inv"] += float(p.units)
+        want = defaultdict(float)
+        unpriced = 0
+        for (c, k), g in groups.items():
+            f = _usd_market_then_direct(book, ledger, c, k, 1.0, latest)
+            if f is None:
+                unpriced += g["all"] != 0
+                continue
+            for s in ("assets", "liabilities", "inv"):
+                want[s] += g[s] * f
+        row = got[ledger]
+        assert row.assets == pytest.approx(want["assets"], rel=1e-9, abs=1e-6)
+        assert row.liabilities == pytest.approx(want["liabilities"], rel=1e-9, abs=1e-6)
+        assert row.invested == pytest.approx(want["inv"], rel=1e-9, abs=1e-6)
+        assert row.unpriced == unpriced
+
+
+def test_holdings_match_rules(spark, folder, book):
+    from ledgerlens.plans import portfolio_reports
+
+    params = ReportParams()
+    d = params.as_of
+    catalog = {(r.ledger_id, r.ticker) for r in portfolio_reports.commodity_catalog(spark, folder).collect()}
+    got = {(r.ledger_id, r.ticker): r for r in portfolio_reports.holdings(spark, folder, params).collect()}
+
+    def r_usd(ledger, x):
+        direct = book.r(ledger, x, "USD", d)
+        if direct is None and (ledger, x) in catalog:
+            b = book.bridge(ledger, x, "USD", d)
+            direct = b[2] if b else None
+        return direct
+
+    groups = defaultdict(float)
+    for p in book.postings:
+        parts = p.account.split(":")
+        if p.units is not None and parts[:2] == ["Assets", "Inversiones"]:
+            groups[(p.ledger_id, p.currency, p.cost_currency)] += float(p.units)
+    per = defaultdict(lambda: [0.0, 0.0])
+    for (ledger, c, k), u in groups.items():
+        v = r_usd(ledger, c)
+        if v is not None:
+            value = u * v
+        else:
+            market = book.r(ledger, c, k, d) if k is not None else None
+            onward = r_usd(ledger, k) if k is not None else None
+            value = u * market * onward if market is not None and onward is not None else 0.0
+        per[(ledger, c)][0] += u
+        per[(ledger, c)][1] += value
+    want = {k: v for k, v in per.items() if round(v[0], 6) > 0}
+    assert set(got) == set(want)
+    for k, (units, value) in want.items():
+        assert float(got[k].units) == pytest.approx(units, abs=1e-6)
+        assert got[k].value == pytest.approx(value, rel=1e-9, abs=1e-6)
