@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
 from ..operators import balances, facts, planning, portfolio, spending
+from ..session import materialize
 from ..sources.tables import LedgerTables
 
 
@@ -41,13 +42,17 @@ def fire_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.fire_targets(LedgerTables.read(spark, tables_dir).scenarios)
 
 
-def _plans(t: LedgerTables, params: ReportParams) -> DataFrame:
+def _plans(t: LedgerTables, params: ReportParams, daily_usd: DataFrame | None = None) -> DataFrame:
+    """Contribution plans; today's net worth comes from ``daily_usd`` when the caller has it,
+    else from a one-day valuation."""
     flows = facts.flow_facts(t.postings, t.prices, params)
     income = spending.trailing_income(facts.incomes_of(flows, params), params)
     expenses = spending.trailing_expenses(facts.expenses_of(flows, params), params)
-    initial = balances.networth_on(t.postings, t.prices, t.ledgers, params.as_of).withColumnRenamed(
-        "net_worth", "initial"
-    )
+    if daily_usd is None:
+        initial = balances.networth_on(t.postings, t.prices, t.ledgers, params.as_of)
+    else:
+        initial = daily_usd.filter(F.col("date") == F.lit(params.as_of)).select("ledger_id", "net_worth")
+    initial = initial.withColumnRenamed("net_worth", "initial")
     return planning.contribution_plans(t.scenarios, income, expenses, initial, params)
 
 
@@ -66,8 +71,9 @@ def _daily_usd(t: LedgerTables, params: ReportParams) -> DataFrame:
 
 
 def _trajectory(t: LedgerTables, params: ReportParams) -> DataFrame:
-    projection = planning.networth_projection(_plans(t, params), params)
-    return planning.networth_trajectory(_daily_usd(t, params), t.scenarios, projection)
+    daily = materialize(_daily_usd(t, params))
+    projection = planning.networth_projection(_plans(t, params, daily), params)
+    return planning.networth_trajectory(daily, t.scenarios, projection)
 
 
 def networth_trajectory(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
