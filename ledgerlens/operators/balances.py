@@ -303,13 +303,22 @@ def monthly_flows(postings: DataFrame, prices: DataFrame, ledgers: DataFrame) ->
     ).agg(F.sum(F.col("units").cast("double") * F.col("factor")).alias("amount"))
 
 
-def balance_sheet(flows: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
-    """Month-end balances as running sums of the monthly flows, never revalued."""
+def balance_sheet(flows: DataFrame, params: ReportParams = DEFAULT, matched_months_only: bool = False) -> DataFrame:
+    """Month-end balances as running sums of the monthly flows, never revalued.
+
+    Every month with movement on either side keeps its row. ``matched_months_only``
+    keeps only months with movement on both sides, and their flows alone feed the
+    running sums, as an inner join of the two sides would.
+    """
     month = F.make_date("year", "month", F.lit(1))
     monthly = flows.groupBy("ledger_id", month.alias("date")).agg(
         F.sum(F.when(F.col("side") == "assets", F.col("amount"))).alias("a"),
         F.sum(F.when(F.col("side") == "liabilities", F.col("amount"))).alias("l"),
+        F.count(F.when(F.col("side") == "assets", 1)).alias("na"),
+        F.count(F.when(F.col("side") == "liabilities", 1)).alias("nl"),
     )
+    if matched_months_only:
+        monthly = monthly.filter((F.col("na") > 0) & (F.col("nl") > 0))
     w = Window.partitionBy("ledger_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     out = monthly.select(
         "ledger_id",
@@ -320,9 +329,17 @@ def balance_sheet(flows: DataFrame, params: ReportParams = DEFAULT) -> DataFrame
     return out.withColumn("net_worth", F.col("assets") + F.col("liabilities"))
 
 
-def balance_totals(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
-    """Assets, liabilities, net worth and invested money in USD at the latest known prices."""
-    sided = sided_postings(postings, ledgers).withColumn(
+def balance_totals(
+    postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT, until: dt.date | None = None
+) -> DataFrame:
+    """Assets, liabilities, net worth and invested money in USD at the latest known prices.
+
+    ``until`` keeps only postings dated before that day (all dates when None).
+    """
+    sided = sided_postings(postings, ledgers)
+    if until is not None:
+        sided = sided.filter(F.col("date") < F.lit(until))
+    sided = sided.withColumn(
         "invested", F.col("account").startswith(params.investment_root)
     )
     groups = sided.groupBy("ledger_id", *GROUP).agg(

@@ -291,29 +291,37 @@ def budget_remaining(totals: DataFrame, params: ReportParams = DEFAULT) -> DataF
 # Trailing averages
 
 
-def trailing_income(incomes: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+def trailing_income(incomes: DataFrame, params: ReportParams = DEFAULT, origins: tuple[str, ...] | None = None) -> DataFrame:
     """Average monthly USD income over the trailing months before the current month.
 
     All income counts over (from, until]; core job income over [from, until), where
     until is the last day of the previous month and from is N months before it.
+    ``origins`` widens the second column from core job income to the listed origins.
     """
     n = params.trailing_months
     until = params.report_month - dt.timedelta(days=1)
     start = add_months(until, -n)
     d = F.col("date")
     all_in = (d > F.lit(start)) & (d <= F.lit(until))
-    job_in = (d >= F.lit(start)) & (d < F.lit(until)) & (F.col("origin") == params.core_origin)
+    job_in = (d >= F.lit(start)) & (d < F.lit(until)) & F.col("origin").isin(*(origins or (params.core_origin,)))
     return incomes.groupBy("ledger_id").agg(
         (_sum_if(all_in) / F.lit(float(n))).alias("avg_income_usd"),
         (_sum_if(job_in) / F.lit(float(n))).alias("avg_job_income_usd"),
     )
 
 
-def trailing_expenses(expenses: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
-    """Average monthly USD spending over [as_of − N months, as_of); tags are ignored."""
+def trailing_expenses(
+    expenses: DataFrame, params: ReportParams = DEFAULT, drop_subcategories: tuple[str, ...] = ()
+) -> DataFrame:
+    """Average monthly USD spending over [as_of − N months, as_of); tags are ignored.
+
+    ``drop_subcategories`` leaves the listed subcategories out of the sum.
+    """
     n = params.trailing_months
     d = F.col("date")
     window = (d >= F.lit(add_months(params.as_of, -n))) & (d < F.lit(params.as_of))
+    if drop_subcategories:
+        window = window & ~F.col("subcategory").isin(*drop_subcategories)
     return expenses.groupBy("ledger_id").agg((_sum_if(window) / F.lit(float(n))).alias("avg_expenses_usd"))
 
 

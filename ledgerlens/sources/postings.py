@@ -93,3 +93,23 @@ def clean_postings(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
 def quarantined_postings(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
     """The invalid unique postings with the reason they were set aside."""
     return checked_postings(postings, ledgers).filter(F.col("reason").isNotNull()).select(*POSTING_COLUMNS, "reason")
+
+
+def postings_from_transactions(transactions: DataFrame) -> DataFrame:
+    """Flatten nested transactions into posting rows.
+
+    Input: ledger_id, txn_id, date, payee, narration, tags and ``postings``, an array
+    of structs with account, units, currency, cost_number, cost_currency,
+    price_number, price_currency (and optionally loaded_at on the transaction). Legs
+    are numbered from 0 in array order.
+    """
+    header = [c for c in ("ledger_id", "txn_id", "date", "payee", "narration", "tags", "loaded_at") if c in transactions.columns]
+    flat = transactions.select(*header, F.posexplode("postings").alias("leg", "p")).select(
+        *header, F.col("leg").cast("int").alias("leg"), "p.*"
+    )
+    for c in POSTING_COLUMNS:
+        if c not in flat.columns:
+            flat = flat.withColumn(c, F.lit(None))
+    from .tables import POSTINGS
+
+    return flat.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POSTINGS.fields])

@@ -67,3 +67,35 @@ def test_subportfolios_overlap(spark, golden_dir):
     assert last.net_worth_us == pytest.approx(600)
     assert last.net_worth_all == pytest.approx(last.net_worth_us + last.net_worth_arg + last.net_worth_re)
     assert last.ledger_id == L
+
+
+def test_balance_sheet_months(spark, golden_dir):
+    from ledgerlens.operators import balances
+    from ledgerlens.sources.tables import LedgerTables
+
+    t = LedgerTables.read(spark, golden_dir)
+    flows = balances.monthly_flows(t.postings, t.prices, t.ledgers)
+    every = {r.date.month: r.net_worth for r in balances.balance_sheet(flows, PARAMS.__class__(as_of=PARAMS.as_of)).collect()}
+    assert every == pytest.approx({1: 1600, 2: 3700, 3: 5300, 4: 5200})
+    matched = {r.date.month: r.net_worth for r in balances.balance_sheet(flows, PARAMS, matched_months_only=True).collect()}
+    assert matched == pytest.approx({1: 1600, 3: 3200})
+
+
+def test_trailing_averages(spark, golden_dir):
+    params = PARAMS.__class__(start=PARAMS.start, as_of=PARAMS.as_of, trailing_months=3)
+    (inc,) = spending_reports.trailing_income(spark, golden_dir, params).collect()
+    assert (inc.avg_income_usd, inc.avg_job_income_usd) == pytest.approx((2166.67, 1333.33), abs=0.01)
+    (exp,) = spending_reports.trailing_expenses(spark, golden_dir, params).collect()
+    assert exp.avg_expenses_usd == pytest.approx(300, abs=0.01)
+
+
+def test_nested_transactions_flatten(spark):
+    from ledgerlens.sources.postings import postings_from_transactions
+
+    nested = spark.createDataFrame(
+        [("lg", 1, dt.date(2024, 1, 1), "p", "n", ["t"], [("Assets:Bank", 5.0, "USD"), ("Income:Job", -5.0, "USD")])],
+        "ledger_id string, txn_id long, date date, payee string, narration string, tags array<string>,"
+        " postings array<struct<account:string, units:double, currency:string>>",
+    )
+    rows = sorted((r.leg, r.account, float(r.units)) for r in postings_from_transactions(nested).collect())
+    assert rows == [(0, "Assets:Bank", 5.0), (1, "Income:Job", -5.0)]
