@@ -46,9 +46,9 @@ def suggest_categories(expenses: DataFrame) -> DataFrame:
 
     # Naive Bayes over narration words.
     vocab = labelled.select(F.explode(_words()).alias("word")).distinct().count()
+    total_docs = labelled.count()
     prior = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
-    total_docs = F.sum("docs").over(Window.partitionBy())
-    prior = prior.withColumn("log_prior", F.log(F.col("docs") / total_docs))
+    prior = prior.withColumn("log_prior", F.log(F.col("docs") / F.lit(float(max(total_docs, 1)))))
     word_counts = labelled.select("category", F.explode(_words()).alias("word")).groupBy("category", "word").agg(
         F.count(F.lit(1)).alias("wn")
     )
@@ -79,20 +79,24 @@ def suggest_categories(expenses: DataFrame) -> DataFrame:
     by_ledger = _mode(labelled, ["ledger_id"]).select(
         "ledger_id", F.col("category").alias("ledger_category"), F.col("confidence").alias("ledger_confidence")
     )
-    overall = _mode(labelled.withColumn("all", F.lit(1)), ["all"]).select(
-        F.col("category").alias("any_category"), F.col("confidence").alias("any_confidence"), "all"
+    # The overall mode is one row; it enters the plan as two literals.
+    top = (
+        labelled.groupBy("category")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.min_by("category", F.struct((-F.col("n")).alias("neg"), F.col("category"))).alias("c"), F.max("n").alias("n"))
+        .first()
     )
+    any_category = F.lit(top["c"] if top else None).cast("string")
+    any_confidence = F.lit(float(top["n"]) / total_docs if top and top["n"] else None).cast("double")
     out = (
         todo.join(by_payee, "payee_key", "left")
         .join(nb, ["ledger_id", "txn_id", "leg"], "left")
         .join(by_ledger, "ledger_id", "left")
-        .withColumn("all", F.lit(1))
-        .join(F.broadcast(overall), "all", "left")
     )
     return out.select(
         "ledger_id",
         "txn_id",
         "leg",
-        F.coalesce("payee_category", "nb_category", "ledger_category", "any_category").alias("category"),
-        F.coalesce("payee_confidence", "nb_confidence", "ledger_confidence", "any_confidence").alias("confidence"),
+        F.coalesce("payee_category", "nb_category", "ledger_category", any_category).alias("category"),
+        F.coalesce("payee_confidence", "nb_confidence", "ledger_confidence", any_confidence).alias("confidence"),
     )

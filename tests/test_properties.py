@@ -146,3 +146,83 @@ def test_unbalanced_detects_residual(spark):
     ]
     got = {(r.txn_id, r.weight_currency): r.residual for r in quality.unbalanced_transactions(spark.createDataFrame(rows, POSTINGS)).collect()}
     assert got == {(2, "USD"): Decimal("0.01"), (3, "USD"): None}
+
+
+def test_category_model_follows_payee_mode(spark, data_root):
+    """Suggestions for uncategorized rows follow the payee key's most frequent category."""
+    from collections import Counter, defaultdict
+
+    from ledgerlens.functions.text import payee_key_text
+    from ledgerlens.operators import facts
+    from ledgerlens.plans import quality_reports
+    from ledgerlens.sources.tables import LedgerTables
+
+    folder = f"{data_root}/sf0.01"
+    t = LedgerTables.read(spark, folder)
+    rows = facts.expense_facts(t.postings, t.prices).select("ledger_id", "txn_id", "leg", "account", "category", "payee").collect()
+    counts = defaultdict(Counter)
+    for r in rows:
+        if r.account != "Expenses:Uncategorized" and r.payee is not None:
+            counts[payee_key_text(r.payee)][r.category] += 1
+    todo = {(r.ledger_id, r.txn_id, r.leg): r for r in rows if r.account == "Expenses:Uncategorized"}
+    got = quality_reports.expense_category_model(spark, folder).collect()
+    assert {(g.ledger_id, g.txn_id, g.leg) for g in got} == set(todo)
+    labels = {r.category for r in rows if r.account != "Expenses:Uncategorized"}
+    judged = hits = 0
+    for g in got:
+        assert g.category in labels and 0 <= g.confidence <= 1
+        p = todo[(g.ledger_id, g.txn_id, g.leg)].payee
+        if p is not None and payee_key_text(p) in counts:
+            c = counts[payee_key_text(p)]
+            judged += 1
+            hits += c[g.category] == max(c.values())
+    assert judged and hits / judged >= 0.9
+
+
+def test_ratio_percentiles_rank_error(spark, data_root):
+    """Each percentile is a value of the month whose rank is within the allowed distance."""
+    import math
+    from collections import defaultdict
+
+    folder = f"{data_root}/sf0.01"
+    values = defaultdict(list)
+    for r in spending_reports.monthly_expense_ratios(spark, folder).collect():
+        if r.gross is not None:
+            values[r.month].append(r.gross)
+    got = quality_reports.ratio_percentiles(spark, folder).collect()
+    assert {g.month for g in got} == set(values)
+    for g in got:
+        vs = sorted(values[g.month])
+        n = len(vs)
+        assert g.ledgers == n
+        for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_forecast_formula(spark, data_root):
+    """Forecast = mean of the last twelve months × the calendar month's seasonal index."""
+    from collections import defaultdict
+
+    from ledgerlens.config import DEFAULT
+    from ledgerlens.operators import forecast, facts
+    from ledgerlens.sources.tables import LedgerTables
+
+    folder = f"{data_root}/sf0.001"
+    t = LedgerTables.read(spark, folder)
+    exp = facts.expense_facts(t.postings, t.prices)
+    series = defaultdict(dict)
+    for r in forecast.monthly_spend(exp).collect():
+        series[r.ledger_id][r.month] = r.spend
+    got = forecast.expense_forecast(exp).collect()
+    assert got
+    for g in got:
+        s = series[g.ledger_id]
+        recent = [v for m, v in s.items() if m >= dt.date(2025, 6, 1)]
+        level = sum(recent) / len(recent)
+        mean = sum(s.values()) / len(s)
+        cal = [v for m, v in s.items() if m.month == g.month.month]
+        index = (sum(cal) / len(cal)) / mean if cal and mean else 1.0
+        assert g.forecast_usd == pytest.approx(level * index, rel=1e-9, abs=1e-9)
+        assert DEFAULT.report_month <= g.month
