@@ -351,40 +351,60 @@ def bridge_lookup(need: DataFrame, table: DataFrame) -> DataFrame:
     The latest such t wins, then the smallest m. Returns need's distinct rows with
     ``via``, ``quote_date`` and ``rate`` (nulls when no bridge exists).
 
-    Only the currencies in ``need`` are expanded, and each (ledger, x, T) series holds
-    at most one event per quote day, so the carry-forward windows stay bounded.
+    A ledger without private quotes from x or into T sees exactly the shared bridges,
+    so those are built once per (x, T, day) from the shared feed and joined back;
+    only ledgers whose private quotes touch x or T build their own.
     """
-    need = need.select("ledger_id", "currency", "target", "date").distinct()
-    lx = need.select("ledger_id", "currency").distinct()
-    shared = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    need = materialize(need.select("ledger_id", "currency", "target", "date").distinct())
     own = table.filter(F.col("ledger_id").isNotNull())
-    legs_shared = lx.join(shared.withColumnRenamed("base", "currency"), "currency")
-    legs_own = lx.join(own.withColumnRenamed("base", "currency"), ["ledger_id", "currency"])
-    cols = ["ledger_id", "currency", "quote", "date", "rate", "seq"]
-    legs = (
-        legs_shared.select(*cols)
-        .unionByName(legs_own.select(*cols))
-        .groupBy("ledger_id", "currency", F.col("quote").alias("via"), "date")
-        .agg(F.max_by("rate", "seq").alias("first_leg"))
-    )
-    legs_t = legs.join(need.select("ledger_id", "currency", "target").distinct(), ["ledger_id", "currency"]).filter(
-        (F.col("via") != F.col("target")) & (F.col("via") != F.col("currency"))
+    shared = table.filter(F.col("ledger_id").isNull())
+    lxt = need.select("ledger_id", "currency", "target").distinct()
+    # Private quotes take part through a first leg from x, or a second leg m→T for an
+    # intermediate m that the shared feed quotes x against.
+    from_x = own.select("ledger_id", F.col("base").alias("currency")).distinct()
+    via_shared = shared.select(F.col("base").alias("currency"), F.col("quote").alias("via")).distinct()
+    into_t = own.select("ledger_id", F.col("base").alias("via"), F.col("quote").alias("target")).distinct()
+    touched = (
+        lxt.join(from_x, ["ledger_id", "currency"], "left_semi")
+        .unionByName(
+            lxt.join(via_shared, "currency").join(into_t, ["ledger_id", "via", "target"], "left_semi").drop("via")
+        )
+        .distinct()
     )
+    keys = ["ledger_id", "currency", "target"]
+    mixed = need.join(touched, keys, "left_semi")
+    pure = need.join(touched, keys, "left_anti")
+    return _bridges_per_ledger(mixed, table).unionByName(_bridges_shared(pure, table))
+
+
+def _bridge_events(legs: DataFrame, keys: list[str], table: DataFrame) -> DataFrame:
+    """Bridge events from first legs (keys, currency, target, via, date, first_leg): per
+    (keys, currency, target, date) the smallest qualifying intermediate and its rate."""
+    legs = legs.filter((F.col("via") != F.col("target")) & (F.col("via") != F.col("currency")))
+    probe_ledger = F.col("ledger_id") if "ledger_id" in keys else F.lit(None).cast("string")
     second = lookup_rates(
-        legs_t.select("ledger_id", F.col("via").alias("base"), F.col("target").alias("quote"), "date"), table
+        legs.select(probe_ledger.alias("ledger_id"), F.col("via").alias("base"), F.col("target").alias("quote"), "date"),
+        table,
     ).select(
-        "ledger_id", F.col("base").alias("via"), F.col("quote").alias("target"), "date", F.col("rate").alias("second_leg")
+        *(["ledger_id"] if "ledger_id" in keys else []),
+        F.col("base").alias("via"),
+        F.col("quote").alias("target"),
+        "date",
+        F.col("rate").alias("second_leg"),
     )
-    events = (
-        legs_t.join(second, ["ledger_id", "via", "target", "date"])
+    return (
+        legs.join(second, [*keys, "via", "target", "date"])
         .filter(F.col("second_leg").isNotNull())
-        .groupBy("ledger_id", "currency", "target", "date")
+        .groupBy(*keys, "currency", "target", "date")
         .agg(F.min_by(F.struct("via", (F.col("first_leg") * F.col("second_leg")).alias("rate")), F.col("via")).alias("b"))
-        .select("ledger_id", "currency", "target", "date", "b.via", "b.rate")
+        .select(*keys, "currency", "target", "date", "b.via", "b.rate")
     )
-    hits = _carry_forward(need, events, ["ledger_id", "currency", "target"], ["via", "rate"])
+
+
+def _bridge_hits(need: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
+    hits = _carry_forward(need, events, [*keys, "currency", "target"], ["via", "rate"])
     return hits.select(
-        "ledger_id",
+        *keys,
         "currency",
         "target",
         "date",
@@ -392,3 +412,36 @@ def bridge_lookup(need: DataFrame, table: DataFrame) -> DataFrame:
         F.col("hit.rate_date").alias("quote_date"),
         F.col("hit.rate").alias("rate"),
     )
+
+
+def _bridges_shared(need: DataFrame, table: DataFrame) -> DataFrame:
+    """Bridges from the shared feed alone, built once per (currency, target) and day."""
+    shared = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    xt = need.select("currency", "target").distinct()
+    legs = xt.join(shared.withColumnRenamed("base", "currency"), "currency").select(
+        "currency", "target", F.col("quote").alias("via"), "date", F.col("rate").alias("first_leg")
+    )
+    events = _bridge_events(legs, [], table)
+    hits = _bridge_hits(need.select("currency", "target", "date").distinct(), events, [])
+    return need.join(hits, ["currency", "target", "date"], "left").select(
+        "ledger_id", "currency", "target", "date", "via", "quote_date", "rate"
+    )
+
+
+def _bridges_per_ledger(need: DataFrame, table: DataFrame) -> DataFrame:
+    """Bridges in each ledger's merged view, for ledgers whose private quotes take part."""
+    lx = need.select("ledger_id", "currency").distinct()
+    shared = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    own = table.filter(F.col("ledger_id").isNotNull())
+    legs_shared = lx.join(shared.withColumnRenamed("base", "currency"), "currency")
+    legs_own = lx.join(own.withColumnRenamed("base", "currency"), ["ledger_id", "currency"])
+    cols = ["ledger_id", "currency", "quote", "date", "rate", "seq"]
+    legs = (
+        legs_shared.select(*cols)
+        .unionByName(legs_own.select(*cols))
+        .groupBy("ledger_id", "currency", F.col("quote").alias("via"), "date")
+        .agg(F.max_by("rate", "seq").alias("first_leg"))
+        .join(need.select("ledger_id", "currency", "target").distinct(), ["ledger_id", "currency"])
+    )
+    events = _bridge_events(legs, ["ledger_id"], table)
+    return _bridge_hits(need, events, ["ledger_id"])
