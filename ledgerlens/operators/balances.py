@@ -27,10 +27,22 @@ ONE_DAY = dt.timedelta(days=1)
 
 
 def sided_postings(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """Unique postings of asset and liability accounts with a ``side`` column; null units dropped."""
-    p = with_roots(unique_postings(postings), ledgers)
+    """Daily unit sums of asset and liability accounts, with a ``side`` column.
+
+    Unique postings are summed per (ledger, account, currency, cost currency, day)
+    before they meet the ledgers' root names, so the join sees one row per account
+    and day instead of one per posting; null units are left out. Every consumer only
+    sums units per group and day, which these rows preserve exactly.
+    """
+    daily = (
+        unique_postings(postings)
+        .filter(F.col("units").isNotNull())
+        .groupBy("ledger_id", "account", "currency", "cost_currency", "date")
+        .agg(F.sum("units").alias("units"))
+    )
+    p = with_roots(daily, ledgers)
     return p.withColumn("side", side("account", F.col("assets_root"), F.col("liabilities_root"))).filter(
-        F.col("side").isNotNull() & F.col("units").isNotNull()
+        F.col("side").isNotNull()
     )
 
 

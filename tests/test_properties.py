@@ -226,3 +226,21 @@ def test_forecast_formula(spark, data_root):
         index = (sum(cal) / len(cal)) / mean if cal and mean else 1.0
         assert g.forecast_usd == pytest.approx(level * index, rel=1e-9, abs=1e-9)
         assert DEFAULT.report_month <= g.month
+
+
+def test_ledgers_do_not_leak(spark, folder):
+    """A ledger's daily net worth is the same whether or not other ledgers are in the tables."""
+    from ledgerlens.operators import balances
+    from ledgerlens.sources.tables import LedgerTables
+
+    t = LedgerTables.read(spark, folder)
+    one = sorted(r.ledger_id for r in t.ledgers.collect())[0]
+    full = balances.networth_daily(t.postings, t.prices, t.ledgers).filter(F.col("ledger_id") == one)
+    alone = balances.networth_daily(
+        t.postings.filter(F.col("ledger_id") == one), t.prices, t.ledgers.filter(F.col("ledger_id") == one)
+    )
+    a = {(r.currency, r.date): r.net_worth for r in full.collect()}
+    b = {(r.currency, r.date): r.net_worth for r in alone.collect()}
+    assert a and set(a) == set(b)
+    for k, v in a.items():
+        assert b[k] == pytest.approx(v, rel=1e-9, abs=1e-6), k
