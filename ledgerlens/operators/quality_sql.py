@@ -65,3 +65,57 @@ STATEMENTS = {
     "unbalanced_transactions": UNBALANCED_TRANSACTIONS_SQL,
     "price_feed_gaps": PRICE_FEED_GAPS_SQL,
 }
+
+ACCOUNT_HIERARCHY_SQL = """
+WITH a AS (
+  SELECT DISTINCT p.ledger_id, p.account,
+         COALESCE(l.assets_root, 'Assets') AS ar, COALESCE(l.liabilities_root, 'Liabilities') AS lr
+  FROM postings p LEFT JOIN ledgers l USING (ledger_id)
+)
+SELECT ledger_id, account, split_part(account, ':', 1) AS root,
+       CASE WHEN split_part(account, ':', 1) = ar THEN 'assets'
+            WHEN split_part(account, ':', 1) = lr THEN 'liabilities'
+            WHEN split_part(account, ':', 1) = 'Income' THEN 'income'
+            WHEN split_part(account, ':', 1) = 'Expenses' THEN 'expenses'
+            WHEN split_part(account, ':', 1) = 'Equity' THEN 'equity' ELSE 'other' END AS type,
+       CAST(len(string_split(account, ':')) AS INTEGER) AS depth,
+       split_part(account, ':', least(2, len(string_split(account, ':')))) AS segment_2,
+       split_part(account, ':', least(3, len(string_split(account, ':')))) AS segment_3
+FROM a
+"""
+
+SELECT_POSTINGS_SQL = """
+WITH a AS (
+  SELECT DISTINCT ledger_id, account,
+         starts_with(account, 'Assets:Inversiones') AS h,
+         (account = 'Assets:Inversiones' OR starts_with(account, 'Assets:Inversiones:')) AS k
+  FROM postings
+)
+SELECT ledger_id, account, h AS history_investment, k AS holdings_investment,
+       h AND starts_with(lower(account), 'assets:inversiones:arg') AS arg,
+       h AND starts_with(lower(account), 'assets:inversiones:re') AS re,
+       h AND starts_with(lower(account), 'assets:inversiones:us') AS us
+FROM a WHERE h OR k
+"""
+
+DATE_SPINE_SQL = """
+SELECT ledger_id, CAST(d AS DATE) AS date, day(d) = 1 AS month_start
+FROM ledgers, generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2026-06-15', INTERVAL 1 DAY) AS g(d)
+"""
+
+FIRE_TARGETS_SQL = """
+WITH s AS (SELECT DISTINCT ON (ledger_id, scenario_id) * FROM scenarios ORDER BY ledger_id, scenario_id),
+t AS (SELECT *, CASE WHEN swr = 0 THEN NULL ELSE dream * 12 / (swr / 100) END AS dream_total FROM s)
+SELECT ledger_id, scenario_id, dream_total,
+       abs(trunc(dream_total) / pow(1 + return_rate / 12, years * 12)) AS coast_number
+FROM t
+"""
+
+STATEMENTS.update(
+    {
+        "account_hierarchy": ACCOUNT_HIERARCHY_SQL,
+        "select_postings": SELECT_POSTINGS_SQL,
+        "date_spine": DATE_SPINE_SQL,
+        "fire_targets": FIRE_TARGETS_SQL,
+    }
+)

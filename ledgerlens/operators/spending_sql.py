@@ -99,3 +99,79 @@ STATEMENTS = {
     "category_totals": CATEGORY_TOTALS_SQL,
     "trailing_expenses": TRAILING_EXPENSES_SQL,
 }
+
+EXPENSES_IN_MONTH_SQL = f"""
+WITH {FLOWS_CTE}
+SELECT ledger_id, txn_id, leg, date, category,
+       split_part(account, ':', least(3, len(string_split(account, ':')))) AS subcategory,
+       usd AS amount_usd, ars AS amount_ars, excluded
+FROM flows WHERE kind = 'expense' AND date >= DATE '2026-06-01' AND date < DATE '2026-07-01'
+"""
+
+INCOME_IN_MONTH_SQL = f"""
+WITH {FLOWS_CTE}
+SELECT ledger_id, txn_id, leg, date, origin, usd AS amount_usd, ars AS amount_ars
+FROM flows WHERE kind = 'income' AND date >= DATE '2026-06-01' AND date < DATE '2026-07-01'
+"""
+
+EXPENSE_LISTING_SQL = f"""
+WITH {FLOWS_CTE}
+SELECT f.ledger_id, f.txn_id, f.leg, f.date,
+       f.category || ' ⟶ ' || split_part(f.account, ':', least(3, len(string_split(f.account, ':')))) AS label,
+       u.narration AS description, f.usd AS amount_usd
+FROM flows f JOIN uniq u USING (ledger_id, txn_id, leg)
+WHERE f.kind = 'expense' AND f.date >= DATE '2026-06-01' AND f.date < DATE '2026-07-01'
+"""
+
+NET_EXPENSE_RATIO_SQL = f"""
+WITH {FLOWS_CTE},
+e AS (SELECT ledger_id, date_trunc('month', date)::DATE AS month, sum(usd) AS s
+      FROM flows WHERE kind = 'expense' AND NOT excluded GROUP BY ALL),
+i AS (SELECT ledger_id, date_trunc('month', date)::DATE AS month, sum(usd) AS s
+      FROM flows WHERE kind = 'income' AND origin = 'Job' GROUP BY ALL)
+SELECT e.ledger_id, e.month, e.s / NULLIF(i.s, 0) AS ratio FROM e JOIN i USING (ledger_id, month)
+"""
+
+EXPENSE_RATIO_BAND_SQL = f"""
+WITH {FLOWS_CTE},
+m AS (
+  SELECT ledger_id,
+         round(sum(usd) FILTER (WHERE kind = 'expense') / NULLIF(sum(usd) FILTER (WHERE kind = 'income'), 0), 2) AS g,
+         round(sum(usd) FILTER (WHERE kind = 'expense' AND NOT excluded) / NULLIF(sum(usd) FILTER (WHERE kind = 'income'), 0), 2) AS n
+  FROM flows WHERE date >= DATE '2026-06-01' AND date < DATE '2026-07-01' GROUP BY ledger_id
+)
+SELECT ledger_id,
+       g AS gross_ratio, CASE WHEN g IS NULL THEN NULL WHEN g < 0.25 THEN 'ideal' WHEN g < 0.5 THEN 'warning' ELSE 'critical' END AS gross_band,
+       n AS net_ratio, CASE WHEN n IS NULL THEN NULL WHEN n < 0.25 THEN 'ideal' WHEN n < 0.5 THEN 'warning' ELSE 'critical' END AS net_band
+FROM m
+"""
+
+TRAILING_INCOME_SQL = f"""
+WITH {FLOWS_CTE}
+SELECT ledger_id,
+       sum(usd) FILTER (WHERE date > DATE '2025-11-30' AND date <= DATE '2026-05-31') / 6.0 AS avg_income_usd,
+       sum(usd) FILTER (WHERE date >= DATE '2025-11-30' AND date < DATE '2026-05-31' AND origin = 'Job') / 6.0 AS avg_job_income_usd
+FROM flows WHERE kind = 'income' GROUP BY ledger_id
+"""
+
+CATEGORY_HISTORY_AVG_SQL = f"""
+WITH {FLOWS_CTE}
+SELECT ledger_id, category,
+       round(COALESCE(sum(usd) FILTER (WHERE date < DATE '2026-06-01'), 0) / 41.0) AS avg_usd,
+       round(COALESCE(sum(ars) FILTER (WHERE date < DATE '2026-06-01'), 0) / 41.0) AS avg_ars,
+       round(COALESCE(sum(usd) FILTER (WHERE date < DATE '2026-06-01' AND NOT excluded), 0) / 41.0) AS net_avg_usd,
+       round(COALESCE(sum(ars) FILTER (WHERE date < DATE '2026-06-01' AND NOT excluded), 0) / 41.0) AS net_avg_ars
+FROM flows WHERE kind = 'expense' GROUP BY ALL
+"""
+
+STATEMENTS.update(
+    {
+        "expenses_in_month": EXPENSES_IN_MONTH_SQL,
+        "income_in_month": INCOME_IN_MONTH_SQL,
+        "expense_listing": EXPENSE_LISTING_SQL,
+        "net_expense_ratio": NET_EXPENSE_RATIO_SQL,
+        "expense_ratio_band": EXPENSE_RATIO_BAND_SQL,
+        "trailing_income": TRAILING_INCOME_SQL,
+        "category_history_avg": CATEGORY_HISTORY_AVG_SQL,
+    }
+)

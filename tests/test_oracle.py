@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same, duck
 from ledgerlens.operators import quality_sql, spending_sql, valuation_sql
-from ledgerlens.plans import quality_reports, spending_reports
+from ledgerlens.plans import balance_reports, portfolio_reports, quality_reports, spending_reports
 
 CASES = [
     ("price_table", spending_reports.price_table, valuation_sql.PRICE_TABLE_SQL, ["ledger_id", "base", "quote", "date"], 1e-9),
@@ -20,6 +20,17 @@ CASES = [
     ("late_postings", quality_reports.late_postings, quality_sql.LATE_POSTINGS_SQL, ["ledger_id", "month"], 0),
     ("unbalanced_transactions", quality_reports.unbalanced_transactions, quality_sql.UNBALANCED_TRANSACTIONS_SQL, ["ledger_id", "txn_id", "weight_currency"], 0),
     ("price_feed_gaps", quality_reports.price_feed_gaps, quality_sql.PRICE_FEED_GAPS_SQL, ["ledger_id", "base", "quote"], 0),
+    ("expenses_in_month", spending_reports.expenses_in_month, spending_sql.EXPENSES_IN_MONTH_SQL, ["ledger_id", "txn_id", "leg"], 1e-9),
+    ("income_in_month", spending_reports.income_in_month, spending_sql.INCOME_IN_MONTH_SQL, ["ledger_id", "txn_id", "leg"], 1e-9),
+    ("expense_listing", spending_reports.expense_listing, spending_sql.EXPENSE_LISTING_SQL, ["ledger_id", "txn_id", "leg"], 1e-9),
+    ("net_expense_ratio", spending_reports.net_expense_ratio, spending_sql.NET_EXPENSE_RATIO_SQL, ["ledger_id", "month"], 1e-9),
+    ("expense_ratio_band", spending_reports.expense_ratio_band, spending_sql.EXPENSE_RATIO_BAND_SQL, ["ledger_id"], 0),
+    ("trailing_income", spending_reports.trailing_income, spending_sql.TRAILING_INCOME_SQL, ["ledger_id"], 1e-9),
+    ("category_history_avg", spending_reports.category_history_avg, spending_sql.CATEGORY_HISTORY_AVG_SQL, ["ledger_id", "category"], 0),
+    ("account_hierarchy", quality_reports.account_hierarchy, quality_sql.ACCOUNT_HIERARCHY_SQL, ["ledger_id", "account"], 0),
+    ("select_postings", portfolio_reports.select_postings, quality_sql.SELECT_POSTINGS_SQL, ["ledger_id", "account"], 0),
+    ("date_spine", balance_reports.date_spine, quality_sql.DATE_SPINE_SQL, ["ledger_id", "date"], 0),
+    ("fire_targets", portfolio_reports.fire_targets, quality_sql.FIRE_TARGETS_SQL, ["ledger_id", "scenario_id"], 1e-9),
 ]
 
 
@@ -28,8 +39,7 @@ CASES = [
 def test_report_matches_sql(spark, data_root, name, report, sql, key, rel, scale):
     folder = f"{data_root}/{scale}"
     expected = duck(folder).sql(sql).df()
-    # Ratios are rounded to cents on both sides; a half-cent tie may round differently in double arithmetic.
-    abs_ = 0.0100001 if rel == 0 and "ratios" in name else 1e-6
+    abs_ = 1e-6
     assert_same(report(spark, folder), expected, key, rel=rel or 1e-12, abs_=abs_)
 
 
