@@ -175,3 +175,66 @@ STATEMENTS.update(
         "category_history_avg": CATEGORY_HISTORY_AVG_SQL,
     }
 )
+
+BUDGET_REMAINING_SQL = f"""
+WITH {FLOWS_CTE},
+t AS (
+  SELECT ledger_id,
+         sum(ars) FILTER (WHERE kind = 'expense') AS expenses_ars,
+         sum(ars) FILTER (WHERE kind = 'expense' AND NOT excluded) AS net_expenses_ars,
+         sum(ars) FILTER (WHERE kind = 'income') AS income_ars
+  FROM flows WHERE date >= DATE '2026-06-01' AND date < DATE '2026-07-01' GROUP BY ledger_id
+)
+SELECT ledger_id,
+       0.25 * income_ars - expenses_ars AS left_over_ars,
+       0.25 * income_ars - net_expenses_ars AS net_left_over_ars,
+       16 AS days_left,
+       (0.25 * income_ars - expenses_ars) / 16.0 AS daily_budget_ars,
+       (0.25 * income_ars - net_expenses_ars) / 16.0 AS net_daily_budget_ars
+FROM t
+"""
+
+ROLLING_SAVINGS_RATE_SQL = f"""
+WITH {FLOWS_CTE},
+m AS (
+  SELECT ledger_id, date_trunc('month', date)::DATE AS month,
+         sum(usd) FILTER (WHERE kind = 'income') AS inc, sum(usd) FILTER (WHERE kind = 'expense') AS exp
+  FROM flows GROUP BY ALL
+),
+grid AS (
+  SELECT ledger_id, CAST(g AS DATE) AS month
+  FROM (SELECT ledger_id, min(month) AS first FROM m GROUP BY ledger_id) f,
+       generate_series(CAST(f.first AS TIMESTAMP), TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) AS s(g)
+),
+r AS (
+  SELECT g.ledger_id, g.month,
+         (SELECT COALESCE(sum(inc), 0) FROM m WHERE m.ledger_id = g.ledger_id AND m.month > g.month - INTERVAL 12 MONTH AND m.month <= g.month) AS income_12m,
+         (SELECT COALESCE(sum(exp), 0) FROM m WHERE m.ledger_id = g.ledger_id AND m.month > g.month - INTERVAL 12 MONTH AND m.month <= g.month) AS expenses_12m
+  FROM grid g
+)
+SELECT ledger_id, month, income_12m, expenses_12m,
+       CASE WHEN income_12m = 0 THEN NULL ELSE (income_12m - expenses_12m) / income_12m END AS savings_rate
+FROM r
+"""
+
+CATEGORY_MONTH_TREND_SQL = f"""
+WITH {FLOWS_CTE},
+c AS (
+  SELECT ledger_id, date_trunc('month', date)::DATE AS month, category, COALESCE(sum(usd), 0) AS expenses_usd
+  FROM flows WHERE kind = 'expense' AND date < DATE '2026-07-01' GROUP BY ALL
+)
+SELECT c.ledger_id, c.month, c.category, c.expenses_usd,
+       c.expenses_usd / NULLIF(sum(c.expenses_usd) OVER (PARTITION BY c.ledger_id, c.month), 0) AS share,
+       CAST(rank() OVER (PARTITION BY c.ledger_id, c.month ORDER BY c.expenses_usd DESC) AS INTEGER) AS rank,
+       p.expenses_usd AS prev_usd
+FROM c LEFT JOIN c p ON p.ledger_id = c.ledger_id AND p.category = c.category
+                     AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+STATEMENTS.update(
+    {
+        "budget_remaining": BUDGET_REMAINING_SQL,
+        "rolling_savings_rate": ROLLING_SAVINGS_RATE_SQL,
+        "category_month_trend": CATEGORY_MONTH_TREND_SQL,
+    }
+)

@@ -30,6 +30,9 @@ CASES = [
     ("account_hierarchy", quality_reports.account_hierarchy, quality_sql.ACCOUNT_HIERARCHY_SQL, ["ledger_id", "account"], 0),
     ("select_postings", portfolio_reports.select_postings, quality_sql.SELECT_POSTINGS_SQL, ["ledger_id", "account"], 0),
     ("date_spine", balance_reports.date_spine, quality_sql.DATE_SPINE_SQL, ["ledger_id", "date"], 0),
+    ("budget_remaining", spending_reports.budget_remaining, spending_sql.BUDGET_REMAINING_SQL, ["ledger_id"], 1e-9),
+    ("rolling_savings_rate", spending_reports.rolling_savings_rate, spending_sql.ROLLING_SAVINGS_RATE_SQL, ["ledger_id", "month"], 1e-9),
+    ("category_month_trend", spending_reports.category_month_trend, spending_sql.CATEGORY_MONTH_TREND_SQL, ["ledger_id", "month", "category"], 1e-9),
     ("fire_targets", portfolio_reports.fire_targets, quality_sql.FIRE_TARGETS_SQL, ["ledger_id", "scenario_id"], 1e-9),
 ]
 
