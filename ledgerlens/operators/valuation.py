@@ -194,14 +194,25 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
     if dense is None:
         return _rate_factors_windowed(kt, table)
     daily, horizon = dense
+    roles = {r: (F.col(b), F.col(q)) for r, (b, q) in _role_pairs().items()}
+    out = _attach_rates(kt, table, daily, horizon, roles)
+    return out.select(*kcols, "target", *ROLES)
+
+
+def _attach_rates(df: DataFrame, table: DataFrame, daily: DataFrame, horizon: dt.date, roles: dict) -> DataFrame:
+    """Add one rate column per role: r(base→quote, date) in each ledger's merged view.
+
+    ``roles`` maps a column name to (base, quote) column expressions of ``df``. Shared
+    rates come from the broadcast dense daily table; private hits are computed once for
+    all roles, only for (ledger, pair)s quoted privately, and joined back per role.
+    """
     own_quotes = table.filter(F.col("ledger_id").isNotNull())
     own_pairs = own_quotes.select("ledger_id", "base", "quote").distinct()
-    roles = _role_pairs()
     probes = (
-        kt.select(
+        df.select(
             "ledger_id",
             "date",
-            F.explode(F.array(*[F.struct(F.col(b).alias("base"), F.col(q).alias("quote")) for b, q in roles.values()])).alias("p"),
+            F.explode(F.array(*[F.struct(b.alias("base"), q.alias("quote")) for b, q in roles.values()])).alias("p"),
         )
         .select("ledger_id", "p.base", "p.quote", "date")
         .filter(F.col("base").isNotNull() & F.col("quote").isNotNull())
@@ -210,14 +221,14 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
     )
     own_hits = materialize(_carry_forward(probes, own_quotes, ["ledger_id", "base", "quote"]))
     small_hits = own_hits.count() <= BROADCAST_HITS
-    day = F.least(F.col("date"), F.lit(horizon))
-    out = kt.withColumn("_day", day)
+    out = df.withColumn("_day", F.least(F.col("date"), F.lit(horizon)))
     for role, (b, q) in roles.items():
+        out = out.withColumns({"_rb": b, "_rq": q})
         d = daily.select(
             F.col("base").alias("_b"), F.col("quote").alias("_q"), F.col("day").alias("_d"), F.col("shared").alias(f"{role}_s")
         )
         out = out.join(
-            F.broadcast(d), (out[b] == d["_b"]) & (out[q] == d["_q"]) & (out["_day"] == d["_d"]), "left"
+            F.broadcast(d), (out["_rb"] == d["_b"]) & (out["_rq"] == d["_q"]) & (out["_day"] == d["_d"]), "left"
         ).drop("_b", "_q", "_d")
         h = own_hits.select(
             F.col("ledger_id").alias("_l"), F.col("base").alias("_b"), F.col("quote").alias("_q"),
@@ -225,18 +236,17 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
         )
         out = out.join(
             F.broadcast(h) if small_hits else h,
-            (out["ledger_id"] == h["_l"]) & (out[b] == h["_b"]) & (out[q] == h["_q"]) & (out["date"] == h["_t"]),
+            (out["ledger_id"] == h["_l"]) & (out["_rb"] == h["_b"]) & (out["_rq"] == h["_q"]) & (out["date"] == h["_t"]),
             "left",
         ).drop("_l", "_b", "_q", "_t")
-
-    def rate(role: str) -> Column:
-        b, q = roles[role]
         best = F.greatest(F.col(f"{role}_o"), F.col(f"{role}_s"))
-        return F.when(F.col(b).isNull() | F.col(q).isNull(), F.lit(None).cast("double")).when(
-            F.col(b) == F.col(q), F.lit(1.0)
-        ).otherwise(best.rate)
-
-    return out.select(*kcols, "target", *[rate(r).alias(r) for r in ROLES])
+        rate = (
+            F.when(F.col("_rb").isNull() | F.col("_rq").isNull(), F.lit(None).cast("double"))
+            .when(F.col("_rb") == F.col("_rq"), F.lit(1.0))
+            .otherwise(best.rate)
+        )
+        out = out.withColumn(role, rate).drop(f"{role}_o", f"{role}_s", "_rb", "_rq")
+    return out.drop("_day")
 
 
 def _rate_factors_windowed(kt: DataFrame, table: DataFrame) -> DataFrame:
@@ -301,11 +311,36 @@ def convert_postings(postings: DataFrame, prices: DataFrame, targets: tuple[str,
 
     Conversion factors are computed once per distinct (ledger, date, currency, cost
     currency), a table far smaller than the postings, and joined back in one join.
+    Each target's direct and onward rates are columns of that table, so no pivot is
+    needed.
     """
     table = price_table(prices)
     keys = position_keys(postings)
-    factors = rate_factors(keys, table, F.array(*[F.lit(t) for t in targets]))
-    wide = pivot_targets(factors, targets, conversion_factor())
+    dense = _shared_daily(table.filter(F.col("ledger_id").isNull()).drop("ledger_id"))
+    if dense is None:
+        factors = rate_factors(keys, table, F.array(*[F.lit(t) for t in targets]))
+        wide = pivot_targets(factors, targets, conversion_factor())
+    else:
+        daily, horizon = dense
+        roles = {"market": (F.col("currency"), F.col("cost_currency"))}
+        for t in targets:
+            roles[f"direct_{t.lower()}"] = (F.col("currency"), F.lit(t))
+            roles[f"onward_{t.lower()}"] = (F.col("cost_currency"), F.lit(t))
+        rated = _attach_rates(keys, table, daily, horizon, roles)
+        k = F.col("cost_currency")
+        wide = rated.select(
+            "ledger_id",
+            "date",
+            "currency",
+            "cost_currency",
+            *[
+                F.coalesce(
+                    F.col(f"direct_{t.lower()}"),
+                    F.when(k.isNotNull() & (k != F.lit(t)), F.col("market") * F.col(f"onward_{t.lower()}")),
+                ).alias(f"f_{t.lower()}")
+                for t in targets
+            ],
+        )
     units = F.col("units").cast("double")
     out = _join_keys(postings, wide)
     return out.withColumns(
