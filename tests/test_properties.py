@@ -168,15 +168,15 @@ def test_category_model_follows_payee_mode(spark, data_root):
     got = quality_reports.expense_category_model(spark, folder).collect()
     assert {(g.ledger_id, g.txn_id, g.leg) for g in got} == set(todo)
     labels = {r.category for r in rows if r.account != "Expenses:Uncategorized"}
-    judged = hits = 0
+    checked = hits = 0
     for g in got:
         assert g.category in labels and 0 <= g.confidence <= 1
         p = todo[(g.ledger_id, g.txn_id, g.leg)].payee
         if p is not None and payee_key_text(p) in counts:
             c = counts[payee_key_text(p)]
-            judged += 1
+            checked += 1
             hits += c[g.category] == max(c.values())
-    assert judged and hits / judged >= 0.9
+    assert checked and hits / checked >= 0.9
 
 
 def test_ratio_percentiles_rank_error(spark, data_root):
