@@ -8,6 +8,7 @@ rows take them from one converted ``flow_facts`` pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
 from ..operators import facts, spending, valuation
@@ -19,17 +20,31 @@ def _tables(spark: SparkSession, tables_dir: str) -> LedgerTables:
     return LedgerTables.read(spark, tables_dir)
 
 
-def _flows(spark: SparkSession, tables_dir: str, params: ReportParams, kinds=(facts.EXPENSE, facts.INCOME)) -> DataFrame:
+def _flows(
+    spark: SparkSession, tables_dir: str, params: ReportParams, kinds=(facts.EXPENSE, facts.INCOME), dates=None
+) -> DataFrame:
+    """Converted expense and income rows; ``dates`` = (first, end) keeps first ≤ date < end.
+
+    The date range is applied to the raw log, before de-duplication: copies of a
+    posting are identical, so this is exact, and the range reaches the Parquet scan.
+    """
     t = _tables(spark, tables_dir)
-    return facts.flow_facts(t.postings, t.prices, params, kinds)
+    postings = t.postings
+    if dates is not None:
+        postings = postings.filter((F.col("date") >= F.lit(dates[0])) & (F.col("date") < F.lit(dates[1])))
+    return facts.flow_facts(postings, t.prices, params, kinds)
+
+
+def _month(params: ReportParams):
+    return (params.report_month, params.next_month)
 
 
-def _expenses(spark, tables_dir, params):
-    return facts.expenses_of(_flows(spark, tables_dir, params, (facts.EXPENSE,)), params)
+def _expenses(spark, tables_dir, params, dates=None):
+    return facts.expenses_of(_flows(spark, tables_dir, params, (facts.EXPENSE,), dates), params)
 
 
-def _incomes(spark, tables_dir, params):
-    return facts.incomes_of(_flows(spark, tables_dir, params, (facts.INCOME,)), params)
+def _incomes(spark, tables_dir, params, dates=None):
+    return facts.incomes_of(_flows(spark, tables_dir, params, (facts.INCOME,), dates), params)
 
 
 def price_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,15 +109,15 @@ def net_expense_ratio(spark: SparkSession, tables_dir: str, params: ReportParams
 
 
 def expense_ratio_band(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.expense_ratio_band(_flows(spark, tables_dir, params), params)
+    return spending.expense_ratio_band(_flows(spark, tables_dir, params, dates=_month(params)), params)
 
 
 def period_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.period_totals(_flows(spark, tables_dir, params), params)
+    return spending.period_totals(_flows(spark, tables_dir, params, dates=_month(params)), params)
 
 
 def category_totals(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.category_totals(_expenses(spark, tables_dir, params), params)
+    return spending.category_totals(_expenses(spark, tables_dir, params, _month(params)), params)
 
 
 def category_history_avg(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -117,19 +132,19 @@ def category_vs_history(spark: SparkSession, tables_dir: str, params: ReportPara
 
 
 def expenses_in_month(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.expenses_in_month(_expenses(spark, tables_dir, params), params)
+    return spending.expenses_in_month(_expenses(spark, tables_dir, params, _month(params)), params)
 
 
 def income_in_month(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.income_in_month(_incomes(spark, tables_dir, params), params)
+    return spending.income_in_month(_incomes(spark, tables_dir, params, _month(params)), params)
 
 
 def expense_listing(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.expense_listing(_expenses(spark, tables_dir, params), params)
+    return spending.expense_listing(_expenses(spark, tables_dir, params, _month(params)), params)
 
 
 def budget_remaining(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.budget_remaining(spending.period_totals(_flows(spark, tables_dir, params), params), params)
+    return spending.budget_remaining(spending.period_totals(_flows(spark, tables_dir, params, dates=_month(params)), params), params)
 
 
 def trailing_income(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -141,7 +156,7 @@ def trailing_expenses(spark: SparkSession, tables_dir: str, params: ReportParams
 
 
 def monthly_overview(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    flows = _flows(spark, tables_dir, params)
+    flows = _flows(spark, tables_dir, params, dates=_month(params))
     totals = spending.period_totals(flows, params)
     cats = spending.category_totals(facts.expenses_of(flows, params), params)
     return spending.monthly_overview(totals, cats, params)
@@ -156,7 +171,7 @@ def category_month_trend(spark: SparkSession, tables_dir: str, params: ReportPar
 
 
 def payee_top_spend(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return spending.payee_top_spend(_expenses(spark, tables_dir, params), params)
+    return spending.payee_top_spend(_expenses(spark, tables_dir, params, (spending.add_months(params.report_month, -12), params.report_month)), params)
 
 
 def series_long(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -174,5 +189,5 @@ def series_wide(spark: SparkSession, tables_dir: str, params: ReportParams = DEF
 def report_labels(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     from ..operators import reshape
 
-    totals = spending.period_totals(_flows(spark, tables_dir, params), params)
+    totals = spending.period_totals(_flows(spark, tables_dir, params, dates=_month(params)), params)
     return reshape.report_labels(totals, spending.budget_remaining(totals, params))
