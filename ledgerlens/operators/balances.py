@@ -95,30 +95,39 @@ def _targets(ledgers: DataFrame) -> DataFrame:
     )
 
 
-def _bridged_factor(factors: DataFrame, table: DataFrame) -> DataFrame:
-    """Add ``factor``: direct, else market × (onward, else bridged onward), else bridged direct.
-
-    A bridge replaces a missing direct rate only for the currency left after market
-    valuation: the cost currency when a market price exists, else the currency itself.
+def _bridged_factors(factors: DataFrame, table: DataFrame) -> DataFrame:
+    """Add ``factor`` and ``factor_if_left``, with bridged rates where direct ones are missing.
+
+    A bridge stands in for a missing direct rate only for currencies that market valuation
+    leaves over. A group leaves its cost currency if it has a market price, else its own
+    currency. ``factor`` is the group's own: direct, else market × (onward, else bridged
+    onward), else bridged direct without a market price. ``factor_if_left`` is set where a
+    bridged direct rate comes first once some other group leaves this group's currency over.
     """
-    left = F.when(F.col("market").isNotNull(), F.col("cost_currency")).otherwise(F.col("currency"))
-    needs = F.col("direct").isNull() & (F.col("market").isNull() | F.col("onward").isNull())
-    f = factors.withColumn("left_ccy", left)
-    need = f.filter(needs).select(
-        "ledger_id", F.col("left_ccy").alias("currency"), "target", "date"
+    rest = factors.filter(F.col("direct").isNull())
+    onward_missing = F.col("market").isNotNull() & F.col("onward").isNull()
+    need = (
+        rest.select("ledger_id", "currency", "target", "date")
+        .union(rest.filter(onward_missing).select("ledger_id", "cost_currency", "target", "date"))
+        .distinct()
+    )
+    bridges = materialize(bridge_lookup(need, table).select("ledger_id", "currency", "target", "date", "rate").distinct())
+    # Only the rows that need a bridge meet the bridge table; the rest pass through unshuffled.
+    rest = rest.join(bridges.withColumnRenamed("rate", "bridge"), ["ledger_id", "currency", "target", "date"], "left").join(
+        bridges.select(
+            "ledger_id", F.col("currency").alias("cost_currency"), "target", "date", F.col("rate").alias("cost_bridge")
+        ),
+        ["ledger_id", "cost_currency", "target", "date"],
+        "left",
     )
-    bridges = bridge_lookup(need, table).select(
-        "ledger_id", F.col("currency").alias("left_ccy"), "target", "date", F.col("rate").alias("bridge")
+    priced = F.col("market").isNotNull()
+    own = F.when(priced, F.col("market") * F.coalesce("onward", "cost_bridge")).otherwise(F.col("bridge"))
+    direct = factors.filter(F.col("direct").isNotNull()).withColumns(
+        {"factor": F.col("direct"), "factor_if_left": F.lit(None).cast("double")}
     )
-    # Only the rows that need a bridge meet the bridge table; the rest pass through unshuffled.
-    bridged = f.filter(needs).join(bridges, ["ledger_id", "left_ccy", "target", "date"], "left")
-    out = f.filter(~needs).withColumn("bridge", F.lit(None).cast("double")).unionByName(bridged)
-    factor = F.coalesce(
-        F.col("direct"),
-        F.when(F.col("market").isNotNull(), F.col("market") * F.coalesce(F.col("onward"), F.col("bridge"))),
-        F.when(F.col("market").isNull(), F.col("bridge")),
+    return direct.unionByName(
+        rest.withColumns({"factor": own, "factor_if_left": F.when(priced, F.col("bridge"))}).drop("bridge", "cost_bridge")
     )
-    return out.withColumn("factor", factor)
 
 
 def value_history(
@@ -140,17 +149,30 @@ def value_history(
     keys_df = inventory.select("ledger_id", "date", *GROUP).distinct().join(targets, "ledger_id")
     factors = materialize(rate_factors(keys_df, table, F.col("targets")))
     if bridge:
-        factors = _bridged_factor(factors, table)
+        factors = _bridged_factors(factors, table)
     else:
-        factors = factors.withColumn("factor", F.col("direct"))
-    factors = factors.select("ledger_id", "date", *GROUP, "target", "factor")
+        factors = factors.withColumns({"factor": F.col("direct"), "factor_if_left": F.lit(None).cast("double")})
+    left = F.when(F.col("market").isNotNull(), F.col("cost_currency")).otherwise(F.col("currency"))
+    factors = factors.select("ledger_id", "date", *GROUP, "target", "factor", "factor_if_left", left.alias("left_over"))
     valued = _join_keys(inventory, factors, "inner")
-    amount = F.col("units").cast("double") * F.col("factor")
-    return valued.groupBy("ledger_id", *keys, "target", "date").agg(
+    units = F.col("units").cast("double")
+    amount = units * F.col("factor")
+    change = F.struct("side", "currency", (units * F.col("factor_if_left") - F.coalesce(amount, F.lit(0.0))).alias("amount"))
+    totals = valued.groupBy("ledger_id", *keys, "target", "date").agg(
         F.sum(F.when(F.col("side") == "assets", amount)).alias("assets"),
         F.sum(F.when(F.col("side") == "liabilities", amount)).alias("liabilities"),
+        # At most one entry for each position group of the day.
+        F.collect_list(F.when(F.col("factor_if_left").isNotNull(), change)).alias("changes"),
+        F.collect_set("left_over").alias("left_over"),
     )
 
+    def with_changes(side: str) -> Column:
+        due = F.filter("changes", lambda x: (x["side"] == side) & F.array_contains("left_over", x["currency"]))
+        added = F.aggregate(due, F.lit(0.0), lambda total, x: total + x["amount"])
+        return F.when(F.size(due) > 0, F.coalesce(side, F.lit(0.0)) + added).otherwise(F.col(side)).alias(side)
+
+    return totals.select("ledger_id", *keys, "target", "date", with_changes("assets"), with_changes("liabilities"))
+
 
 def _days(params: ReportParams) -> Column:
     """Report days start … as_of, each with the day whose values it shows (the start day

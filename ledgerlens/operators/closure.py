@@ -13,8 +13,6 @@ from .balances import GROUP, sided_postings
 from .portfolio import join_visible
 from .valuation import bridge_lookup, conversion_factor, price_table, rate_factors
 
-MAX_HOPS = 64
-
 
 def edges_on(prices: DataFrame, ledgers: DataFrame, day: dt.date) -> DataFrame:
     """Each ledger's currency graph on ``day``: every pair with an as-of rate, inverses included.
@@ -49,7 +47,7 @@ def rate_closure(prices: DataFrame, ledgers: DataFrame, params: ReportParams = D
     frontier = materialize(frontier)
     reached = frontier
     step = edges.select("ledger_id", F.col("base").alias("mid"), F.col("quote").alias("next"), F.col("rate").alias("edge_rate"))
-    for _ in range(MAX_HOPS):
+    while not frontier.isEmpty():
         ext = (
             frontier.join(step, (frontier["ledger_id"] == step["ledger_id"]) & (frontier["quote"] == step["mid"]))
             .select(
@@ -67,8 +65,6 @@ def rate_closure(prices: DataFrame, ledgers: DataFrame, params: ReportParams = D
             F.min_by(F.struct("hops", "via", "rate"), F.col("via")).alias("b")
         ).select("ledger_id", "base", "quote", "b.hops", "b.via", "b.rate")
         frontier = materialize(best)
-        if frontier.isEmpty():
-            break
         reached = materialize(reached.unionByName(frontier))
     return reached.select(
         "ledger_id", "base", "quote", F.col("hops").cast("int").alias("hops"), F.array_join("via", ">").alias("via"), "rate"

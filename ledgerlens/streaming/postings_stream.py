@@ -19,10 +19,6 @@ from ..operators import facts, spending
 from ..sources.postings import POSTING_COLUMNS, POSTING_KEY, invalid_reason, with_roots
 from ..sources.tables import POSTINGS, PRICES
 
-# Copies of a posting share loaded_at and the log arrives in loaded_at order, so
-# de-duplication state can be dropped once the watermark passes this delay.
-DEDUP_DELAY = "2 days"
-
 
 def _epoch_path(root: str, epoch_id: int) -> str:
     return f"{root}/epoch={epoch_id:010d}"
@@ -69,15 +65,10 @@ def ingest_postings_stream(
 ) -> None:
     """Validate and de-duplicate the posting stream; append clean and quarantined rows.
 
-    Copies of a key are dropped across batches by ``dropDuplicatesWithinWatermark``;
-    rows are also checked against keys already written, so a copy outside the
-    watermark still cannot be written twice.
+    Copies of a key are dropped within a batch, and rows whose key an earlier batch wrote
+    are left out. There is no watermark, so a file that arrives late loses no row.
     """
-    stream = (
-        read_stream(spark, postings_path, POSTINGS)
-        .withWatermark("loaded_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(POSTING_KEY)
-    )
+    stream = read_stream(spark, postings_path, POSTINGS)
     clean_root, bad_root = f"{out_root}/clean", f"{out_root}/quarantine"
     seed(clean_root, spark.createDataFrame([], POSTINGS))
 

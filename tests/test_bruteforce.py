@@ -84,23 +84,21 @@ class Book:
                 if s:
                     groups[(s, p.currency, p.cost_currency)] += float(p.units)
         totals = {"assets": 0.0, "liabilities": 0.0}
+        left = {k if k is not None and self.r(ledger, c, k, day) is not None else c for _, c, k in groups}
+
+        def rate(x):
+            found = self.r(ledger, x, target, day)
+            if found is None and x in left and (b := self.bridge(ledger, x, target, day)):
+                found = b[2]
+            return found
+
         for (s, c, k), u in groups.items():
-            direct = self.r(ledger, c, target, day)
-            if direct is not None:
-                totals[s] += u * direct
-                continue
-            market = self.r(ledger, c, k, day) if k is not None else None
-            if market is not None:
-                onward = self.r(ledger, k, target, day)
-                if onward is None:
-                    b = self.bridge(ledger, k, target, day)
-                    onward = b[2] if b else None
-                if onward is not None:
-                    totals[s] += u * market * onward
-            else:
-                b = self.bridge(ledger, c, target, day)
-                if b:
-                    totals[s] += u * b[2]
+            value = rate(c)
+            if value is None and k is not None:
+                market, onward = self.r(ledger, c, k, day), rate(k)
+                value = market * onward if market is not None and onward is not None else None
+            if value is not None:
+                totals[s] += u * value
         return totals
 
 
@@ -124,6 +122,17 @@ def test_networth_daily_matches_rules(spark, folder, book):
         assert row.liabilities == pytest.approx(want["liabilities"], rel=1e-9, abs=1e-6), (row.ledger_id, row.currency, row.date)
 
 
+def test_networth_of_odd_tables_matches_rules(spark, data_root):
+    book = Book(spark, f"{data_root}/odd")
+    day = DAYS[-1]
+    daily = balance_reports.networth_daily(spark, f"{data_root}/odd", ReportParams()).filter(F.col("date") == day).collect()
+    assert daily
+    for row in daily:
+        want = book.networth(row.ledger_id, row.currency, row.date)
+        assert row.assets == pytest.approx(want["assets"], rel=1e-9, abs=1e-6), (row.ledger_id, row.currency)
+        assert row.liabilities == pytest.approx(want["liabilities"], rel=1e-9, abs=1e-6), (row.ledger_id, row.currency)
+
+
 def test_bridge_rates_match_rules(spark, folder, book):
     params = ReportParams()
     got = {(r.ledger_id, r.currency, r.target): r for r in balance_reports.bridge_rates(spark, folder, params).collect()}
