@@ -238,11 +238,13 @@ def fit(examples: Iterable[tuple[str, list[Span]]], steps: int = 150, rate: floa
 def labelled_examples(docs: DataFrame, most: int = 2000) -> list[tuple[str, list[Span]]]:
     """Stretches of at most ``most`` documents, labelled by the fixed patterns.
 
-    The documents are taken in the order of a hash of their text. Each phone number and address
-    comes a second time as people also write them, without the plus or with spaces around the @
-    left out of the pattern, so that the field learns forms which the patterns miss.
+    The documents are taken in the order of a hash of their text. Each phone number comes again as
+    people also write it, without the plus and without the country code, so that the field learns
+    forms which the patterns miss.
     """
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text").orderBy(F.xxhash64("text")).limit(most)
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    last = texts.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    texts = texts.where(F.col("hash") <= last).dropDuplicates(["hash"]).orderBy("hash")
     examples: list[tuple[str, list[Span]]] = [("1" * digits, []) for digits in range(1, 13)]  # plain numbers
     for row in texts.toLocalIterator():
         spans = pattern_spans(row["text"])
@@ -250,8 +252,10 @@ def labelled_examples(docs: DataFrame, most: int = 2000) -> list[tuple[str, list
             inside = [(k, a - start, b - start) for k, a, b in spans if start <= a and b <= start + len(stretch)]
             examples.append((stretch, inside))
             for kind, a, b in inside:
-                if kind == "phone" and b - a >= 12:
-                    examples.append((stretch[a + 1 : b], [("phone", 0, b - a - 1)]))
+                number = stretch[a + 1 : b]
+                if kind == "phone" and len(number) > 10:
+                    _, _, local = number.partition(" ")
+                    examples += [(x, [("phone", 0, len(x))]) for x in (number, local) if len(x) > 7]
     return examples
 
 
