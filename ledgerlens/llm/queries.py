@@ -74,11 +74,12 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     field = personal_data.fit(personal_data.labelled_examples(docs))
     kinds = F.transform(F.split("spans", ","), lambda span: F.substring_index(span, ":", 1))
+    without = {kind: F.array_remove(kinds, kind) for kind in personal_data.KINDS}
     return personal_data.find(docs, field).select(
         F.col("id").alias("doc_id"),
         *[
-            F.size(F.filter(kinds, lambda found, kind=kind: found == kind)).cast("long").alias(f"n_{kind}")
-            for kind in personal_data.KINDS
+            (F.size(kinds) - F.size(others)).cast("long").alias(f"n_{kind}")
+            for kind, others in without.items()
         ],
         F.sha2("pattern_spans", 256).alias("base_sha256"),
         "spans",
