@@ -96,5 +96,5 @@ def income_facts(postings: DataFrame, prices: DataFrame, params: ReportParams =
 
 
 def is_excluded(params: ReportParams = DEFAULT) -> Column:
-    """True when the row's tags hold the exclude tag exactly (case-sensitive)."""
-    return F.array_contains(F.col("tags"), F.lit(params.exclude_tag))
+    """True when the row's tags hold the exclude tag exactly (case-sensitive); a null among them is no match."""
+    return F.coalesce(F.array_contains(F.col("tags"), F.lit(params.exclude_tag)), F.lit(False))

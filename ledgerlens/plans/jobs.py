@@ -5,11 +5,15 @@
     python -m ledgerlens.plans.jobs portfolio --tables IN --out OUT --as-of 2026-06-15
     python -m ledgerlens.plans.jobs history   --tables IN --out OUT --as-of 2026-06-15
     python -m ledgerlens.plans.jobs clean     --tables IN --out OUT
+    python -m ledgerlens.plans.jobs suggest   --tables IN --out OUT
     python -m ledgerlens.plans.jobs refresh   --tables IN --out OUT
+    python -m ledgerlens.plans.jobs merge     --tables IN --out OUT
+    python -m ledgerlens.plans.jobs stream-postings|stream-spend|stream-ratios|stream-prices --tables IN --out OUT
 
-Every table is written with mode overwrite, so a rerun gives the same output;
+Report tables are written with mode overwrite, so a rerun gives the same output;
 per-ledger tables are partitioned by ``ledger_id``. ``refresh`` replaces only the
-partitions of ledgers whose ledger text changed.
+partitions of ledgers whose ledger text changed. ``merge`` and the streams keep their
+progress below OUT: run again with the same folder, they go on where they stopped.
 """
 
 from __future__ import annotations
@@ -21,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ReportParams
-from ..operators import balances, facts, planning, portfolio, quality, spending
-from ..session import materialize
+from ..operators import balances, categorize, facts, planning, portfolio, quality, spending
+from ..session import JOB_CONF, materialize
 from ..sources import ledger_text
-from ..sources.tables import LedgerTables, SCENARIOS
+from ..sources.tables import LedgerTables, SCENARIOS, table_path
+from ..streaming import postings_stream
 from . import posting_jobs
 
 
@@ -86,38 +91,104 @@ def clean_table(spark: SparkSession, tables_dir: str, out: str) -> None:
     """The clean posting table, its quarantine and the unbalanced-transaction list beside it."""
     t = LedgerTables.read(spark, tables_dir)
     posting_jobs.write_clean_postings(t.postings, t.ledgers, out)
-    _write(quality.unbalanced_transactions(posting_jobs.read_clean_postings(spark, out)), f"{out}/unbalanced")
+    # From the raw log: without its invalid legs, a transaction would balance or not by accident.
+    _write(quality.unbalanced_transactions(t.postings), f"{out}/unbalanced", by_ledger=False)
 
 
-def refresh_changed(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Re-parse only ledgers whose latest file revision changed, replacing their partitions.
+def category_suggestions(spark: SparkSession, tables_dir: str, out: str, params: ReportParams) -> None:
+    """A suggested category for every uncategorized expense."""
+    t = LedgerTables.read(spark, tables_dir)
+    suggested = categorize.suggest_categories(facts.expense_facts(t.postings, t.prices, params))
+    _write(suggested, f"{out}/category_suggestions", by_ledger=False)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
 
-    The changed-ledger list is written first; postings and load problems of those
-    ledgers are then written with dynamic partition overwrite, so partitions of
-    unchanged ledgers stay as they are. A ledger seen for the first time counts as
-    changed. Returns the changed-ledger list.
+def _replace_ledgers(rows: DataFrame, ledgers: DataFrame, path: str) -> None:
+    """Replace the rows of ``ledgers`` in the table at ``path``; other ledgers stay as they are.
+
+    Dynamic overwrite replaces only partitions that receive rows. A ledger that had rows
+    and has none now gets an empty partition.
     """
-    files = LedgerTables.read(spark, tables_dir).ledger_files
-    latest = ledger_text.latest_revisions(files)
-    changes = ledger_text.changed_revisions(files)
-    latest_change = latest.select("file_id", "ledger_id").join(changes.select("file_id", "changed"), "file_id", "left")
-    changed = latest_change.filter(F.coalesce("changed", F.lit(True))).select("ledger_id").distinct()
-    changed = materialize(changed)
-    _write(changed, f"{out}/changed_ledgers", by_ledger=False)
-    todo = latest.join(changed, "ledger_id", "left_semi")
-    postings, problems = ledger_text.transactions(ledger_text.file_lines(todo))
-    for df, name in ((postings, "postings"), (problems, "load_problems")):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id").parquet(f"{out}/{name}")
-    return changed
+    spark = rows.sparkSession
+    emptied = []
+    if _exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select("ledger_id").distinct()
+        gone = stored.join(ledgers, "ledger_id", "left_semi").join(rows, "ledger_id", "left_anti")
+        emptied = [row["ledger_id"] for row in gone.collect()]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ledger_id").parquet(path)
+    empty = spark.createDataFrame([], rows.drop("ledger_id").schema)
+    for ledger in emptied:
+        empty.write.mode("overwrite").parquet(f"{path}/ledger_id={ledger}")
+
+
+def refresh_changed(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Rebuild the tables of ledgers whose text differs from what was last built, and of no others.
+
+    The fingerprint of each ledger's latest revision is compared with the one stored when its
+    tables were built; a ledger without one counts as changed. The list of changed ledgers is
+    written first, then their postings, prices, commodities and load problems replace the old
+    ones. The fingerprints come last, so a run that stops before is simply repeated. Options
+    are no part of a fingerprint; their small table is written anew for all ledgers. Returns
+    the list of changed ledgers.
+    """
+    latest = ledger_text.latest_revisions(LedgerTables.read(spark, tables_dir).ledger_files)
+    current = materialize(ledger_text.fingerprints(latest).select("ledger_id", "fingerprint"))
+    built = f"{out}/built"
+    changed = current
+    if _exists(spark, built):
+        stored = spark.read.schema(current.schema).parquet(built)
+        changed = materialize(current.join(stored, ["ledger_id", "fingerprint"], "left_anti"))
+    ledgers = changed.select("ledger_id")
+    _write(ledgers, f"{out}/changed_ledgers", by_ledger=False)
+    _write(ledger_text.options(ledger_text.file_lines(latest)), f"{out}/options", by_ledger=False)
+    lines = ledger_text.file_lines(latest.join(ledgers, "ledger_id", "left_semi"))
+    postings, problems = ledger_text.transactions(lines)
+    tables = {
+        "postings": postings,
+        "prices": ledger_text.prices(lines),
+        "commodities": ledger_text.commodities(lines),
+        "load_problems": problems,
+    }
+    for name, rows in tables.items():
+        _replace_ledgers(materialize(rows), ledgers, f"{out}/{name}")
+    _replace_ledgers(changed, ledgers, built)
+    return ledgers
 
 
 def _date(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
 
 
+def _stream(name: str, spark: SparkSession, tables_dir: str, out: str, params: ReportParams) -> None:
+    """Process the rows that arrived since the last run of the stream ``name``."""
+    t = LedgerTables.read(spark, tables_dir)
+    postings, progress = table_path(tables_dir, "postings"), f"{out}/_checkpoint"
+    if name == "postings":
+        postings_stream.ingest_postings_stream(spark, postings, t.ledgers, out, progress)
+    elif name == "spend":
+        postings_stream.daily_spend_stream(spark, postings, t.prices, out, progress, params)
+    elif name == "ratios":
+        postings_stream.monthly_ratios_stream(spark, postings, t.prices, out, progress, params)
+    else:
+        postings_stream.latest_prices_stream(spark, table_path(tables_dir, "prices"), f"{out}/latest", progress)
+
+
+STREAMS = ["postings", "spend", "ratios", "prices"]
+JOBS = ["monthly", "fire", "portfolio", "history", "clean", "suggest", "refresh", "merge", *[f"stream-{x}" for x in STREAMS]]
+
+
+def _merge(spark: SparkSession, tables_dir: str, out: str) -> None:
+    t = LedgerTables.read(spark, tables_dir)
+    posting_jobs.upsert_by_day(spark, t.postings, t.ledgers, out)
+
+
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="ledgerlens.plans.jobs")
-    ap.add_argument("job", choices=["monthly", "fire", "portfolio", "history", "clean", "refresh"])
+    ap.add_argument("job", choices=JOBS)
     ap.add_argument("--tables", required=True)
     ap.add_argument("--out", required=True)
     ap.add_argument("--as-of", type=_date, default=None)
@@ -129,14 +200,17 @@ def main(argv: list[str] | None = None) -> None:
     params = ReportParams(
         start=a.start or base.start, as_of=a.as_of or base.as_of, month=a.month
     )
-    spark = SparkSession.builder.appName(f"ledgerlens-{a.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"ledgerlens-{a.job}").config(map=JOB_CONF).getOrCreate()
     jobs = {
         "monthly": lambda: monthly_dashboard(spark, a.tables, a.out, params),
         "fire": lambda: fire_report(spark, a.tables, a.out, params, a.scenarios),
         "portfolio": lambda: portfolio_report(spark, a.tables, a.out, params),
         "history": lambda: daily_history(spark, a.tables, a.out, params),
         "clean": lambda: clean_table(spark, a.tables, a.out),
+        "suggest": lambda: category_suggestions(spark, a.tables, a.out, params),
         "refresh": lambda: refresh_changed(spark, a.tables, a.out),
+        "merge": lambda: _merge(spark, a.tables, a.out),
+        **{f"stream-{x}": lambda x=x: _stream(x, spark, a.tables, a.out, params) for x in STREAMS},
     }
     jobs[a.job]()
 

@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportParams
+from ledgerlens.operators import quality
 from ledgerlens.plans import jobs
 from ledgerlens.session import fresh_dir
-from ledgerlens.sources.tables import LEDGER_FILES, SCHEMAS
+from ledgerlens.sources import ledger_text
+from ledgerlens.sources.tables import LEDGER_FILES, SCHEMAS, LedgerTables
 
 
 def test_monthly_and_fire_jobs_write(spark, data_root):
@@ -46,3 +48,48 @@ def test_refresh_replaces_only_changed(spark):
     assert [r.ledger_id for r in jobs.refresh_changed(spark, folder, out).collect()] == ["lg_b"]
     per = {r.ledger_id: r.n for r in spark.read.parquet(f"{out}/postings").groupBy("ledger_id").agg(F.count("*").alias("n")).collect()}
     assert per == {"lg_a": 2, "lg_b": 4}
+
+
+def _ids(rows):
+    return sorted(row["ledger_id"] for row in rows.collect())
+
+
+def test_refresh_compares_with_what_was_built(spark):
+    folder, out = fresh_dir(spark, "test-refresh-in"), fresh_dir(spark, "test-refresh-out")
+    ts = dt.datetime(2024, 2, 1)
+    bad = BODY + "2024-01-04 nonsense\n2024-01-05 price EUR 1.10 USD\n"
+    # Both ledgers come with several revisions at once; the newest changes nothing.
+    rows = [(1, "lg_a", 1, ts, "a", bad), (2, "lg_a", 2, ts, "a", bad + "; note\n"), (3, "lg_b", 1, ts, "b", bad)]
+    _files(spark, folder, rows)
+    assert _ids(jobs.refresh_changed(spark, folder, out)) == ["lg_a", "lg_b"]
+    assert spark.read.parquet(f"{out}/postings").count() == 4
+    assert _ids(spark.read.parquet(f"{out}/load_problems")) == ["lg_a", "lg_b"]
+    # A real change followed by a comment only; it also mends all problems and drops the price.
+    rows += [(4, "lg_a", 3, ts, "a", BODY), (5, "lg_a", 4, ts, "a", BODY + "; only a comment\n")]
+    _files(spark, folder, rows)
+    assert _ids(jobs.refresh_changed(spark, folder, out)) == ["lg_a"]
+    assert _ids(spark.read.parquet(f"{out}/load_problems")) == _ids(spark.read.parquet(f"{out}/prices")) == ["lg_b"]
+    assert spark.read.parquet(f"{out}/postings").count() == 4
+    assert _ids(jobs.refresh_changed(spark, folder, out)) == []
+    assert spark.read.parquet(f"{out}/postings").count() == 4
+
+
+def test_unbalanced_list_comes_from_the_raw_log(spark, data_root):
+    folder, out = f"{data_root}/sf0.001", fresh_dir(spark, "test-clean")
+    jobs.clean_table(spark, folder, out)
+    wanted = quality.unbalanced_transactions(LedgerTables.read(spark, folder).postings)
+    written = spark.read.parquet(f"{out}/unbalanced").select(wanted.columns)
+    assert written.count() == wanted.count() > 0
+    assert written.exceptAll(wanted).count() == 0
+
+
+def test_blank_amount_beside_an_unreadable_line_stays_blank(spark):
+    # Invented ledger text with a leg that cannot be read.
+    body = BODY + BODY.replace("  Assets:Bank", "  ??? 3 USD\n  Assets:Bank") + "2024-01-01 commodity ABC.\n"
+    files = spark.createDataFrame([(1, "lg_a", 1, None, "a", body)], LEDGER_FILES)
+    lines = ledger_text.file_lines(files)
+    postings, problems = ledger_text.transactions(lines)
+    bank = [row["units"] for row in postings.where("account = 'Assets:Bank'").orderBy("line_no").collect()]
+    assert bank == [-10, None]
+    assert {row["problem"] for row in problems.collect()} == {"unparsed line", "unbalanced transaction"}
+    assert [row["ticker"] for row in ledger_text.commodities(lines).collect()] == ["ABC."]
