@@ -10,7 +10,7 @@ def test_personal_data_counts_each_kind(spark):
     # Invented addresses and numbers.
     texts = [
         "mail a@b.example.com or c@d.example.com from 10.0.0.1",
-        "card 4785380592391140, call +1 (212) 555-0000",
+        "card 4111111111111111, call +1 (212) 555-0000",
         "plain words",
         "",
         None,
