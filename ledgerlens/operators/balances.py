@@ -12,6 +12,7 @@ partitions.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,14 +55,22 @@ def date_spine(ledgers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
     )
 
 
+def _dates(days: Sequence[dt.date]) -> Column:
+    return F.array(*[F.lit(day) for day in days]).cast("array<date>")
+
+
 def running_inventory(
-    sided: DataFrame, params: ReportParams = DEFAULT, keys: tuple[str, ...] = ("side",)
+    sided: DataFrame,
+    params: ReportParams = DEFAULT,
+    keys: tuple[str, ...] = ("side",),
+    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Units held per ledger, group and day, counting postings strictly before the day.
 
     Days run from start + 1 through as_of. A group appears from the day after its
     first posting and stays, zero sums included. ``keys`` are extra grouping columns
-    beside ledger_id, currency and cost_currency (by default the side).
+    beside ledger_id, currency and cost_currency (by default the side). ``days`` asks for
+    those days alone, so a report on a few dates values no others.
     """
     first = params.start + ONE_DAY
     gkeys = ["ledger_id", *keys, *GROUP]
@@ -79,9 +88,12 @@ def running_inventory(
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("units"),
         F.coalesce(F.date_sub(F.lead("eff").over(w), 1), F.lit(params.as_of)).alias("until"),
     )
+    shown = F.sequence("eff", "until")
+    if days is not None:
+        shown = F.filter(_dates(days), lambda day: day.between(F.col("eff"), F.col("until")))
     return spans.select(
         "ledger_id",
-        F.explode(F.sequence("eff", "until")).alias("date"),
+        F.explode(shown).alias("date"),
         *keys,
         *GROUP,
         F.col("units").cast("decimal(38,6)").alias("units"),
@@ -174,33 +186,48 @@ def value_history(
     return totals.select("ledger_id", *keys, "target", "date", with_changes("assets"), with_changes("liabilities"))
 
 
-def _days(params: ReportParams) -> Column:
-    """Report days start … as_of, each with the day whose values it shows (the start day
-    shows the day after it)."""
-    days = F.sequence(F.lit(params.start), F.lit(params.as_of)) if params.start <= params.as_of else F.array()
+def _days(params: ReportParams, days: Sequence[dt.date] | None = None) -> Column:
+    """Report days start … as_of (of these, only ``days`` if given), each with the day whose
+    values it shows (the start day shows the day after it)."""
+    if days is not None:
+        shown = _dates([day for day in days if params.start <= day <= params.as_of])
+    elif params.start <= params.as_of:
+        shown = F.sequence(F.lit(params.start), F.lit(params.as_of))
+    else:
+        shown = _dates([])
     first = F.lit(params.start + ONE_DAY)
-    return F.transform(
-        days.cast("array<date>"), lambda d: F.struct(d.alias("date"), F.greatest(d, first).alias("value_date"))
-    )
+    return F.transform(shown, lambda d: F.struct(d.alias("date"), F.greatest(d, first).alias("value_date")))
 
 
-def _history_rows(ledgers: DataFrame, params: ReportParams) -> DataFrame:
+def _value_days(params: ReportParams, days: Sequence[dt.date] | None) -> list[dt.date] | None:
+    """The days whose values the report days ``days`` show."""
+    return None if days is None else sorted({max(day, params.start + ONE_DAY) for day in days})
+
+
+def _history_rows(ledgers: DataFrame, params: ReportParams, days: Sequence[dt.date] | None) -> DataFrame:
     """(ledger_id, target, date, value_date) for every ledger, valuation currency and report day."""
     per_target = _targets(ledgers).select("ledger_id", F.explode("targets").alias("target"))
-    return per_target.select("ledger_id", "target", F.explode(_days(params)).alias("d")).select(
+    return per_target.select("ledger_id", "target", F.explode(_days(params, days)).alias("d")).select(
         "ledger_id", "target", "d.date", "d.value_date"
     )
 
 
-def networth_daily(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+def networth_daily(
+    postings: DataFrame,
+    prices: DataFrame,
+    ledgers: DataFrame,
+    params: ReportParams = DEFAULT,
+    days: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """Daily assets, liabilities and net worth of each ledger in each of its valuation currencies.
 
     Day d holds postings before d valued at prices as of d; the start day repeats
-    the next day's values. Ledgers without postings get zeros.
+    the next day's values. Ledgers without postings get zeros. ``days`` keeps only those
+    report days, and values only them.
     """
-    inv = running_inventory(sided_postings(postings, ledgers), params)
+    inv = running_inventory(sided_postings(postings, ledgers), params, days=_value_days(params, days))
     values = value_history(inv, prices, _targets(ledgers)).withColumnRenamed("date", "value_date")
-    rows = _history_rows(ledgers, params).join(values, ["ledger_id", "target", "value_date"], "left")
+    rows = _history_rows(ledgers, params, days).join(values, ["ledger_id", "target", "value_date"], "left")
     assets = F.coalesce("assets", F.lit(0.0))
     liabilities = F.coalesce("liabilities", F.lit(0.0))
     return rows.select(
@@ -214,7 +241,12 @@ def networth_daily(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, p
 
 
 def series_history(
-    sided: DataFrame, prices: DataFrame, ledgers: DataFrame, series: Column, params: ReportParams = DEFAULT
+    sided: DataFrame,
+    prices: DataFrame,
+    ledgers: DataFrame,
+    series: Column,
+    params: ReportParams = DEFAULT,
+    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Daily USD values of several posting subsets in one pass.
 
@@ -224,7 +256,7 @@ def series_history(
     Returns (ledger_id, series, date, assets, liabilities, net_worth) for valued days.
     """
     tagged = sided.withColumn("series", F.explode(F.array_compact(series)))
-    inv = running_inventory(tagged, params, keys=("series", "side"))
+    inv = running_inventory(tagged, params, keys=("series", "side"), days=_value_days(params, days))
     usd = ledgers.select("ledger_id", F.array(F.lit("USD")).alias("targets"))
     values = value_history(inv, prices, usd, keys=("series",))
     return values.withColumn(
@@ -232,7 +264,14 @@ def series_history(
     )
 
 
-def _wide_by_day(values: DataFrame, ledgers: DataFrame, names: list[str], column: str, params: ReportParams) -> DataFrame:
+def _wide_by_day(
+    values: DataFrame,
+    ledgers: DataFrame,
+    names: list[str],
+    column: str,
+    params: ReportParams,
+    days: Sequence[dt.date] | None = None,
+) -> DataFrame:
     """One row per ledger in ``ledgers`` and report day, one ``<column>_<name>`` per series (0 if empty)."""
     wide = (
         values.groupBy("ledger_id", "date")
@@ -240,7 +279,7 @@ def _wide_by_day(values: DataFrame, ledgers: DataFrame, names: list[str], column
         .agg(F.first(column))
         .withColumnRenamed("date", "value_date")
     )
-    rows = ledgers.select("ledger_id", F.explode(_days(params)).alias("d")).select("ledger_id", "d.date", "d.value_date")
+    rows = ledgers.select("ledger_id", F.explode(_days(params, days)).alias("d")).select("ledger_id", "d.date", "d.value_date")
     return rows.join(wide, ["ledger_id", "value_date"], "left").select(
         "ledger_id", "date", *[F.coalesce(F.col(n), F.lit(0.0)).alias(f"{column}_{n}") for n in names]
     )
@@ -266,15 +305,20 @@ def subportfolio_history(
 
 
 def networth_and_invested(
-    postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT
+    postings: DataFrame,
+    prices: DataFrame,
+    ledgers: DataFrame,
+    params: ReportParams = DEFAULT,
+    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
-    """Daily USD net worth (``net_worth_total``) and invested value (``net_worth_all``) in one pass."""
+    """Daily USD net worth (``net_worth_total``) and invested value (``net_worth_all``) in one pass,
+    for all report days or only ``days``."""
     sided = sided_postings(postings, ledgers)
     series = F.array(
         F.lit("total"), F.when(F.col("account").startswith(params.investment_root), F.lit("all"))
     )
-    values = series_history(sided, prices, ledgers, series, params)
-    return _wide_by_day(values, ledgers, ["total", "all"], "net_worth", params)
+    values = series_history(sided, prices, ledgers, series, params, days)
+    return _wide_by_day(values, ledgers, ["total", "all"], "net_worth", params, days)
 
 
 def networth_monthly(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
@@ -410,11 +454,40 @@ def balance_totals(
     )
 
 
-def monthly_snapshots(daily_usd: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
-    """Day 28 of every month before the report month from the USD daily history."""
-    return daily_usd.filter(
-        (F.dayofmonth("date") == 28) & (F.col("date") < F.lit(params.report_month))
-    ).select("ledger_id", "date", "net_worth", "liabilities", "assets")
+def snapshot_days(params: ReportParams = DEFAULT) -> list[dt.date]:
+    """Day 28 of every reported month before the report month."""
+    months = range(params.start.year * 12 + params.start.month - 1, params.report_month.year * 12 + params.report_month.month - 1)
+    days = (dt.date(month // 12, month % 12 + 1, 28) for month in months)
+    return [day for day in days if params.start <= day <= params.as_of]
+
+
+def monthly_snapshots(
+    postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT
+) -> DataFrame:
+    """USD net worth, liabilities and assets of each ledger on the snapshot days."""
+    daily = networth_daily(postings, prices, _usd_only(ledgers), params, snapshot_days(params))
+    return daily.select("ledger_id", "date", "net_worth", "liabilities", "assets")
+
+
+def _usd_only(ledgers: DataFrame) -> DataFrame:
+    return ledgers.withColumn("operating_currencies", F.array().cast("array<string>"))
+
+
+def networth_usd(
+    postings: DataFrame,
+    prices: DataFrame,
+    ledgers: DataFrame,
+    params: ReportParams = DEFAULT,
+    days: Sequence[dt.date] | None = None,
+) -> DataFrame:
+    """(ledger_id, date, net_worth): the daily history in USD alone, for all report days or only ``days``."""
+    daily = networth_daily(postings, prices, _usd_only(ledgers), params, days)
+    return daily.select("ledger_id", "date", "net_worth")
+
+
+def comparison_days(params: ReportParams = DEFAULT, days_back: int = 364) -> list[dt.date]:
+    """The days that ``networth_yoy`` compares."""
+    return [params.as_of - dt.timedelta(days=days_back), params.as_of]
 
 
 def networth_yoy(histories: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT, days_back: int = 364) -> DataFrame:
@@ -422,8 +495,7 @@ def networth_yoy(histories: DataFrame, ledgers: DataFrame, params: ReportParams
 
     ``histories`` has ledger_id, date, net_worth_total and net_worth_all per day.
     """
-    latest = params.as_of
-    earlier = latest - dt.timedelta(days=days_back)
+    earlier, latest = comparison_days(params, days_back)
     pick = histories.filter(F.col("date").isin(F.lit(latest), F.lit(earlier))).groupBy("ledger_id").agg(
         F.max(F.when(F.col("date") == F.lit(latest), F.col("net_worth_total"))).alias("net_worth"),
         F.max(F.when(F.col("date") == F.lit(earlier), F.col("net_worth_total"))).alias("net_worth_year_ago"),
@@ -444,22 +516,3 @@ def networth_yoy(histories: DataFrame, ledgers: DataFrame, params: ReportParams
         "invested_year_ago",
         change("invested", "invested_year_ago").alias("invested_change"),
     )
-
-
-def networth_on(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, day: dt.date) -> DataFrame:
-    """USD net worth of each ledger on one day, valued as the daily history values it.
-
-    Postings before the day are summed per position group and valued at that day's
-    prices, so one day costs one group-sized valuation instead of a dense history.
-    """
-    sided = sided_postings(postings, ledgers).filter(F.col("date") < F.lit(day))
-    inv = sided.groupBy("ledger_id", "side", *GROUP).agg(F.sum("units").alias("units")).withColumn(
-        "date", F.lit(day)
-    )
-    usd = ledgers.select("ledger_id", F.array(F.lit("USD")).alias("targets"))
-    values = value_history(inv, prices, usd)
-    out = ledgers.select("ledger_id").join(values, "ledger_id", "left")
-    return out.select(
-        "ledger_id",
-        (F.coalesce("assets", F.lit(0.0)) + F.coalesce("liabilities", F.lit(0.0))).alias("net_worth"),
-    )

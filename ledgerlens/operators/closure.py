@@ -24,7 +24,7 @@ def edges_on(prices: DataFrame, ledgers: DataFrame, day: dt.date) -> DataFrame:
     latest = table.groupBy("ledger_id", "base", "quote").agg(
         F.max_by(F.struct("date", "seq", "rate"), F.struct("date", "seq")).alias("q")
     )
-    visible = join_visible(ledgers.select("ledger_id"), latest)
+    visible = join_visible(ledgers, latest, "base")
     return visible.groupBy("ledger_id", "base", "quote").agg(F.max("q").alias("q")).select(
         "ledger_id", "base", "quote", F.col("q.rate").alias("rate")
     ).filter(F.col("base") != F.col("quote"))

@@ -11,33 +11,24 @@ from ..session import materialize
 from ..sources.postings import unique_postings
 from .valuation import bridge_lookup, price_table, rate_factors
 
-SHARED_SCOPE = "*"
-# Largest shared table (rows) that is broadcast to every ledger; above it a shuffle join is used.
-BROADCAST_ROWS = 2_000_000
+# Parts that shared rows are cut into where every ledger needs all of them.
+SLICES = 64
 CATALOG_KEYS = ("name", "asset-class", "portfolio")
 HIDDEN_KEYS = ("filename", "lineno")
 
 
-def scoped(df: DataFrame) -> DataFrame:
-    """Add ``scope``: the row's ledger_id, or the shared scope when it is null."""
-    return df.withColumn("scope", F.coalesce(F.col("ledger_id"), F.lit(SHARED_SCOPE))).drop("ledger_id")
-
-
-def join_visible(ledger_ids: DataFrame, rows: DataFrame) -> DataFrame:
+def join_visible(ledger_ids: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Every row a ledger sees: its own rows and all shared rows, with the ledger's id.
 
-    Shared rows match every ledger, so they are joined separately: broadcast when
-    their measured count is within ``BROADCAST_ROWS`` (shared tables do not grow
-    with the number of ledgers), while private rows are joined on the ledger key.
+    The result holds each shared row once for every ledger. Where the shared rows are too
+    many to broadcast, their slices by ``key`` keep that work spread over many tasks.
     """
     ids = ledger_ids.select("ledger_id").distinct()
-    shared = scoped(rows.filter(F.col("ledger_id").isNull()))
+    shared = rows.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    shared = shared.withColumn("_slice", F.pmod(F.hash(key), F.lit(SLICES)))
+    slices = ids.select("ledger_id", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("_slice"))
     own = rows.filter(F.col("ledger_id").isNotNull())
-    side = F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared
-    # Every ledger id meets the shared scope key; shared rows carry it from their null ledger_id.
-    keyed_ids = ids.select("ledger_id", F.when(F.col("ledger_id").isNotNull(), F.lit(SHARED_SCOPE)).alias("scope"))
-    fan = keyed_ids.join(side, "scope").drop("scope")
-    return fan.unionByName(own.join(ids, "ledger_id"))
+    return slices.join(shared, "_slice").drop("_slice").unionByName(own.join(ids, "ledger_id"))
 
 
 def commodity_catalog(commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
@@ -47,7 +38,24 @@ def commodity_catalog(commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
     keys give empty strings; ``meta`` keeps the other keys (less file position) or is
     null when none are left.
     """
-    visible = join_visible(ledgers, commodities.select("ledger_id", "ticker", "date", "seq", "meta"))
+    return _described(join_visible(ledgers, _first_declarations(commodities), "ticker"))
+
+
+def held_catalog(held: DataFrame, commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The ``commodity_catalog`` rows of the (ledger_id, ticker) pairs in ``held`` alone."""
+    held = held.select("ledger_id", "ticker").distinct().join(ledgers, "ledger_id", "left_semi")
+    first = _first_declarations(commodities)
+    shared = first.filter(F.col("ledger_id").isNull()).drop("ledger_id")
+    return _described(held.join(shared, "ticker").unionByName(held.join(first, ["ledger_id", "ticker"])))
+
+
+def _first_declarations(commodities: DataFrame) -> DataFrame:
+    """One row per scope and ticker: the declaration of the smallest (date, seq)."""
+    first = F.min_by(F.struct("date", "seq", "meta"), F.struct("date", "seq"))
+    return commodities.groupBy("ledger_id", "ticker").agg(first.alias("d")).select("ledger_id", "ticker", "d.*")
+
+
+def _described(visible: DataFrame) -> DataFrame:
     win = visible.groupBy("ledger_id", "ticker").agg(
         F.min_by("meta", F.struct("date", "seq")).alias("meta")
     )
@@ -64,7 +72,8 @@ def commodity_catalog(commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
 def holdings(
     postings: DataFrame,
     prices: DataFrame,
-    catalog: DataFrame,
+    commodities: DataFrame,
+    ledgers: DataFrame,
     params: ReportParams = DEFAULT,
 ) -> DataFrame:
     """Investment holdings per ledger and commodity with USD value on the valuation date.
@@ -78,7 +87,9 @@ def holdings(
     inv = unique_postings(postings).filter(
         holdings_investment("account", params.investment_root) & F.col("units").isNotNull()
     )
-    groups = inv.groupBy("ledger_id", "currency", "cost_currency").agg(F.sum("units").alias("units"))
+    groups = materialize(inv.groupBy("ledger_id", "currency", "cost_currency").agg(F.sum("units").alias("units")))
+    tickers = F.explode(F.array_compact(F.array("currency", "cost_currency"))).alias("ticker")
+    catalog = materialize(held_catalog(groups.select("ledger_id", tickers), commodities, ledgers))
     table = materialize(price_table(prices))
     keys = groups.select("ledger_id", F.lit(d).alias("date"), "currency", "cost_currency")
     factors = materialize(rate_factors(keys, table, F.array(F.lit("USD"))))

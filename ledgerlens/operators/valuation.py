@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, written
 
 # Probe date meaning "the latest quote of each pair, whatever its date".
 LATEST = dt.date(9999, 12, 31)
@@ -80,97 +80,86 @@ def _carry_forward(
     )
 
 
-# Largest dense shared rate table (pair-days) that is broadcast; above it the shared
-# feed is looked up with the same carry-forward window as private quotes.
-DENSE_SHARED_ROWS = 5_000_000
+def _lookup_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored in the shared folder without compression, so that its files are as large as
+    its rows. The planner then broadcasts it where it is small and shuffles it where it is not."""
+    return written(df, name, {"compression": "none", "parquet.enable.dictionary": "false"})
 
 
-def _shared_daily(shared: DataFrame) -> tuple[DataFrame, dt.date] | None:
+def _shared_daily(table: DataFrame) -> tuple[DataFrame, Column]:
     """Each shared pair's as-of rate for every day from its first quote to the feed's last date.
 
-    Returns (table, horizon), or None when there is no shared quote or the table would
-    exceed ``DENSE_SHARED_ROWS``. The shared feed does not grow with the number of
-    ledgers, so its pair-days are bounded by pairs × calendar days; the row count is
-    checked before anything is broadcast. A probe after the horizon takes the
-    horizon's rate, since no shared quote is later.
+    Returns (table, horizon). The shared feed does not grow with the number of ledgers, so
+    the table holds pairs × calendar days. A probe after the horizon takes the horizon's
+    rate, since no shared quote is later.
     """
-    span = shared.groupBy("base", "quote").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    stats = span.agg(F.max("hi").alias("h"), F.min("lo").alias("lo")).first()
-    if stats is None or stats["h"] is None:
-        return None
-    horizon = stats["h"]
-    size = span.agg(F.sum(F.datediff(F.lit(horizon), "lo") + 1).alias("n")).first()["n"] or 0
-    if size > DENSE_SHARED_ROWS:
-        return None
+    shared = table.filter(F.col("ledger_id").isNull())
+    horizon = F.lit(shared.agg(F.max("date")).first()[0]).cast("date")
     w = Window.partitionBy("base", "quote").orderBy("date")
-    until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.lit(horizon))
-    spans = shared.select("base", "quote", "date", "seq", "rate", until.alias("until"))
-    daily = spans.select(
+    until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), horizon)
+    daily = shared.withColumn("until", until).select(
         "base",
         "quote",
         F.explode(F.sequence("date", "until")).alias("day"),
         F.struct(F.col("date").alias("rate_date"), "seq", "rate").alias("shared"),
     )
-    return daily, horizon
+    return _lookup_table(daily, "shared-rates"), horizon
+
+
+def attach_rates(df: DataFrame, table: DataFrame, roles: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Add one column per role: the as-of quote r(base→quote, date) in each ledger's merged view.
+
+    ``df`` has ledger_id and date; ``roles`` maps a column name to its base and quote
+    columns. The new columns are structs of rate_date, seq and rate: the winning quote of
+    the latest quote date ≤ date, scopes merged by greater seq; 1 on the date itself when
+    base equals quote; null when no quote exists or a currency is null.
+
+    Shared rates come from one daily table per (pair, day), without a ledger. Only
+    (ledger, pair)s quoted privately go through the carry-forward window, once for all roles.
+    """
+    daily, horizon = _shared_daily(table)
+    own_quotes = table.filter(F.col("ledger_id").isNotNull())
+    own_pairs = own_quotes.select("ledger_id", "base", "quote").distinct()
+    pairs = F.array(*[F.struct(b.alias("base"), q.alias("quote")) for b, q in roles.values()])
+    probes = (
+        df.select("ledger_id", "date", F.explode(pairs).alias("p"))
+        .select("ledger_id", "p.base", "p.quote", "date")
+        .join(own_pairs, ["ledger_id", "base", "quote"], "left_semi")
+        .distinct()
+    )
+    own = _lookup_table(_carry_forward(probes, own_quotes, ["ledger_id", "base", "quote"]), "private-rates")
+    d = daily.toDF("_sb", "_sq", "_sd", "_shared")
+    o = own.select(
+        F.col("ledger_id").alias("_ol"), F.col("base").alias("_ob"), F.col("quote").alias("_oq"),
+        F.col("date").alias("_od"), F.col("hit").alias("_own"),
+    )
+    out = df.withColumn("_day", F.least(F.col("date"), horizon))
+    itself = F.struct(F.col("date").alias("rate_date"), F.lit(None).cast("long").alias("seq"), F.lit(1.0).alias("rate"))
+    for role, (base, quote) in roles.items():
+        out = out.withColumns({"_b": base, "_q": quote})
+        out = out.join(d, (F.col("_b") == F.col("_sb")) & (F.col("_q") == F.col("_sq")) & (F.col("_day") == F.col("_sd")), "left")
+        private = (F.col("ledger_id") == F.col("_ol")) & (F.col("date") == F.col("_od"))
+        out = out.join(o, private & (F.col("_b") == F.col("_ob")) & (F.col("_q") == F.col("_oq")), "left")
+        found = F.when(F.col("_b") == F.col("_q"), itself).otherwise(F.greatest("_own", "_shared"))
+        out = out.withColumn(role, found).drop("_b", "_q", *d.columns, *o.columns)
+    return out.drop("_day")
 
 
 def lookup_rates(probes: DataFrame, table: DataFrame) -> DataFrame:
     """As-of rates r(base→quote, date) in each ledger's merged view.
 
     ``probes`` has ledger_id, base, quote, date (duplicates allowed). The result has one
-    row per distinct probe with ``rate``, ``rate_date`` and ``rate_seq``: the winning
-    quote of the latest quote date ≤ date, scopes merged by greater seq; 1 on the date
-    itself when base equals quote; nulls when no quote exists.
-
-    Private quotes use the carry-forward window per (ledger, pair). The shared feed is
-    a dense daily table joined by broadcast on (pair, day) when its size allows,
-    otherwise the same window per pair over the distinct (pair, date) probes.
+    row per distinct probe with ``rate``, ``rate_date`` and ``rate_seq`` of the quote that
+    ``attach_rates`` finds, or nulls.
     """
     keys = probes.select("ledger_id", "base", "quote", "date").distinct()
-    own_quotes = table.filter(F.col("ledger_id").isNotNull())
-    shared_quotes = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
-    dense = _shared_daily(shared_quotes)
-    if dense is None:
-        own = _carry_forward(keys, own_quotes, ["ledger_id", "base", "quote"]).withColumnRenamed("hit", "own")
-        shared = _carry_forward(
-            keys.select("base", "quote", "date").distinct(), shared_quotes, ["base", "quote"]
-        ).withColumnRenamed("hit", "shared")
-        joined = own.join(shared, ["base", "quote", "date"], "left")
-    else:
-        daily, horizon = dense
-        # Only probes of pairs a ledger quotes privately go through the window.
-        own_pairs = own_quotes.select("ledger_id", "base", "quote").distinct()
-        private = keys.join(own_pairs, ["ledger_id", "base", "quote"], "left_semi")
-        hits = materialize(_carry_forward(private, own_quotes, ["ledger_id", "base", "quote"]).withColumnRenamed("hit", "own"))
-        side = F.broadcast(hits) if hits.count() <= BROADCAST_HITS else hits
-        with_own = keys.join(side, ["ledger_id", "base", "quote", "date"], "left")
-        day = F.least(with_own["date"], F.lit(horizon))
-        joined = with_own.join(
-            F.broadcast(daily),
-            (with_own["base"] == daily["base"]) & (with_own["quote"] == daily["quote"]) & (day == daily["day"]),
-            "left",
-        ).select(with_own["ledger_id"], with_own["base"], with_own["quote"], with_own["date"], "own", "shared")
-    best = F.greatest(F.col("own"), F.col("shared"))
-    same = F.col("base") == F.col("quote")
-    return joined.select(
-        "ledger_id",
-        "base",
-        "quote",
-        "date",
-        F.when(same, F.lit(1.0)).otherwise(best.rate).alias("rate"),
-        F.when(same, F.col("date")).otherwise(best.rate_date).alias("rate_date"),
-        F.when(same, F.lit(None).cast("long")).otherwise(best.seq).alias("rate_seq"),
+    found = attach_rates(keys, table, {"hit": (F.col("base"), F.col("quote"))})
+    return found.select(
+        "ledger_id", "base", "quote", "date", "hit.rate", "hit.rate_date", F.col("hit.seq").alias("rate_seq")
     )
 
 
 ROLES = ("direct", "market", "onward")
-# Private-quote hits (rows) up to which they are broadcast to the position keys.
-BROADCAST_HITS = 2_000_000
-
-
-def _role_pairs() -> dict[str, tuple[str, str]]:
-    """(base, quote) columns of each rate a position needs."""
-    return {"direct": ("currency", "target"), "market": ("currency", "cost_currency"), "onward": ("cost_currency", "target")}
 
 
 def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFrame:
@@ -181,95 +170,12 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
       direct  r(currency→target, date)
       market  r(currency→cost_currency, date), the market price in the cost currency
       onward  r(cost_currency→target, date)
-
-    Shared-feed rates come from the dense daily shared table through map-side
-    broadcast joins; only positions of (ledger, pair)s with private quotes go through
-    the carry-forward window, and their hits are joined back per role. When the dense
-    shared table is too large, every probe takes the windowed path.
     """
     kcols = ["ledger_id", "date", "currency", "cost_currency"]
     kt = keys.select(*kcols, F.explode(F.array_distinct(targets)).alias("target"))
-    shared_quotes = table.filter(F.col("ledger_id").isNull()).drop("ledger_id")
-    dense = _shared_daily(shared_quotes)
-    if dense is None:
-        return _rate_factors_windowed(kt, table)
-    daily, horizon = dense
-    roles = {r: (F.col(b), F.col(q)) for r, (b, q) in _role_pairs().items()}
-    out = _attach_rates(kt, table, daily, horizon, roles)
-    return out.select(*kcols, "target", *ROLES)
-
-
-def _attach_rates(df: DataFrame, table: DataFrame, daily: DataFrame, horizon: dt.date, roles: dict) -> DataFrame:
-    """Add one rate column per role: r(base→quote, date) in each ledger's merged view.
-
-    ``roles`` maps a column name to (base, quote) column expressions of ``df``. Shared
-    rates come from the broadcast dense daily table; private hits are computed once for
-    all roles, only for (ledger, pair)s quoted privately, and joined back per role.
-    """
-    own_quotes = table.filter(F.col("ledger_id").isNotNull())
-    own_pairs = own_quotes.select("ledger_id", "base", "quote").distinct()
-    probes = (
-        df.select(
-            "ledger_id",
-            "date",
-            F.explode(F.array(*[F.struct(b.alias("base"), q.alias("quote")) for b, q in roles.values()])).alias("p"),
-        )
-        .select("ledger_id", "p.base", "p.quote", "date")
-        .filter(F.col("base").isNotNull() & F.col("quote").isNotNull())
-        .join(own_pairs, ["ledger_id", "base", "quote"], "left_semi")
-        .distinct()
-    )
-    own_hits = materialize(_carry_forward(probes, own_quotes, ["ledger_id", "base", "quote"]))
-    small_hits = own_hits.count() <= BROADCAST_HITS
-    out = df.withColumn("_day", F.least(F.col("date"), F.lit(horizon)))
-    for role, (b, q) in roles.items():
-        out = out.withColumns({"_rb": b, "_rq": q})
-        d = daily.select(
-            F.col("base").alias("_b"), F.col("quote").alias("_q"), F.col("day").alias("_d"), F.col("shared").alias(f"{role}_s")
-        )
-        out = out.join(
-            F.broadcast(d), (out["_rb"] == d["_b"]) & (out["_rq"] == d["_q"]) & (out["_day"] == d["_d"]), "left"
-        ).drop("_b", "_q", "_d")
-        h = own_hits.select(
-            F.col("ledger_id").alias("_l"), F.col("base").alias("_b"), F.col("quote").alias("_q"),
-            F.col("date").alias("_t"), F.col("hit").alias(f"{role}_o"),
-        )
-        out = out.join(
-            F.broadcast(h) if small_hits else h,
-            (out["ledger_id"] == h["_l"]) & (out["_rb"] == h["_b"]) & (out["_rq"] == h["_q"]) & (out["date"] == h["_t"]),
-            "left",
-        ).drop("_l", "_b", "_q", "_t")
-        best = F.greatest(F.col(f"{role}_o"), F.col(f"{role}_s"))
-        rate = (
-            F.when(F.col("_rb").isNull() | F.col("_rq").isNull(), F.lit(None).cast("double"))
-            .when(F.col("_rb") == F.col("_rq"), F.lit(1.0))
-            .otherwise(best.rate)
-        )
-        out = out.withColumn(role, rate).drop(f"{role}_o", f"{role}_s", "_rb", "_rq")
-    return out.drop("_day")
-
-
-def _rate_factors_windowed(kt: DataFrame, table: DataFrame) -> DataFrame:
-    """``rate_factors`` through explicit probes: every key emits its three probes, which are
-    resolved together by ``lookup_rates`` and folded back by one aggregation."""
-    kcols = ["ledger_id", "date", "currency", "cost_currency"]
-    roles = F.array(
-        *[
-            F.struct(F.lit(r).alias("role"), F.col(b).alias("base"), F.col(q).alias("quote"))
-            for r, (b, q) in _role_pairs().items()
-        ]
-    )
-    probes = (
-        kt.select(*kcols, "target", F.explode(roles).alias("p"))
-        .select(*kcols, "target", "p.role", "p.base", "p.quote")
-        .filter(F.col("base").isNotNull() & F.col("quote").isNotNull())
-    )
-    rates = lookup_rates(probes, table)
-    joined = probes.join(rates, ["ledger_id", "base", "quote", "date"], "left")
-    # Currency and target are never null, so every key keeps at least its direct probe.
-    return joined.groupBy(*kcols, "target").agg(
-        *[F.max(F.when(F.col("role") == r, F.col("rate"))).alias(r) for r in ROLES]
-    )
+    currency, cost, target = F.col("currency"), F.col("cost_currency"), F.col("target")
+    rated = attach_rates(kt, table, dict(zip(ROLES, [(currency, target), (currency, cost), (cost, target)], strict=True)))
+    return rated.select(*kcols, "target", *[F.col(f"{role}.rate").alias(role) for role in ROLES])
 
 
 def conversion_factor(target: Column | str = "target") -> Column:
@@ -298,14 +204,6 @@ def _join_keys(left: DataFrame, right: DataFrame, how: str = "left") -> DataFram
     )
 
 
-def pivot_targets(factors: DataFrame, targets: tuple[str, ...], value: Column) -> DataFrame:
-    """One row per position key with one ``f_<target>`` column per target currency."""
-    kcols = ["ledger_id", "date", "currency", "cost_currency"]
-    return factors.groupBy(*kcols).agg(
-        *[F.max(F.when(F.col("target") == t, value)).alias(f"f_{t.lower()}") for t in targets]
-    )
-
-
 def convert_postings(postings: DataFrame, prices: DataFrame, targets: tuple[str, ...] = ("USD", "ARS")) -> DataFrame:
     """Attach ``amount_<target>`` to each posting: units × the conversion factor at its date.
 
@@ -314,33 +212,18 @@ def convert_postings(postings: DataFrame, prices: DataFrame, targets: tuple[str,
     Each target's direct and onward rates are columns of that table, so no pivot is
     needed.
     """
-    table = price_table(prices)
-    keys = position_keys(postings)
-    dense = _shared_daily(table.filter(F.col("ledger_id").isNull()).drop("ledger_id"))
-    if dense is None:
-        factors = rate_factors(keys, table, F.array(*[F.lit(t) for t in targets]))
-        wide = pivot_targets(factors, targets, conversion_factor())
-    else:
-        daily, horizon = dense
-        roles = {"market": (F.col("currency"), F.col("cost_currency"))}
-        for t in targets:
-            roles[f"direct_{t.lower()}"] = (F.col("currency"), F.lit(t))
-            roles[f"onward_{t.lower()}"] = (F.col("cost_currency"), F.lit(t))
-        rated = _attach_rates(keys, table, daily, horizon, roles)
-        k = F.col("cost_currency")
-        wide = rated.select(
-            "ledger_id",
-            "date",
-            "currency",
-            "cost_currency",
-            *[
-                F.coalesce(
-                    F.col(f"direct_{t.lower()}"),
-                    F.when(k.isNotNull() & (k != F.lit(t)), F.col("market") * F.col(f"onward_{t.lower()}")),
-                ).alias(f"f_{t.lower()}")
-                for t in targets
-            ],
-        )
+    currency, cost = F.col("currency"), F.col("cost_currency")
+    roles = {"market": (currency, cost)}
+    for t in targets:
+        roles[f"direct_{t.lower()}"] = (currency, F.lit(t))
+        roles[f"onward_{t.lower()}"] = (cost, F.lit(t))
+    rated = attach_rates(position_keys(postings), price_table(prices), roles)
+
+    def factor(t: str) -> Column:
+        via_cost = F.when(cost != F.lit(t), F.col("market.rate") * F.col(f"onward_{t.lower()}.rate"))
+        return F.coalesce(F.col(f"direct_{t.lower()}.rate"), via_cost).alias(f"f_{t.lower()}")
+
+    wide = rated.select("ledger_id", "date", "currency", "cost_currency", *[factor(t) for t in targets])
     units = F.col("units").cast("double")
     out = _join_keys(postings, wide)
     return out.withColumns(

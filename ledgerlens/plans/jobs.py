@@ -73,8 +73,7 @@ def fire_report(spark: SparkSession, tables_dir: str, out: str, params: ReportPa
 def portfolio_report(spark: SparkSession, tables_dir: str, out: str, params: ReportParams) -> None:
     """Holdings with weights, the allocation slices and the daily sub-portfolio history."""
     t = LedgerTables.read(spark, tables_dir)
-    catalog = portfolio.commodity_catalog(t.commodities, t.ledgers)
-    h = materialize(portfolio.holdings(t.postings, t.prices, catalog, params))
+    h = materialize(portfolio.holdings(t.postings, t.prices, t.commodities, t.ledgers, params))
     w = portfolio.holding_weights(h)
     _write(h.join(w.select("ledger_id", "ticker", "weight"), ["ledger_id", "ticker"]), f"{out}/holdings")
     _write(portfolio.portfolio_allocation(h, w), f"{out}/allocation")

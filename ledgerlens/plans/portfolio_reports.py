@@ -17,8 +17,7 @@ def commodity_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _holdings(t: LedgerTables, params: ReportParams) -> DataFrame:
-    catalog = portfolio.commodity_catalog(t.commodities, t.ledgers)
-    return portfolio.holdings(t.postings, t.prices, catalog, params)
+    return portfolio.holdings(t.postings, t.prices, t.commodities, t.ledgers, params)
 
 
 def holdings(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -30,7 +29,7 @@ def holding_weights(spark: SparkSession, tables_dir: str, params: ReportParams =
 
 
 def portfolio_allocation(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    h = _holdings(LedgerTables.read(spark, tables_dir), params)
+    h = materialize(_holdings(LedgerTables.read(spark, tables_dir), params))
     return portfolio.portfolio_allocation(h, portfolio.holding_weights(h))
 
 
@@ -45,15 +44,17 @@ def fire_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _plans(t: LedgerTables, params: ReportParams, daily_usd: DataFrame | None = None) -> DataFrame:
     """Contribution plans; today's net worth comes from ``daily_usd`` when the caller has it,
     else from a one-day valuation."""
-    flows = facts.flow_facts(t.postings, t.prices, params)
+    first, end = spending.trailing_range(params)
+    # Copies are identical, so the date range may go before their removal and reach the scan.
+    recent = t.postings.filter((F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(end)))
+    flows = materialize(facts.flow_facts(recent, t.prices, params))
     income = spending.trailing_income(facts.incomes_of(flows, params), params)
     expenses = spending.trailing_expenses(facts.expenses_of(flows, params), params)
     if daily_usd is None:
-        initial = balances.networth_on(t.postings, t.prices, t.ledgers, params.as_of)
-    else:
-        initial = daily_usd.filter(F.col("date") == F.lit(params.as_of)).select("ledger_id", "net_worth")
-    initial = initial.withColumnRenamed("net_worth", "initial")
-    return planning.contribution_plans(t.scenarios, income, expenses, initial, params)
+        daily_usd = balances.networth_usd(t.postings, t.prices, t.ledgers, params, [params.as_of])
+    initial = daily_usd.filter(F.col("date") == F.lit(params.as_of)).select("ledger_id", F.col("net_worth").alias("initial"))
+    # Plans are read more than once; there is one row per scenario.
+    return materialize(planning.contribution_plans(t.scenarios, income, expenses, initial, params))
 
 
 def contribution_plans(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -65,13 +66,8 @@ def networth_projection(spark: SparkSession, tables_dir: str, params: ReportPara
     return planning.networth_projection(_plans(LedgerTables.read(spark, tables_dir), params), params)
 
 
-def _daily_usd(t: LedgerTables, params: ReportParams) -> DataFrame:
-    usd_only = t.ledgers.withColumn("operating_currencies", F.array().cast("array<string>"))
-    return balances.networth_daily(t.postings, t.prices, usd_only, params)
-
-
 def _trajectory(t: LedgerTables, params: ReportParams) -> DataFrame:
-    daily = materialize(_daily_usd(t, params))
+    daily = materialize(balances.networth_usd(t.postings, t.prices, t.ledgers, params))
     projection = planning.networth_projection(_plans(t, params, daily), params)
     return planning.networth_trajectory(daily, t.scenarios, projection)
 
@@ -86,7 +82,9 @@ def coast_curve(spark: SparkSession, tables_dir: str, params: ReportParams = DEF
 
 def fire_progress(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     t = LedgerTables.read(spark, tables_dir)
-    histories = balances.networth_and_invested(t.postings, t.prices, t.ledgers, params)
+    histories = balances.networth_and_invested(
+        t.postings, t.prices, t.ledgers, params, balances.comparison_days(params)
+    )
     yoy = balances.networth_yoy(histories, t.ledgers, params)
     return planning.fire_progress(planning.fire_targets(t.scenarios), yoy)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, ANSI arithmetic, adaptive execution
 # (runtime broadcast of small sides, partition coalescing and skew-join splits).
@@ -71,3 +71,21 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path that the driver and every executor can reach; it goes when the session ends."""
+    path = fresh_dir(spark, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return path
+
+
+def written(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    This cuts the lineage as ``materialize`` does, and tells the planner the size of the table.
+    """
+    path = shared_folder(df.sparkSession, name)
+    df.write.options(**(options or {})).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
