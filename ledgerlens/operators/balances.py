@@ -21,7 +21,7 @@ from ..config import DEFAULT, ReportParams
 from ..functions.accounts import side
 from ..session import materialize
 from ..sources.postings import unique_postings, with_roots
-from .valuation import LATEST, _join_keys, bridge_lookup, price_table, rate_factors
+from .valuation import LATEST, _join_keys, bridge_lookup, price_table, rate_factors, rate_views
 
 GROUP = ["currency", "cost_currency"]
 ONE_DAY = dt.timedelta(days=1)
@@ -154,19 +154,30 @@ def value_history(
     ``inventory`` is a daily ``running_inventory`` with a ``side`` column; ``targets``
     maps each ledger to its array of valuation currencies. A group is worth units ×
     direct rate, else × market price × onward rate, with bridged rates for what is
-    left (see ``_bridged_factor``); unvalued groups add nothing.
+    left (see ``_bridged_factors``); unvalued groups add nothing.
     """
     table = materialize(price_table(prices))
     inventory = materialize(inventory)
-    keys_df = inventory.select("ledger_id", "date", *GROUP).distinct().join(targets, "ledger_id")
-    factors = materialize(rate_factors(keys_df, table, F.col("targets")))
+    positions = inventory.select("ledger_id", *GROUP).distinct().join(targets, "ledger_id")
+    positions = positions.select("ledger_id", *GROUP, F.explode(F.array_distinct("targets")).alias("target"))
+    views = materialize(rate_views(positions, table)).withColumnsRenamed({"ledger_id": "_l", "currency": "_c", "cost_currency": "_k"})
+    same = (F.col("ledger_id") == F.col("_l")) & (F.col("currency") == F.col("_c")) & F.col("cost_currency").eqNullSafe(F.col("_k"))
+    inventory = inventory.join(views, same).drop("_l", "_c", "_k")
+    # One row per view, not per ledger: positions that no private quote touches share theirs.
+    keys_df = inventory.select(F.col("view").alias("ledger_id"), "date", *GROUP, "target").distinct()
+    factors = materialize(rate_factors(keys_df, table, F.array("target")))
     if bridge:
         factors = _bridged_factors(factors, table)
     else:
         factors = factors.withColumns({"factor": F.col("direct"), "factor_if_left": F.lit(None).cast("double")})
     left = F.when(F.col("market").isNotNull(), F.col("cost_currency")).otherwise(F.col("currency"))
-    factors = factors.select("ledger_id", "date", *GROUP, "target", "factor", "factor_if_left", left.alias("left_over"))
-    valued = _join_keys(inventory, factors, "inner")
+    factors = factors.select(
+        F.col("ledger_id").alias("_v"), F.col("date").alias("_d"), F.col("target").alias("_t"), F.col("currency").alias("_c"),
+        F.col("cost_currency").alias("_k"), "factor", "factor_if_left", left.alias("left_over"),
+    )
+    same = (F.col("view") == F.col("_v")) & (F.col("date") == F.col("_d")) & (F.col("target") == F.col("_t"))
+    same = same & (F.col("currency") == F.col("_c")) & F.col("cost_currency").eqNullSafe(F.col("_k"))
+    valued = inventory.join(factors, same)
     units = F.col("units").cast("double")
     amount = units * F.col("factor")
     change = F.struct("side", "currency", (units * F.col("factor_if_left") - F.coalesce(amount, F.lit(0.0))).alias("amount"))
