@@ -178,41 +178,6 @@ def rate_factors(keys: DataFrame, table: DataFrame, targets: Column) -> DataFram
     return rated.select(*kcols, "target", *[F.col(f"{role}.rate").alias(role) for role in ROLES])
 
 
-# The view of all positions whose rates no private quote can change.
-SHARED_VIEW = ""
-
-
-def rate_views(positions: DataFrame, table: DataFrame) -> DataFrame:
-    """Add ``view`` to (ledger_id, currency, cost_currency, target) rows: whose quotes value them.
-
-    A ledger's own quotes matter if they price the currency in its cost currency, or either of
-    the two in the target, directly or as one leg through an intermediate. Such positions have
-    their ledger's view. All others share ``SHARED_VIEW``, so their rates need no ledger.
-    """
-    pairs = materialize(table.select("ledger_id", "base", "quote").distinct())
-    own = pairs.filter(F.col("ledger_id").isNotNull())
-    shared = pairs.filter(F.col("ledger_id").isNull()).select(F.col("base").alias("currency"), F.col("quote").alias("via"))
-    wanted = positions.select("target").distinct()
-    into = pairs.select(F.col("base").alias("via"), F.col("quote").alias("target")).distinct().join(wanted, "target")
-    direct = own.select("ledger_id", F.col("base").alias("currency"), F.col("quote").alias("target")).join(wanted, "target")
-    first_leg = own.select("ledger_id", F.col("base").alias("currency"), F.col("quote").alias("via")).join(into, "via")
-    second_leg = direct.withColumnRenamed("currency", "via").join(shared, "via")
-    keys = ["ledger_id", "currency", "target"]
-    touched = direct.select(keys).union(first_leg.select(keys)).union(second_leg.select(keys)).distinct()
-    market = own.select("ledger_id", F.col("base").alias("currency"), F.col("quote").alias("cost_currency"))
-    found = (
-        positions.join(touched.withColumn("_currency", F.lit(True)), keys, "left")
-        .join(
-            touched.withColumnRenamed("currency", "cost_currency").withColumn("_cost", F.lit(True)),
-            ["ledger_id", "cost_currency", "target"],
-            "left",
-        )
-        .join(market.withColumn("_market", F.lit(True)), ["ledger_id", "currency", "cost_currency"], "left")
-    )
-    private = F.coalesce("_currency", "_cost", "_market", F.lit(False))
-    return found.select(positions.columns + [F.when(private, F.col("ledger_id")).otherwise(SHARED_VIEW).alias("view")])
-
-
 def conversion_factor(target: Column | str = "target") -> Column:
     """Per-unit value in the target: direct, else through the cost currency when it differs."""
     t = F.col(target) if isinstance(target, str) else target
