@@ -291,12 +291,6 @@ def budget_remaining(totals: DataFrame, params: ReportParams = DEFAULT) -> DataF
 # Trailing averages
 
 
-def trailing_range(params: ReportParams = DEFAULT) -> tuple[dt.date, dt.date]:
-    """(first, end): the trailing averages use no row outside first ≤ date < end."""
-    first = min(add_months(params.report_month - dt.timedelta(days=1), -params.trailing_months), add_months(params.as_of, -params.trailing_months))
-    return first, max(params.report_month, params.as_of)
-
-
 def trailing_income(incomes: DataFrame, params: ReportParams = DEFAULT, origins: tuple[str, ...] | None = None) -> DataFrame:
     """Average monthly USD income over the trailing months before the current month.
 
