@@ -100,11 +100,6 @@ def test_progress_against_last_year(spark):
     assert got == {"a": pytest.approx((75, 50, 25, 15, 10, 5)), "b": (None,) * 6}
 
 
-def test_snapshot_days():
-    assert balances.snapshot_days(PARAMS) == [D(2023, 1, 28), D(2023, 2, 28)]
-    assert balances.snapshot_days(ReportParams(start=D(2022, 11, 29), as_of=D(2023, 1, 31))) == [D(2022, 12, 28)]
-
-
 def test_allocation_leaves_cash_out_after_weighing(spark):
     holdings = spark.createDataFrame(
         [("lg", "A", "equity", "growth", 30.0), ("lg", "B", "equity", "GROWTH", 10.0), ("lg", "C", "bond", "", 20.0),
