@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import math
+import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import batches_of, column_values, written
+from ledgerlens.llm.common import batches_of, column_values
 
 #: Labelled rows that examples are taken from, by the order of a hash of their id.
 MOST_EXAMPLES = 8_000
-#: Terms that the index may hold, the most telling first.
-MOST_TERMS = 5_000
-#: Standard deviations by which a term's toxic share must differ from the average.
-TELLING = 7.0
 NEIGHBOURS = 15
-BLOCK = 64
+#: The most frequent terms, so many, hold a weight for every example; the others list theirs.
+COMMON = 3_000
+#: Texts that are compared at once, to save memory.
+BLOCK = 512
 #: Word beginnings of these lengths are terms too, so that unseen endings still match.
 STEMS = (4, 5, 6)
 #: Upper case to lower case, and all that is no letter in ASCII to a space.
@@ -37,105 +39,150 @@ def terms(word: bytes) -> list[bytes]:
     return [word, *[word[:size] + b"*" for size in STEMS if len(word) > size]]
 
 
+def term_counts(text: bytes | None) -> dict[bytes, int]:
+    found: dict[bytes, int] = {}
+    for word, count in Counter(words(text)).items():
+        for term in terms(word):
+            found[term] = found.get(term, 0) + count
+    return found
+
+
 @dataclass
 class ExampleIndex:
-    """An inverted index over labelled examples, in blocks that know their largest weight.
+    """Labelled examples as unit vectors over all of their terms.
 
-    ``places[t]`` and ``weights[t]`` hold the examples of term t and its share in their unit vectors;
-    ``tops[t]`` the blocks that have the term and the largest weight in each.
+    Term t is in ``seen[t]`` examples. These stand in ``places``, with the term's counts in
+    ``found`` and its shares in their vectors in ``weights``, from ``starts[t]`` on. An index
+    travels as compressed counts; each process works out the rest when it first needs it.
     """
 
-    numbers: dict[bytes, int]
-    idf: np.ndarray
-    places: list[np.ndarray]
-    weights: list[np.ndarray]
-    tops: list[tuple[np.ndarray, np.ndarray]]
+    names: list[bytes]
+    seen: np.ndarray
+    worth: np.ndarray
+    places: np.ndarray
+    found: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    unmatched: float
 
-    def nearest(self, found: Counter[int], most: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The ``most`` examples of largest cosine with a text's term counts, as (cosine, example).
-
-        Blocks are visited by falling bound, the sum of their largest weights, until no bound
-        reaches the last neighbour; so the result is that of a full search. Of equal cosines
-        the earlier example wins.
+    def __reduce__(self) -> tuple:
+        return _unpacked, (zstandard.compress(pickle.dumps([getattr(self, x.name) for x in fields(self)])),)
+
+    @cached_property
+    def numbers(self) -> dict[bytes, int]:
+        return {name: number for number, name in enumerate(self.names)}
+
+    @cached_property
+    def share(self) -> float:
+        return float(self.toxic.mean()) if len(self.toxic) else 0.0
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return np.append(0, np.cumsum(self.seen))
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        weights = (1 + np.log(self.found)) * np.repeat(self.worth, self.seen)
+        lengths = np.sqrt(np.bincount(self.places, weights * weights, len(self.ids)))
+        return (weights / lengths[self.places]).astype(np.float32)
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The row of each term in ``common``, or -1."""
+        rows = np.full(len(self.seen), -1)
+        often = np.argsort(-self.seen, kind="stable")[:COMMON]
+        rows[often] = np.arange(len(often))
+        return rows
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The weights of the most frequent terms, with a column for every example."""
+        common = np.zeros((min(COMMON, len(self.seen)), len(self.ids)), np.float32)
+        for term in np.flatnonzero(self.rows >= 0):
+            own = slice(self.starts[term], self.starts[term + 1])
+            common[self.rows[term], self.places[own]] = self.weights[own]
+        return common
+
+    def counts(self, texts: list[bytes | None]) -> Iterator[dict[int, int]]:
+        """The counts of the known terms in each text; each different word is looked up once."""
+        hits: dict[bytes, list[int]] = {}
+        for text in texts:
+            found: dict[int, int] = {}
+            for word, count in Counter(words(text)).items():
+                if (known := hits.get(word)) is None:
+                    known = hits[word] = [self.numbers[x] for x in terms(word) if x in self.numbers]
+                for number in known:
+                    found[number] = found.get(number, 0) + count
+            yield found
+
+    def cosines(self, texts: list[dict[int, int]]) -> Iterator[np.ndarray]:
+        """The cosines of each text's term counts with all examples."""
+        dense, rare = np.zeros((len(texts), len(self.common)), np.float32), []
+        for text, found in enumerate(texts):
+            term = np.fromiter(found, np.int64, len(found))
+            value = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.worth[term]
+            value = (value / np.sqrt(value @ value)).astype(np.float32)
+            row = self.rows[term]
+            dense[text, row[row >= 0]] = value[row >= 0]
+            rare.append((term[row < 0], value[row < 0]))
+        for cosines, (term, value) in zip(dense @ self.common, rare, strict=True):
+            sizes = self.starts[term + 1] - self.starts[term]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes)
+            yield cosines + np.bincount(self.places[at], np.repeat(value, sizes) * self.weights[at], len(self.ids))
+
+    def nearest(self, texts: list[dict[int, int]], most: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``most`` examples of largest cosine with each text, as (cosines, examples).
+
+        Of equal cosines the earlier example wins.
         """
-        query = {t: (1 + math.log(n)) * self.idf[t] for t, n in found.items()}
-        length = math.sqrt(sum(x * x for x in query.values()))
-        bounds = np.zeros(-(-len(self.ids) // BLOCK))
-        for t, weight in query.items():
-            blocks, tops = self.tops[t]
-            bounds[blocks] += weight / length * tops
-        order = np.argsort(-bounds, kind="stable")
-        best: list[tuple[float, int]] = []
-        for start in range(0, len(order), 32):  # a few blocks at a time
-            blocks = order[start : start + 32]
-            blocks = blocks[bounds[blocks] > 0]
-            if not len(blocks) or (len(best) == most and bounds[blocks[0]] < best[-1][0] - 1e-12):
-                break
-            scores = np.zeros((len(blocks), BLOCK))
-            row = np.full(len(bounds), -1)
-            row[blocks] = np.arange(len(blocks))
-            for t, weight in query.items():
-                at = row[self.places[t] // BLOCK]
-                here = at >= 0
-                scores[at[here], self.places[t][here] % BLOCK] += weight / length * self.weights[t][here]
-            at, inside = np.nonzero(scores)
-            best += zip(scores[at, inside].tolist(), (blocks[at] * BLOCK + inside).tolist(), strict=True)
-            best = sorted(best, key=lambda x: (-round(x[0], 12), x[1]))[:most]
-        return best
-
-    def score(self, found: Counter[int]) -> tuple[float, list[int]]:
-        """The toxic share among the neighbours, weighted by cosine, and the neighbours' ids.
-
-        One vote of the share among examples without any telling term is added; a text without
-        such a term has that share.
+        for cosines in self.cosines(texts):
+            least = np.partition(cosines, -most)[-most] if len(cosines) > most else 0
+            best = np.flatnonzero((cosines >= least) & (cosines > 0))
+            best = best[np.argsort(-cosines[best], kind="stable")][:most]
+            yield cosines[best], best
+
+    def scores(self, texts: list[bytes | None]) -> Iterator[tuple[float, list[int]]]:
+        """Each text's toxic share among its neighbours, weighted by cosine, and the neighbours' ids.
+
+        One vote of the share among all examples is added; a text without a known term has that share.
         """
-        near = self.nearest(found) if found else []
-        votes = sum(cosine * self.toxic[example] for cosine, example in near)
-        total = sum(cosine for cosine, _ in near)
-        return float((votes + self.unmatched) / (total + 1)), [int(self.ids[example]) for _, example in near]
-
-
-def telling_counts(texts: list[bytes | None], numbers: dict[bytes, int]) -> Iterator[Counter[int]]:
-    """The counts of the numbered terms in each text; each different word is looked up once."""
-    seen: set[bytes] = set()
-    for text in texts:
-        seen.update(words(text))
-    hits = {word: found for word in seen if (found := [numbers[x] for x in terms(word) if x in numbers])}
-    for text in texts:
-        yield Counter([number for word in words(text) if word in hits for number in hits[word]])
-
-
-def build_index(
-    telling: list[tuple[bytes, int]], examples: list[tuple[int, int, dict[int, int]]], share: float
-) -> ExampleIndex:
-    """Index examples (id, toxic, term counts) over ``telling`` terms (term, examples that have it)."""
-    count = len(examples)
-    idf = np.array([1 + math.log(count / seen) for _, seen in telling])
-    lists: list[list[tuple[int, float]]] = [[] for _ in telling]
-    for example, (_, _, found) in enumerate(examples):
-        vector = {t: (1 + math.log(n)) * idf[t] for t, n in found.items()}
-        length = math.sqrt(sum(x * x for x in vector.values()))
-        for t, weight in vector.items():
-            lists[t].append((example, weight / length))
-    places = [np.array([x for x, _ in entries], int) for entries in lists]
-    weights = [np.array([x for _, x in entries], float) for entries in lists]
-    tops = []
-    for at, weight in zip(places, weights, strict=True):
-        blocks, starts = np.unique(at // BLOCK, return_index=True)
-        tops.append((blocks, np.maximum.reduceat(weight, starts) if len(starts) else weight))
-    rest = [toxic for _, toxic, found in examples if not found]
+        found = self.counts(texts)
+        while held := list(islice(found, BLOCK)):
+            for cosines, near in self.nearest(held):
+                votes = cosines @ self.toxic[near] + self.share
+                yield float(votes / (cosines.sum() + 1)), self.ids[near].tolist()
+
+
+def _unpacked(packed: bytes) -> ExampleIndex:
+    return ExampleIndex(*pickle.loads(zstandard.decompress(packed)))
+
+
+def build_index(examples: pa.Table) -> ExampleIndex:
+    """Index examples (id, toxic, terms, counts) over every term that they hold.
+
+    A term weighs by its rarity and by how telling it is: the standard deviations between its
+    toxic share and the average. So words that toxic and clean texts use alike count little
+    without a limit below which words are left out. A weight of exactly 0 needs no entry.
+    """
+    examples = examples.sort_by("id").combine_chunks()
+    total, toxic = len(examples), examples["toxic"].to_numpy() > 0
+    share = toxic.mean() if total else 0.0
+    lists = examples["terms"].combine_chunks()
+    encoded = lists.flatten().dictionary_encode()
+    term = encoded.indices.to_numpy()
+    example = np.repeat(np.arange(total, dtype=np.int32), lists.value_lengths().to_numpy())
+    seen = np.bincount(term, minlength=len(encoded.dictionary))
+    bad = np.bincount(term[toxic[example]], minlength=len(seen))
+    worth = np.abs(bad - seen * share) / np.sqrt(seen * share * (1 - share) + 0.25) * (1 + np.log(total / seen))
+    order = np.argsort(term, kind="stable")
+    order = order[worth[term[order]] > 0]
     return ExampleIndex(
-        {term: i for i, (term, _) in enumerate(telling)},
-        idf,
-        places,
-        weights,
-        tops,
-        np.array([x for x, _, _ in examples], int),
-        np.array([x for _, x, _ in examples], float),
-        (sum(rest) + share) / (len(rest) + 1),
+        encoded.dictionary.filter(pa.array(worth > 0)).to_pylist(),
+        seen[worth > 0],
+        worth[worth > 0],
+        example[order],
+        examples["counts"].combine_chunks().flatten().to_numpy()[order],
+        examples["id"].to_numpy(),
+        toxic.astype(float),
     )
 
 
@@ -143,51 +190,27 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Exampl
     """An index of at most ``most`` labelled documents, taken in the order of a hash of doc_id.
 
     Rows without a label, an id or a text are no examples; a doc_id with several labels counts
-    as toxic if any of them is. Terms are counted in tasks; only the telling ones and the
-    examples' counts of them reach the driver. Without examples every score is 0.
+    as toxic if any of them is. Terms are counted in tasks; the examples' counts reach the
+    driver. Without examples every score is 0.
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     chosen = labelled.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    examples = written(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "examples")
-    count, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    share = toxic / count if count else 0.0
-
-    def counted(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in source:
-            seen: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
-            for text, label in zip(column_values(batch, "text"), column_values(batch, "toxic"), strict=True):
-                seen[label > 0].update({term for word in set(words(text)) for term in terms(word)})
-            for label, counter in enumerate(seen):
-                for term, number in counter.items():
-                    yield term, number, number * label
-
-    schema = pa.schema([("term", pa.binary()), ("seen", pa.int64()), ("bad", pa.int64())])
-    counts = examples.mapInArrow(lambda source: batches_of(counted(source), schema), "term binary, seen long, bad long")
-    distance = F.abs(F.col("bad") - F.col("seen") * share) / F.sqrt(F.col("seen") * share * (1 - share) + 0.25)
-    telling = (
-        counts.groupBy("term")
-        .agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
-        .where(distance >= TELLING)
-        .orderBy(distance.desc(), "term")
-        .limit(MOST_TERMS)
-        .collect()
-    )
-    numbers = {bytes(row["term"]): i for i, row in enumerate(telling)}
+    examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    kinds = [("id", pa.int64()), ("toxic", pa.int64()), ("terms", pa.list_(pa.binary())), ("counts", pa.list_(pa.int32()))]
 
     def vectors(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in source:
-            found = telling_counts(column_values(batch, "text"), numbers)
-            ids, labels = column_values(batch, "doc_id"), column_values(batch, "toxic")
-            yield from ((doc, label, list(x.items())) for doc, label, x in zip(ids, labels, found, strict=True))
+            for doc, toxic, text in zip(*[column_values(batch, x) for x in ("doc_id", "toxic", "text")], strict=True):
+                found = term_counts(text)
+                yield doc, int(toxic > 0), list(found), list(found.values())
 
-    schema = pa.schema([("id", pa.int64()), ("toxic", pa.int64()), ("found", pa.map_(pa.int64(), pa.int64()))])
     found = examples.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(
-        lambda source: batches_of(vectors(source), schema), "id long, toxic long, found map<long,long>"
+        lambda source: batches_of(vectors(source), pa.schema(kinds), 256),
+        "id long, toxic long, terms array<binary>, counts array<int>",
     )
-    rows = sorted(((row["id"], row["toxic"], row["found"]) for row in found.collect()), key=lambda row: row[0])
-    return build_index([(bytes(row["term"]), row["seen"]) for row in telling], rows, share)
+    return build_index(found.toArrow())
 
 
 def score(docs: DataFrame, index: ExampleIndex, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -200,9 +223,9 @@ def score(docs: DataFrame, index: ExampleIndex, id_column: str = "doc_id", text_
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in source:
-            found = telling_counts(column_values(batch, "text"), shared.value.numbers)
-            for doc, counts in zip(column_values(batch, "id"), found, strict=True):
-                yield doc, *shared.value.score(counts)
+            found = shared.value.scores(column_values(batch, "text"))
+            for doc, answer in zip(column_values(batch, "id"), found, strict=True):
+                yield doc, *answer
 
     read = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     return read.mapInArrow(lambda source: batches_of(rows(source), schema), "id long, score double, evidence array<long>")
@@ -216,8 +239,7 @@ def keep_clean(docs: DataFrame, index: ExampleIndex, text_column: str = "text",
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             texts = [text and text.encode() for text in batch.column(at).to_pylist()]
-            found = telling_counts(texts, shared.value.numbers)
-            yield batch.filter(pa.array([shared.value.score(counts)[0] < limit for counts in found], pa.bool_()))
+            yield batch.filter(pa.array([score < limit for score, _ in shared.value.scores(texts)], pa.bool_()))
 
     return docs.mapInArrow(batches, docs.schema)
 

@@ -210,8 +210,21 @@ def test_toxicity_of_held_out_rows(spark):
     assert all((found[i] >= 0.5) == (i % 5 == 0) for i in range(602) if i != 600)
     assert toxicity.keep_clean(docs, index).count() == 482
     for term in range(len(index.numbers)):
-        scores = collections.Counter(dict(zip(index.places[term].tolist(), index.weights[term].tolist(), strict=True)))
+        own = slice(index.starts[term], index.starts[term + 1])
+        scores = collections.Counter(dict(zip(index.places[own].tolist(), index.weights[own].tolist(), strict=True)))
         wanted = sorted(scores, key=lambda x: (-round(scores[x], 12), x))[: toxicity.NEIGHBOURS]
-        assert [x for _, x in index.nearest(collections.Counter([term]))] == wanted
+        assert next(index.nearest([collections.Counter([term])]))[1].tolist() == wanted
     empty = toxicity.fit(docs, labels.limit(0))
     assert {row["score"] for row in toxicity.score(docs, empty).collect()} == {0.0}
+
+
+def test_rare_toxic_words_count_among_few_examples(spark):
+    # Made-up words; each insult occurs in four examples only.
+    pick = random.Random(6)
+    words = ["".join(pick.choices("klmnoprst", k=5)) for _ in range(60)]
+    insults = ["".join(pick.choices("abcdefg", k=8)) for _ in range(5)]
+    texts = [" ".join(pick.choices(words, k=12) + [insults[i // 4 % 5]] * (i % 4 == 0)) for i in range(120)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    found = {row["id"]: row["score"] for row in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert min(found[i] for i in range(80, 120, 4)) > max(found[i] for i in range(80, 120) if i % 4)
