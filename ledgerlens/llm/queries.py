@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     bpe,
     embeddings,
+    lexical_search,
     packing,
     personal_data,
     ppm,
+    quality_rules,
     simhash,
     token_counts,
     toxicity,
@@ -113,3 +115,26 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count what quality rules look at in each document, and keep those that no rule rejects."""
+    n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    return quality_rules.judge(_table(spark, tables_dir, "documents")).select(
+        F.col("id").alias("doc_id"),
+        n_words,
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        repeated,
+        ((n_words < 50) | (100 * repeated > 50 * n_words)).alias("base_failed"),
+        F.col("rejected_by").isNull().alias("kept"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, items = (_table(spark, tables_dir, x) for x in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, items, most=20).select(
+        F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score"
+    )
