@@ -115,13 +115,13 @@ def manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
     """Prove every row of a table: ``leaves`` with subroot, root and ``path``, its siblings up to the root.
 
     ``leaves`` has the column ``leaf`` (see ``row_digest``), the group of each row and its order in
-    the group; further columns are kept. Groups are ordered by their name, null first. Rows of equal
+    the group; further columns are kept, but for those named like the new ones. Groups are ordered by their name, null first. Rows of equal
     order are taken by their digest, so a table gives the same root whatever order its rows come in.
     Repeated rows are leaves of their own. A lone row is its group's subroot, and a lone group's
     subroot is the root. An empty table gives an empty result.
     """
     named = leaves.select(
-        F.struct(*leaves.columns).alias("row"),
+        F.struct(*[x for x in leaves.columns if x not in ("subroot", "root", "path")]).alias("row"),
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("name"),
         F.col(order).alias("rank"),
         F.unhex("leaf").alias("digest"),

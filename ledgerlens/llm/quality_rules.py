@@ -106,14 +106,19 @@ def _seconds(rows: DataFrame, value: Column) -> float:
     return min(taken)
 
 
-def best_order(rows: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Names of the rules, each next one rejecting most of what is left for its time.
+def sample(docs: DataFrame) -> DataFrame:
+    """About ``SAMPLE_ROWS`` rows of ``docs``."""
+    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    return docs.sample(share, seed=1).repartition(4)
 
-    Only a sample of about ``SAMPLE_ROWS`` rows is timed. Which rules reject a row is counted by
-    combination, so rules that reject the same texts don't count twice.
+
+def best_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """Names of the rules, each next one rejecting most of what is left of the sample for its time.
+
+    Which rules reject a row is counted by combination, so rules that reject the same texts don't
+    count twice.
     """
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    sample = written(rows.sample(share, seed=1).repartition(4), "sample")
+    sample = written(sample, "sample")
     idle = _seconds(sample, F.lit(True))
     cost = {name: max(_seconds(sample, rule) - idle, 1e-4) for name, rule in rules.items()}
     hits = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
@@ -143,11 +148,16 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     that came first, which may differ between runs. Null and empty texts have no words and are
     rejected; repeated rows each get their own; an empty table gives an empty result.
     """
-    text, split = F.col("text"), F.col("words")
+    text = F.col("text")
+    found = counts(text, F.col("words"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("words", words(text)).select("*", *[x.alias(name) for name, x in found.items()])
+
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = rows.withColumn("words", words(text)).select("*", *[x.alias(name) for name, x in counts(text, split).items()])
-    known = rules(text, {name: F.col(name) for name in counts(text, split)})
-    return rows.withColumn("rejected_by", first_rejection(known, best_order(rows, known))).drop("text", "words")
+    known = rules(text, {name: F.col(name) for name in found})
+    order = best_order(counted(sample(rows)), known)
+    return counted(rows).withColumn("rejected_by", first_rejection(known, order)).drop("text", "words")
 
 
 def keep_good(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -155,6 +165,6 @@ def keep_good(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Counts are part of the rules here, so a text that a cheap rule rejects is never counted further.
     """
-    text = docs[text_column]
+    text = F.col(text_column)
     known = rules(text, counts(text, words(text)))
-    return docs.where(first_rejection(known, best_order(docs, known)).isNull())
+    return docs.where(first_rejection(known, best_order(sample(docs), known)).isNull())
