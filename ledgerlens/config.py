@@ -14,6 +14,12 @@ def first_of_month(day: dt.date) -> dt.date:
     return day.replace(day=1)
 
 
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The first days of all months from that of ``first`` to that of ``last``."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [dt.date(month // 12, month % 12 + 1, 1) for month in months]
+
+
 @dataclass(frozen=True)
 class ReportParams:
     """Frozen settings for one report run.

@@ -20,7 +20,7 @@ from ..config import DEFAULT, ReportParams
 from ..functions.accounts import side
 from ..session import materialize
 from ..sources.postings import unique_postings, with_roots
-from .valuation import LATEST, _join_keys, bridge_lookup, price_table, rate_factors
+from .valuation import LATEST, join_keys, bridge_lookup, price_table, rate_factors
 
 GROUP = ["currency", "cost_currency"]
 ONE_DAY = dt.timedelta(days=1)
@@ -88,6 +88,32 @@ def running_inventory(
     )
 
 
+def inventory_on(postings: DataFrame, days: list[dt.date], keys: tuple[str, ...] = ("side",)) -> DataFrame:
+    """Units held per ledger, group and listed day, counting postings strictly before the day.
+
+    Like ``running_inventory``, for a few chosen days: each posting counts from the first listed day
+    after it, so the history between the days is never built.
+    """
+    days = sorted(set(days))
+    listed = F.array(*[F.lit(day) for day in days]).cast("array<date>")
+    gkeys = ["ledger_id", *keys, *GROUP]
+    events = (
+        postings.withColumn("place", F.size(F.filter(listed, lambda day: day <= F.col("date"))))
+        .filter(F.col("place") < len(days))
+        .groupBy(*gkeys, "place")
+        .agg(F.sum("units").alias("delta"))
+    )
+    w = Window.partitionBy(*gkeys).orderBy("place")
+    spans = events.select(
+        *gkeys,
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,6)").alias("units"),
+        "place",
+        (F.coalesce(F.lead("place").over(w), F.lit(len(days))) - 1).alias("until"),
+    )
+    held_on = F.slice(listed, F.col("place") + 1, F.col("until") - F.col("place") + 1)
+    return spans.select(*gkeys, "units", F.explode(held_on).alias("date"))
+
+
 def _targets(ledgers: DataFrame) -> DataFrame:
     """Each ledger's valuation currencies: its operating currencies plus USD."""
     return ledgers.select(
@@ -154,7 +180,7 @@ def value_history(
         factors = factors.withColumns({"factor": F.col("direct"), "factor_if_left": F.lit(None).cast("double")})
     left = F.when(F.col("market").isNotNull(), F.col("cost_currency")).otherwise(F.col("currency"))
     factors = factors.select("ledger_id", "date", *GROUP, "target", "factor", "factor_if_left", left.alias("left_over"))
-    valued = _join_keys(inventory, factors, "inner")
+    valued = join_keys(inventory, factors, "inner")
     units = F.col("units").cast("double")
     amount = units * F.col("factor")
     change = F.struct("side", "currency", (units * F.col("factor_if_left") - F.coalesce(amount, F.lit(0.0))).alias("amount"))
@@ -309,7 +335,7 @@ def networth_monthly(postings: DataFrame, prices: DataFrame, ledgers: DataFrame,
     factors = rate_factors(keys_df, table, F.array(F.lit("USD")))
     factor = F.when(F.col("market").isNotNull(), F.col("market") * F.col("onward")).otherwise(F.col("direct"))
     factors = factors.select("ledger_id", "date", *GROUP, factor.alias("factor"))
-    valued = _join_keys(inv, factors, "inner")
+    valued = join_keys(inv, factors, "inner")
     nw = valued.groupBy("ledger_id", "date").agg(
         F.sum(F.col("units").cast("double") * F.col("factor")).alias("net_worth")
     )
@@ -331,7 +357,7 @@ def monthly_flows(postings: DataFrame, prices: DataFrame, ledgers: DataFrame) ->
     """Monthly USD movement of assets and of liabilities, each posting valued at its own date."""
     sided = sided_postings(postings, ledgers)
     factors = _usd_market_factor(sided.select("ledger_id", "date", *GROUP).distinct(), prices)
-    valued = _join_keys(sided, factors, "inner").filter(F.col("factor").isNotNull())
+    valued = join_keys(sided, factors, "inner").filter(F.col("factor").isNotNull())
     return valued.groupBy(
         "ledger_id", "side", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(F.sum(F.col("units").cast("double") * F.col("factor")).alias("amount"))

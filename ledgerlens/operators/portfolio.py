@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, ReportParams
+from ..config import DEFAULT, ReportParams, month_starts
 from ..functions.accounts import history_investment, holdings_investment
 from ..session import materialize
 from ..sources.postings import unique_postings
-from .valuation import bridge_lookup, price_table, rate_factors
+from .balances import inventory_on
+from .valuation import bridge_lookup, join_keys, price_table, rate_factors
 
 SHARED_SCOPE = "*"
 # Largest shared table (rows) that is broadcast to every ledger; above it a shuffle join is used.
@@ -51,80 +52,138 @@ def commodity_catalog(commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
     win = visible.groupBy("ledger_id", "ticker").agg(
         F.min_by("meta", F.struct("date", "seq")).alias("meta")
     )
+    return win.select("ledger_id", "ticker", *catalog_columns())
+
+
+def held_declarations(held: DataFrame, commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The first visible declaration of each held (ledger_id, ticker): ledger_id, ticker, meta.
+
+    The same rule as ``commodity_catalog``, but only for what ledgers hold: declarations are first
+    reduced to one per scope and ticker. Undeclared tickers and unknown ledgers get no row.
+    """
+    order = F.struct("date", "seq")
+    first = commodities.groupBy("ledger_id", "ticker").agg(
+        F.min(order).alias("order"), F.min_by("meta", order).alias("meta")
+    )
+    own = first.filter(F.col("ledger_id").isNotNull()).select("ledger_id", "ticker", F.struct("order", "meta").alias("own"))
+    shared = first.filter(F.col("ledger_id").isNull()).select("ticker", F.struct("order", "meta").alias("shared"))
+    known = held.select("ledger_id", "ticker").distinct().join(ledgers.select("ledger_id"), "ledger_id", "left_semi")
+    both = known.join(own, ["ledger_id", "ticker"], "left").join(shared, "ticker", "left")
+    earlier = F.col("own").isNull() | (F.col("shared.order") < F.col("own.order"))
+    meta = F.when(F.coalesce(earlier, F.lit(False)), F.col("shared.meta")).otherwise(F.col("own.meta"))
+    return both.filter(F.col("own").isNotNull() | F.col("shared").isNotNull()).select("ledger_id", "ticker", meta.alias("meta"))
+
+
+def catalog_columns() -> list[Column]:
+    """name, asset_class, portfolio and the other metadata from a declaration's ``meta``."""
     drop = [*CATALOG_KEYS, *HIDDEN_KEYS]
     rest = F.map_filter("meta", lambda k, v: ~k.isin(*drop))
-    return win.select(
-        "ledger_id",
-        "ticker",
+    return [
         *[F.coalesce(F.try_element_at("meta", F.lit(k)), F.lit("")).alias(k.replace("-", "_")) for k in CATALOG_KEYS],
         F.when(F.size(rest) > 0, rest).alias("meta"),
+    ]
+
+
+def investment_postings(postings: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """Unique postings with units under the investment root (whole segments)."""
+    return unique_postings(postings).filter(
+        holdings_investment("account", params.investment_root) & F.col("units").isNotNull()
     )
 
 
-def holdings(
-    postings: DataFrame,
-    prices: DataFrame,
-    catalog: DataFrame,
-    params: ReportParams = DEFAULT,
-) -> DataFrame:
-    """Investment holdings per ledger and commodity with USD value on the valuation date.
+def value_holdings(groups: DataFrame, prices: DataFrame, commodities: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """Holdings per ledger, date and commodity with USD value and catalog columns.
 
-    Postings under the investment root (whole segments) of any date count. A group
-    (currency c, cost currency k, units u) is worth u × r'(c→USD), else u × r(c→k) ×
-    r'(k→USD), else 0, where r' fills a missing direct USD rate with a one-step bridge
-    for commodities in the ledger's catalog. Only positive unit totals are kept.
+    ``groups`` has ledger_id, date, currency, cost_currency and units. A group (currency c, cost
+    currency k, units u) is worth u × r'(c→USD), else u × r(c→k) × r'(k→USD), else 0, where r' fills
+    a missing direct USD rate with a one-step bridge for declared commodities. Only positive unit
+    totals are kept.
     """
-    d = params.as_of
-    inv = unique_postings(postings).filter(
-        holdings_investment("account", params.investment_root) & F.col("units").isNotNull()
-    )
-    groups = inv.groupBy("ledger_id", "currency", "cost_currency").agg(F.sum("units").alias("units"))
+    groups = materialize(groups)
     table = materialize(price_table(prices))
-    keys = groups.select("ledger_id", F.lit(d).alias("date"), "currency", "cost_currency")
+    keys = groups.select("ledger_id", "date", "currency", "cost_currency").distinct()
     factors = materialize(rate_factors(keys, table, F.array(F.lit("USD"))))
-    known = catalog.select("ledger_id", F.col("ticker").alias("currency"))
-    need = (
-        factors.filter(F.col("direct").isNull()).select("ledger_id", "currency")
+    unpriced = (
+        factors.filter(F.col("direct").isNull()).select("ledger_id", "currency", "date")
         .unionByName(
             factors.filter(F.col("cost_currency").isNotNull() & F.col("onward").isNull()).select(
-                "ledger_id", F.col("cost_currency").alias("currency")
+                "ledger_id", F.col("cost_currency").alias("currency"), "date"
             )
         )
         .distinct()
-        .join(known, ["ledger_id", "currency"], "left_semi")
-        .select("ledger_id", "currency", F.lit("USD").alias("target"), F.lit(d).alias("date"))
     )
-    bridges = materialize(bridge_lookup(need, table).select("ledger_id", "currency", F.col("rate").alias("bridge")))
-    fb = factors.join(bridges, ["ledger_id", "currency"], "left").withColumnRenamed("bridge", "bridge_c")
-    kb = bridges.select("ledger_id", F.col("currency").alias("cost_currency"), F.col("bridge").alias("bridge_k"))
-    fb = fb.join(kb, ["ledger_id", "cost_currency"], "left")
-    direct = F.coalesce("direct", "bridge_c")
-    onward = F.coalesce("onward", "bridge_k")
-    factor = F.coalesce(direct, F.col("market") * onward, F.lit(0.0))
-    valued = groups.join(
-        fb.select("ledger_id", "currency", "cost_currency", factor.alias("factor")),
-        [
-            groups["ledger_id"] == fb["ledger_id"],
-            groups["currency"] == fb["currency"],
-            groups["cost_currency"].eqNullSafe(fb["cost_currency"]),
-        ],
-        "left",
-    ).select(groups["*"], F.col("factor"))
-    per_ticker = valued.groupBy("ledger_id", F.col("currency").alias("ticker")).agg(
-        F.sum("units").cast("decimal(38,6)").alias("units"),
-        F.sum(F.col("units").cast("double") * F.coalesce("factor", F.lit(0.0))).alias("value"),
+    held = groups.select("ledger_id", F.col("currency").alias("ticker")).union(unpriced.select("ledger_id", "currency"))
+    catalog = materialize(held_declarations(held, commodities, ledgers))
+    need = unpriced.join(
+        catalog.select("ledger_id", F.col("ticker").alias("currency")), ["ledger_id", "currency"], "left_semi"
+    ).withColumn("target", F.lit("USD"))
+    bridges = materialize(bridge_lookup(need, table).select("ledger_id", "currency", "date", F.col("rate").alias("bridge_c")))
+    of_cost = bridges.select("ledger_id", F.col("currency").alias("cost_currency"), "date", F.col("bridge_c").alias("bridge_k"))
+    rated = factors.join(bridges, ["ledger_id", "currency", "date"], "left").join(
+        of_cost, ["ledger_id", "cost_currency", "date"], "left"
+    )
+    factor = F.coalesce(
+        F.coalesce("direct", "bridge_c"), F.col("market") * F.coalesce("onward", "bridge_k"), F.lit(0.0)
+    )
+    valued = join_keys(groups, rated.select("ledger_id", "date", "currency", "cost_currency", factor.alias("factor")))
+    kept = (
+        valued.groupBy("ledger_id", "date", F.col("currency").alias("ticker"))
+        .agg(
+            F.sum("units").cast("decimal(38,6)").alias("units"),
+            F.sum(F.col("units").cast("double") * F.coalesce("factor", F.lit(0.0))).alias("value"),
+        )
+        .filter(F.col("units") > 0)
     )
-    kept = per_ticker.filter(F.col("units") > 0)
-    out = kept.join(catalog, ["ledger_id", "ticker"], "left")
-    return out.select(
+    return kept.join(catalog, ["ledger_id", "ticker"], "left").select(
+        "ledger_id", "date", "ticker", "units", "value", *catalog_columns()
+    )
+
+
+def holdings(
+    postings: DataFrame, prices: DataFrame, commodities: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT
+) -> DataFrame:
+    """Investment holdings per ledger and commodity with USD value on the valuation date.
+
+    Postings of any date count. See ``value_holdings`` for their value.
+    """
+    groups = (
+        investment_postings(postings, params)
+        .groupBy("ledger_id", "currency", "cost_currency")
+        .agg(F.sum("units").alias("units"))
+        .withColumn("date", F.lit(params.as_of))
+    )
+    return value_holdings(groups, prices, commodities, ledgers).select(
+        "ledger_id", "ticker", "name", "asset_class", "portfolio", "units", "value", "meta"
+    )
+
+
+def allocation_history(
+    postings: DataFrame, prices: DataFrame, commodities: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT
+) -> DataFrame:
+    """How each ledger's portfolios were split by asset class and holding on every month start.
+
+    Each month start values the postings before it at that day's prices. One pass covers all months:
+    units come from the changes between month starts. Cash is dropped after the weights were
+    computed. Slices run by asset class, then value, both descending, then ticker.
+    """
+    days = [day for day in month_starts(params.start, params.report_month) if day >= params.start]
+    groups = inventory_on(investment_postings(postings, params), days, keys=())
+    held = value_holdings(groups, prices, commodities, ledgers)
+    total = F.sum("value").over(Window.partitionBy("ledger_id", "date"))
+    rows = held.withColumn("weight", F.try_divide(F.col("value"), total)).filter(F.col("asset_class") != "currency")
+    rows = rows.withColumn("portfolio", _portfolio_label(F.col("portfolio")))
+    portfolio = Window.partitionBy("ledger_id", "date", "portfolio")
+    of_class = F.sum("value").over(Window.partitionBy("ledger_id", "date", "portfolio", "asset_class"))
+    return rows.select(
         "ledger_id",
+        "date",
         "ticker",
-        F.coalesce("name", F.lit("")).alias("name"),
-        F.coalesce("asset_class", F.lit("")).alias("asset_class"),
-        F.coalesce("portfolio", F.lit("")).alias("portfolio"),
-        "units",
+        "portfolio",
+        "asset_class",
         "value",
-        "meta",
+        "weight",
+        F.try_divide(of_class, F.sum("value").over(portfolio)).alias("class_share"),
+        F.row_number().over(portfolio.orderBy(F.desc("asset_class"), F.desc("value"), "ticker")).cast("int").alias("slice_no"),
     )
 
 

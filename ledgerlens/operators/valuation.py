@@ -285,7 +285,7 @@ def position_keys(postings: DataFrame) -> DataFrame:
     return postings.select("ledger_id", "date", "currency", "cost_currency").distinct()
 
 
-def _join_keys(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+def join_keys(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     """Join on (ledger_id, date, currency, cost_currency); a null cost currency matches null."""
     cond = [
         left["ledger_id"] == right["ledger_id"],
@@ -342,7 +342,7 @@ def convert_postings(postings: DataFrame, prices: DataFrame, targets: tuple[str,
             ],
         )
     units = F.col("units").cast("double")
-    out = _join_keys(postings, wide)
+    out = join_keys(postings, wide)
     return out.withColumns(
         {f"amount_{t.lower()}": units * F.col(f"f_{t.lower()}") for t in targets}
     ).drop(*[f"f_{t.lower()}" for t in targets])
@@ -480,3 +480,19 @@ def _bridges_per_ledger(need: DataFrame, table: DataFrame) -> DataFrame:
     )
     events = _bridge_events(legs, ["ledger_id"], table)
     return _bridge_hits(need, events, ["ledger_id"])
+
+
+def usable_rates(probes: DataFrame, table: DataFrame) -> DataFrame:
+    """As-of rates with a bridged rate where a pair has no direct one: ledger_id, base, quote, date, rate.
+
+    One row for each distinct probe; the rate is null when neither exists.
+    """
+    keys = ["ledger_id", "base", "quote", "date"]
+    direct = materialize(lookup_rates(probes.dropna(subset=["base", "quote"]), table).select(*keys, "rate"))
+    need = direct.filter(F.col("rate").isNull()).select(
+        "ledger_id", F.col("base").alias("currency"), F.col("quote").alias("target"), "date"
+    )
+    bridges = bridge_lookup(need, table).select(
+        "ledger_id", F.col("currency").alias("base"), F.col("target").alias("quote"), "date", F.col("rate").alias("bridge")
+    )
+    return direct.join(bridges, keys, "left").select(*keys, F.coalesce("rate", "bridge").alias("rate"))

@@ -5,6 +5,7 @@
     python -m ledgerlens.plans.jobs portfolio --tables IN --out OUT --as-of 2026-06-15
     python -m ledgerlens.plans.jobs history   --tables IN --out OUT --as-of 2026-06-15
     python -m ledgerlens.plans.jobs clean     --tables IN --out OUT
+    python -m ledgerlens.plans.jobs export    --tables IN --out OUT
     python -m ledgerlens.plans.jobs suggest   --tables IN --out OUT
     python -m ledgerlens.plans.jobs refresh   --tables IN --out OUT
     python -m ledgerlens.plans.jobs merge     --tables IN --out OUT
@@ -25,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ReportParams
-from ..operators import balances, categorize, facts, planning, portfolio, quality, spending
+from ..operators import balances, categorize, facts, investments, odds, planning, portfolio, quality, spending
 from ..session import JOB_CONF, materialize
-from ..sources import ledger_text
+from ..sources import ledger_export, ledger_text
+from ..sources import postings as posting_source
 from ..sources.tables import LedgerTables, SCENARIOS, table_path
 from ..streaming import postings_stream
 from . import posting_jobs
@@ -53,7 +55,7 @@ def monthly_dashboard(spark: SparkSession, tables_dir: str, out: str, params: Re
 
 
 def fire_report(spark: SparkSession, tables_dir: str, out: str, params: ReportParams, scenarios_path: str | None = None) -> None:
-    """Progress per scenario, contribution plans, and each trajectory joined with its coast curve."""
+    """Progress per scenario, contribution plans with their odds, and each trajectory joined with its coast curve."""
     t = LedgerTables.read(spark, tables_dir)
     scenarios = spark.read.schema(SCENARIOS).parquet(scenarios_path) if scenarios_path else t.scenarios
     histories = materialize(balances.networth_and_invested(t.postings, t.prices, t.ledgers, params))
@@ -66,18 +68,23 @@ def fire_report(spark: SparkSession, tables_dir: str, out: str, params: ReportPa
     yoy = balances.networth_yoy(histories, t.ledgers, params)
     _write(planning.fire_progress(planning.fire_targets(scenarios), yoy), f"{out}/progress")
     _write(plans.select("ledger_id", "scenario_id", *planning.PLANS, "goal_met"), f"{out}/plans")
+    _write(odds.retirement_odds(plans), f"{out}/odds")
     trajectory = planning.networth_trajectory(daily, scenarios, planning.networth_projection(plans, params))
     _write(planning.trajectory_vs_coast(trajectory, planning.coast_curve(scenarios, params)), f"{out}/trajectory")
 
 
 def portfolio_report(spark: SparkSession, tables_dir: str, out: str, params: ReportParams) -> None:
-    """Holdings with weights, the allocation slices and the daily sub-portfolio history."""
+    """Holdings with weights, allocation slices now and by month, gains, returns and the daily sub-portfolio history."""
     t = LedgerTables.read(spark, tables_dir)
-    catalog = portfolio.commodity_catalog(t.commodities, t.ledgers)
-    h = materialize(portfolio.holdings(t.postings, t.prices, catalog, params))
+    h = materialize(portfolio.holdings(t.postings, t.prices, t.commodities, t.ledgers, params))
     w = portfolio.holding_weights(h)
     _write(h.join(w.select("ledger_id", "ticker", "weight"), ["ledger_id", "ticker"]), f"{out}/holdings")
     _write(portfolio.portfolio_allocation(h, w), f"{out}/allocation")
+    history = portfolio.allocation_history(t.postings, t.prices, t.commodities, t.ledgers, params)
+    history.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{out}/allocation_history")
+    gains = investments.investment_gains(t.postings, t.prices, params)
+    _write(gains, f"{out}/gains")
+    _write(investments.investment_returns(t.postings, t.prices, t.ledgers, params), f"{out}/returns", by_ledger=False)
     _write(balances.subportfolio_history(t.postings, t.prices, t.ledgers, params), f"{out}/subportfolio_history")
 
 
@@ -95,6 +102,13 @@ def clean_table(spark: SparkSession, tables_dir: str, out: str) -> None:
     _write(quality.unbalanced_transactions(t.postings), f"{out}/unbalanced", by_ledger=False)
 
 
+def export_text(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """One ledger file for each ledger and a shared one, for tools that read ledger text."""
+    t = LedgerTables.read(spark, tables_dir)
+    directives = ledger_export.directives(posting_source.clean_postings(t.postings, t.ledgers), t.prices, t.commodities)
+    ledger_export.write_files(directives, t.ledgers, out)
+
+
 def category_suggestions(spark: SparkSession, tables_dir: str, out: str, params: ReportParams) -> None:
     """A suggested category for every uncategorized expense."""
     t = LedgerTables.read(spark, tables_dir)
@@ -130,8 +144,8 @@ def refresh_changed(spark: SparkSession, tables_dir: str, out: str) -> DataFrame
 
     The fingerprint of each ledger's latest revision is compared with the one stored when its
     tables were built; a ledger without one counts as changed. The list of changed ledgers is
-    written first, then their postings, prices, commodities and load problems replace the old
-    ones. The fingerprints come last, so a run that stops before is simply repeated. Options
+    written first, then their postings, prices, commodities, load problems and failed balance
+    checks replace the old ones. The fingerprints come last, so a run that stops before is simply repeated. Options
     are no part of a fingerprint; their small table is written anew for all ledgers. Returns
     the list of changed ledgers.
     """
@@ -152,6 +166,7 @@ def refresh_changed(spark: SparkSession, tables_dir: str, out: str) -> DataFrame
         "prices": ledger_text.prices(lines),
         "commodities": ledger_text.commodities(lines),
         "load_problems": problems,
+        "failed_balances": ledger_text.balance_assertions(lines, postings).filter(~F.col("holds")),
     }
     for name, rows in tables.items():
         _replace_ledgers(materialize(rows), ledgers, f"{out}/{name}")
@@ -178,7 +193,7 @@ def _stream(name: str, spark: SparkSession, tables_dir: str, out: str, params: R
 
 
 STREAMS = ["postings", "spend", "ratios", "prices"]
-JOBS = ["monthly", "fire", "portfolio", "history", "clean", "suggest", "refresh", "merge", *[f"stream-{x}" for x in STREAMS]]
+JOBS = ["monthly", "fire", "portfolio", "history", "clean", "export", "suggest", "refresh", "merge", *[f"stream-{x}" for x in STREAMS]]
 
 
 def _merge(spark: SparkSession, tables_dir: str, out: str) -> None:
@@ -207,6 +222,7 @@ def main(argv: list[str] | None = None) -> None:
         "portfolio": lambda: portfolio_report(spark, a.tables, a.out, params),
         "history": lambda: daily_history(spark, a.tables, a.out, params),
         "clean": lambda: clean_table(spark, a.tables, a.out),
+        "export": lambda: export_text(spark, a.tables, a.out),
         "suggest": lambda: category_suggestions(spark, a.tables, a.out, params),
         "refresh": lambda: refresh_changed(spark, a.tables, a.out),
         "merge": lambda: _merge(spark, a.tables, a.out),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
-from ..operators import balances, facts, planning, portfolio, spending
+from ..operators import balances, facts, investments, odds, planning, portfolio, spending
 from ..session import materialize
 from ..sources.tables import LedgerTables
 
@@ -17,8 +17,7 @@ def commodity_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _holdings(t: LedgerTables, params: ReportParams) -> DataFrame:
-    catalog = portfolio.commodity_catalog(t.commodities, t.ledgers)
-    return portfolio.holdings(t.postings, t.prices, catalog, params)
+    return portfolio.holdings(t.postings, t.prices, t.commodities, t.ledgers, params)
 
 
 def holdings(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -30,10 +29,25 @@ def holding_weights(spark: SparkSession, tables_dir: str, params: ReportParams =
 
 
 def portfolio_allocation(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    h = _holdings(LedgerTables.read(spark, tables_dir), params)
+    h = materialize(_holdings(LedgerTables.read(spark, tables_dir), params))
     return portfolio.portfolio_allocation(h, portfolio.holding_weights(h))
 
 
+def allocation_history(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    t = LedgerTables.read(spark, tables_dir)
+    return portfolio.allocation_history(t.postings, t.prices, t.commodities, t.ledgers, params)
+
+
+def investment_returns(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    t = LedgerTables.read(spark, tables_dir)
+    return investments.investment_returns(t.postings, t.prices, t.ledgers, params)
+
+
+def investment_gains(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    t = LedgerTables.read(spark, tables_dir)
+    return investments.investment_gains(t.postings, t.prices, params)
+
+
 def select_postings(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     return portfolio.select_postings(LedgerTables.read(spark, tables_dir).postings, params)
 
@@ -99,3 +113,7 @@ def trajectory_vs_coast(spark: SparkSession, tables_dir: str, params: ReportPara
 def goal_reach_month(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     p = _plans(LedgerTables.read(spark, tables_dir), params)
     return planning.goal_reach_month(p, planning.networth_projection(p, params))
+
+
+def retirement_odds(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return odds.retirement_odds(_plans(LedgerTables.read(spark, tables_dir), params))
