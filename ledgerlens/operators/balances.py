@@ -125,16 +125,19 @@ def _bridged_factors(factors: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``factor`` and ``factor_if_left``, with bridged rates where direct ones are missing.
 
     A bridge stands in for a missing direct rate only for currencies that market valuation
-    leaves over. A group leaves its cost currency if it has a market price, else its own
-    currency. ``factor`` is the group's own: direct, else market × (onward, else bridged
-    onward), else bridged direct without a market price. ``factor_if_left`` is set where a
-    bridged direct rate comes first once some other group leaves this group's currency over.
+    leaves over (``left_over``): a group's cost currency if it has a market price, else its own.
+    ``factor`` is the group's own: direct, else market × (onward, else bridged onward), else bridged
+    direct without a market price. ``factor_if_left`` is set where a bridged direct rate comes first
+    once some other group leaves this group's currency over.
     """
+    priced = F.col("market").isNotNull()
     rest = factors.filter(F.col("direct").isNull())
-    onward_missing = F.col("market").isNotNull() & F.col("onward").isNull()
+    # Most priced groups are in a currency that their ledger never leaves over; they need no bridge.
+    left = factors.select("ledger_id", F.col("left_over").alias("currency")).distinct()
     need = (
-        rest.select("ledger_id", "currency", "target", "date")
-        .union(rest.filter(onward_missing).select("ledger_id", "cost_currency", "target", "date"))
+        rest.filter(~priced).select("ledger_id", "currency", "target", "date")
+        .union(rest.filter(priced).join(left, ["ledger_id", "currency"], "left_semi").select("ledger_id", "currency", "target", "date"))
+        .union(rest.filter(priced & F.col("onward").isNull()).select("ledger_id", "cost_currency", "target", "date"))
         .distinct()
     )
     bridges = materialize(bridge_lookup(need, table).select("ledger_id", "currency", "target", "date", "rate").distinct())
@@ -146,7 +149,6 @@ def _bridged_factors(factors: DataFrame, table: DataFrame) -> DataFrame:
         ["ledger_id", "cost_currency", "target", "date"],
         "left",
     )
-    priced = F.col("market").isNotNull()
     own = F.when(priced, F.col("market") * F.coalesce("onward", "cost_bridge")).otherwise(F.col("bridge"))
     direct = factors.filter(F.col("direct").isNotNull()).withColumns(
         {"factor": F.col("direct"), "factor_if_left": F.lit(None).cast("double")}
@@ -168,36 +170,57 @@ def value_history(
     ``inventory`` is a daily ``running_inventory`` with a ``side`` column; ``targets``
     maps each ledger to its array of valuation currencies. A group is worth units ×
     direct rate, else × market price × onward rate, with bridged rates for what is
-    left (see ``_bridged_factor``); unvalued groups add nothing.
+    left (see ``_bridged_factors``); unvalued groups add nothing.
     """
     table = materialize(price_table(prices))
     inventory = materialize(inventory)
     keys_df = inventory.select("ledger_id", "date", *GROUP).distinct().join(targets, "ledger_id")
-    factors = materialize(rate_factors(keys_df, table, F.col("targets")))
+    left = F.when(F.col("market").isNotNull(), F.col("cost_currency")).otherwise(F.col("currency"))
+    factors = materialize(rate_factors(keys_df, table, F.col("targets")).withColumn("left_over", left))
     if bridge:
-        factors = _bridged_factors(factors, table)
+        factors = materialize(_bridged_factors(factors, table))
     else:
         factors = factors.withColumns({"factor": F.col("direct"), "factor_if_left": F.lit(None).cast("double")})
-    left = F.when(F.col("market").isNotNull(), F.col("cost_currency")).otherwise(F.col("currency"))
-    factors = factors.select("ledger_id", "date", *GROUP, "target", "factor", "factor_if_left", left.alias("left_over"))
+    factors = factors.select("ledger_id", "date", *GROUP, "target", "factor", "factor_if_left", "left_over")
     valued = join_keys(inventory, factors, "inner")
+    of = ["ledger_id", *keys, "target", "date"]
+    amount = F.col("units").cast("double") * F.col("factor")
+    totals = valued.groupBy(*of).agg(*_by_side(amount))
+    if not bridge or factors.filter(F.col("factor_if_left").isNotNull()).isEmpty():
+        return totals
+    return _with_left_over(totals, valued, of)
+
+
+def _by_side(amount: Column) -> list[Column]:
+    return [F.sum(F.when(F.col("side") == side, amount)).alias(side) for side in ("assets", "liabilities")]
+
+
+def _with_left_over(totals: DataFrame, valued: DataFrame, of: list[str]) -> DataFrame:
+    """Give groups their bridged direct rate on days when another group leaves their currency over."""
+    open_groups = valued.filter(F.col("factor_if_left").isNotNull())
+    names = open_groups.select("ledger_id", "currency").distinct()
+    left = (
+        valued.select(*of, F.col("left_over").alias("currency"))
+        .join(names, ["ledger_id", "currency"], "left_semi")
+        .distinct()
+    )
     units = F.col("units").cast("double")
-    amount = units * F.col("factor")
-    change = F.struct("side", "currency", (units * F.col("factor_if_left") - F.coalesce(amount, F.lit(0.0))).alias("amount"))
-    totals = valued.groupBy("ledger_id", *keys, "target", "date").agg(
-        F.sum(F.when(F.col("side") == "assets", amount)).alias("assets"),
-        F.sum(F.when(F.col("side") == "liabilities", amount)).alias("liabilities"),
-        # At most one entry for each position group of the day.
-        F.collect_list(F.when(F.col("factor_if_left").isNotNull(), change)).alias("changes"),
-        F.collect_set("left_over").alias("left_over"),
-    )
-
-    def with_changes(side: str) -> Column:
-        due = F.filter("changes", lambda x: (x["side"] == side) & F.array_contains("left_over", x["currency"]))
-        added = F.aggregate(due, F.lit(0.0), lambda total, x: total + x["amount"])
-        return F.when(F.size(due) > 0, F.coalesce(side, F.lit(0.0)) + added).otherwise(F.col(side)).alias(side)
-
-    return totals.select("ledger_id", *keys, "target", "date", with_changes("assets"), with_changes("liabilities"))
+    change = units * F.col("factor_if_left") - F.coalesce(units * F.col("factor"), F.lit(0.0))
+    changes = (
+        open_groups.join(left, [*of, "currency"], "left_semi")
+        .groupBy(*of)
+        .agg(*_by_side(change))
+        .withColumnsRenamed({"assets": "more_assets", "liabilities": "more_liabilities"})
+    )
+    return totals.join(changes, of, "left").select(
+        *of,
+        *[
+            F.when(F.col(f"more_{side}").isNull(), F.col(side))
+            .otherwise(F.coalesce(side, F.lit(0.0)) + F.col(f"more_{side}"))
+            .alias(side)
+            for side in ("assets", "liabilities")
+        ],
+    )
 
 
 def _days(params: ReportParams) -> Column:
