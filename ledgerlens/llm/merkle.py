@@ -52,11 +52,11 @@ def _numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
 def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Sibling digests of all levels, and the top of each tree: (tree, depth, digest).
 
-    ``nodes`` has tree, place, size and digest (binary). A level has a row for each node of the trees
-    that still have several: tree, place, before, after.
+    ``nodes`` has tree, place, size, digest (binary) and row, what the lowest level carries along. A
+    level has a row for each node of the trees that still have several: tree, place, row, before, after.
     """
     levels: list[DataFrame] = []
-    tops = nodes.where("size = 1").select("tree", F.lit(0).alias("depth"), "digest")
+    tops = nodes.where("size = 1").select("tree", F.lit(0).alias("depth"), "digest", "row")
     nodes = nodes.where("size > 1")
     while not nodes.isEmpty():
         place, first = F.col("place"), F.col("place") - F.col("place") % FAN_OUT
@@ -64,8 +64,9 @@ def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         sent = nodes.select(
             "tree", F.explode(F.array_except(run, F.array(place))).alias("place"), place.alias("sibling"), F.col("digest").alias("other")
         )
-        found = nodes.join(sent, ["tree", "place"], "left").groupBy("tree", "place", "size", "digest").agg(
-            F.sort_array(F.collect_list(F.when(F.col("sibling").isNotNull(), F.struct("sibling", "other")))).alias("others")
+        found = nodes.join(sent, ["tree", "place"], "left").groupBy("tree", "place").agg(
+            *[F.first(x).alias(x) for x in ("size", "digest", "row")],
+            F.sort_array(F.collect_list(F.when(F.col("sibling").isNotNull(), F.struct("sibling", "other")))).alias("others"),
         )
 
         def joined(side: Column) -> Column:
@@ -76,34 +77,37 @@ def _levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             "place",
             "size",
             "digest",
+            "row",
             joined(F.filter("others", lambda x: x["sibling"] < F.col("place"))).alias("before"),
             joined(F.filter("others", lambda x: x["sibling"] > F.col("place"))).alias("after"),
         )
         level = written(found, "level")
-        levels.append(level.select("tree", "place", "before", "after"))
+        levels.append(level.select("tree", "place", "row", "before", "after"))
         parents = level.where(place % FAN_OUT == 0).select(
             "tree",
             F.floor(place / FAN_OUT).alias("place"),
             F.ceil(F.col("size") / FAN_OUT).alias("size"),
             _digest(F.col("digest"), F.col("after")).alias("digest"),
+            F.lit(None).cast(level.schema["row"].dataType).alias("row"),
         )
         parents = written(parents, "nodes")
-        tops = tops.union(parents.where("size = 1").select("tree", F.lit(len(levels)).alias("depth"), "digest"))
+        tops = tops.union(parents.where("size = 1").select("tree", F.lit(len(levels)).alias("depth"), "digest", "row"))
         nodes = parents.where("size > 1")
     return levels, tops
 
 
 def _paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """Each leaf's siblings from its own level to the top: tree, place, path and further columns of ``tops``.
+    """Each leaf's siblings from its own level to the top: tree, row, path and further columns of ``tops``.
 
-    ``tops`` has tree, depth, path and further columns. Paths go down level by level: a node hands
-    its own to at most 16 children.
+    ``tops`` has tree, depth, row, path and further columns. Paths go down level by level: a node
+    hands its own to at most 16 children, so no node is needed by many rows.
     """
     kept = [F.col(x) for x in tops.columns if x not in ("depth", "path")]
     above = tops.where(F.col("depth") == len(levels)).select(*kept, F.lit(0).cast("long").alias("place"), "path")
     for depth in reversed(range(len(levels))):
         level = levels[depth].withColumn("parent", F.floor(F.col("place") / FAN_OUT))
-        below = above.withColumnRenamed("place", "parent")
+        # Without the hint, tables of different sizes would be joined in different ways.
+        below = above.drop("row").withColumnRenamed("place", "parent").hint("shuffle_hash")
         step = F.array(F.struct("before", "after"))
         reached = level.join(below, ["tree", "parent"]).withColumn("path", F.concat(step, "path"))
         tops_here = tops.where(F.col("depth") == depth).select(*kept, F.lit(0).cast("long").alias("place"), "path")
@@ -126,17 +130,12 @@ def manifest(leaves: DataFrame, group: str, order: str) -> DataFrame:
         F.col(order).alias("rank"),
         F.unhex("leaf").alias("digest"),
     )
-    rows = written(_numbered(named, "name", ["rank", "digest"]), "leaves")
-    levels, tops = _levels(rows.select("tree", "place", "size", "digest"))
-    groups = written(tops.withColumnRenamed("tree", "group"), "groups")
-    numbered = written(_numbered(groups.withColumn("all", F.lit("")), "all", ["group"]), "subroots")
-    upper, root = _levels(numbered.select("tree", "place", "size", "digest"))
-    starts = root.select("tree", "depth", F.col("digest").alias("root"), F.array().cast(PATH).alias("path"))
-    subroots = _paths(upper, starts).join(numbered, ["tree", "place"]).select(
-        F.col("group").alias("tree"), "depth", F.col("digest").alias("subroot"), "root", "path"
-    )
-    proofs = _paths(levels, written(subroots, "subroots"))
-    return rows.join(proofs, ["tree", "place"]).select(
+    levels, tops = _levels(written(_numbered(named, "name", ["rank", "digest"]), "leaves"))
+    groups = tops.select(F.lit("").alias("all"), F.col("tree").alias("name"), "digest", F.struct("tree", "depth", "digest", "row").alias("row"))
+    upper, root = _levels(written(_numbered(groups, "all", ["name"]), "subroots"))
+    starts = root.select("tree", "depth", "row", F.col("digest").alias("root"), F.array().cast(PATH).alias("path"))
+    subroots = _paths(upper, starts).select("row.tree", "row.depth", "row.row", F.col("row.digest").alias("subroot"), "root", "path")
+    return _paths(levels, written(subroots, "subroots")).select(
         "row.*", *[F.lower(F.hex(x)).alias(x) for x in ("subroot", "root")], "path"
     )
 
