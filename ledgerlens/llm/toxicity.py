@@ -21,9 +21,9 @@ from ledgerlens.llm.common import batches_of, column_values
 MOST_EXAMPLES = 8_000
 NEIGHBOURS = 15
 #: The most frequent terms, so many, hold a weight for every example; the others list theirs.
-COMMON = 3_000
+COMMON = 1_000
 #: Texts that are compared at once, to save memory.
-BLOCK = 512
+BLOCK = 256
 #: Word beginnings of these lengths are terms too, so that unseen endings still match.
 STEMS = (4, 5, 6)
 #: Upper case to lower case, and all that is no letter in ASCII to a space.
@@ -237,9 +237,10 @@ def keep_clean(docs: DataFrame, index: ExampleIndex, text_column: str = "text",
     at = docs.columns.index(text_column)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            texts = [text and text.encode() for text in batch.column(at).to_pylist()]
-            yield batch.filter(pa.array([score < limit for score, _ in shared.value.scores(texts)], pa.bool_()))
+        # Small parts, as a part is held in several forms at once.
+        for part in (x.slice(first, 2 * BLOCK) for x in source for first in range(0, len(x), 2 * BLOCK)):
+            texts = [text and text.encode() for text in part.column(at).to_pylist()]
+            yield part.filter(pa.array([score < limit for score, _ in shared.value.scores(texts)], pa.bool_()))
 
     return docs.mapInArrow(batches, docs.schema)
 
