@@ -10,11 +10,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import batches_of, written
+from ledgerlens.llm.common import batches_of, filesystem, written
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: An archive file is closed once it has this many compressed bytes.
@@ -63,13 +62,6 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     return found.select("page_id", "refers_to").distinct()
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The store of a path or URI and the path in it."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
-
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -103,7 +95,7 @@ def write_archives(
     schema = pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())])
 
     def shard_files(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        store, root = _filesystem(folder)
+        store, root = filesystem(folder)
         attempt, number, held, records, target = uuid.uuid4().hex, 0, io.BytesIO(), 0, (None, None)
         shard = 0
 
@@ -129,7 +121,7 @@ def write_archives(
         if records:
             yield commit()
 
-    store, root = _filesystem(folder)
+    store, root = filesystem(folder)
     store.create_dir(root, recursive=True)
     manifest = sorted_rows.mapInArrow(
         lambda source: batches_of(shard_files(source), schema), "file string, records long, bytes long, sha256 string"
@@ -163,7 +155,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def records(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        store, root = _filesystem(folder)
+        store, root = filesystem(folder)
         for batch in source:
             for name, checksum in zip(*[x.to_pylist() for x in batch.columns], strict=True):
                 with store.open_input_stream(f"{root}/{name}", compression=None) as file:

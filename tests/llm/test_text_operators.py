@@ -10,6 +10,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import tokenizers
@@ -209,15 +210,50 @@ def test_toxicity_of_held_out_rows(spark):
     found = {row["id"]: row["score"] for row in toxicity.score(docs, index).collect()}
     assert all((found[i] >= 0.5) == (i % 5 == 0) for i in range(602) if i != 600)
     assert toxicity.keep_clean(docs, index).count() == 482
-    for term in range(len(index.numbers)):
-        own = slice(index.starts[term], index.starts[term + 1])
-        scores = collections.Counter(dict(zip(index.places[own].tolist(), index.weights[own].tolist(), strict=True)))
-        wanted = sorted(scores, key=lambda x: (-round(scores[x], 12), x))[: toxicity.NEIGHBOURS]
-        assert next(index.nearest([collections.Counter([term])]))[1].tolist() == wanted
     empty = toxicity.fit(docs, labels.limit(0))
     assert {row["score"] for row in toxicity.score(docs, empty).collect()} == {0.0}
 
 
+def test_nearest_examples_match_all_cosines():
+    pick = random.Random(8)
+    tongues = [["".join(pick.choices(letters, k=4)) for _ in range(900)] for letters in ("abcdef", "klmnop", "rstuvwxyz")]
+    texts = [" ".join(pick.choices(pick.choice(tongues), k=pick.randint(1, 60))).encode() for _ in range(700)]
+    texts += [*texts[:40], b"", b"1 2 3"]
+    counted = [toxicity.term_counts(text) for text in texts]
+    index = toxicity.build_index(
+        pa.table(
+            {
+                "id": pa.array(range(1000, 1000 + len(texts)), pa.int64()),
+                "toxic": pa.array([int(i % 7 == 0) for i in range(len(texts))], pa.int64()),
+                "terms": pa.array([list(x) for x in counted], pa.list_(pa.binary())),
+                "counts": pa.array([list(x.values()) for x in counted], pa.list_(pa.int32())),
+            }
+        )
+    )
+    assert (index.rows < 0).any() and len(index.common) > 10
+
+    seen = collections.Counter(x for found in counted for x in found)
+    bad = collections.Counter(x for found in counted[::7] for x in found)
+    total, share = len(texts), len(counted[::7]) / len(texts)
+    worth = {
+        x: abs(bad[x] - n * share) / math.sqrt(n * share * (1 - share) + 0.25) * (1 + math.log(total / n)) for x, n in seen.items()
+    }
+
+    def unit(found):
+        weights = {x: (1 + math.log(n)) * worth[x] for x, n in found.items() if x in worth}
+        length = math.sqrt(sum(x * x for x in weights.values())) or 1
+        return {x: weight / length for x, weight in weights.items()}
+
+    examples = [unit(found) for found in counted]
+    asked = [*texts[::25], b"", b"unheard words", texts[0] + b" " + texts[1]]
+    for text, (cosines, near) in zip(asked, index.nearest(index.vectors(asked)), strict=True):
+        own = unit(toxicity.term_counts(text))
+        wanted = np.array([sum(weight * x.get(term, 0) for term, weight in own.items()) for x in examples])
+        best = np.sort(wanted[wanted > 1e-5])[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(cosines, best, atol=2e-5)
+        assert np.allclose(wanted[index.ids[near] - 1000], cosines, atol=2e-5)
+
+
 def test_rare_toxic_words_count_among_few_examples(spark):
     # Made-up words; each insult occurs in four examples only.
     pick = random.Random(6)
