@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import SparkFiles
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,22 +88,22 @@ class ExampleIndex:
     _known: dict[bytes, list[int]] = field(default_factory=dict, init=False, repr=False)
 
     def save(self, spark: SparkSession) -> str:
-        """Hand the index to all executors as one file, and return its name there."""
+        """Write the index to one file in the shared folder, and return its path."""
         folder = shared_folder(spark, "examples")
-        name = folder.rstrip("/").rsplit("/", 1)[-1] + ".arrow"
         arrays = {x.name: pa.array(getattr(self, x.name).ravel()) for x in fields(self) if x.init}
         table = pa.table({x: pa.ListArray.from_arrays([0, len(values)], values) for x, values in arrays.items()})
         store, root = filesystem(folder)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{name}") as file, pa.ipc.new_file(file, table.schema) as writer:
+        with store.open_output_stream(f"{root}/index.arrow") as file, pa.ipc.new_file(file, table.schema) as writer:
             writer.write_table(table)
-        spark.sparkContext.addFile(f"{folder}/{name}")
-        return name
+        return f"{folder}/index.arrow"
 
     @classmethod
-    def load(cls, name: str) -> ExampleIndex:
-        """Map the file into memory, so that all processes of a machine share its pages."""
-        batch = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+    def load(cls, path: str) -> ExampleIndex:
+        """Open a written index. On a mounted folder, all processes of a machine share the file's pages."""
+        store, at = filesystem(path)
+        file = pa.memory_map(at) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(at)
+        batch = pa.ipc.open_file(file).get_batch(0)
         arrays = {x: batch.column(x).values.to_numpy() for x in batch.schema.names}
         blocks = -(-len(arrays["ids"]) // BLOCK)
         frequent = np.count_nonzero(arrays["rows"] >= 0)
@@ -314,11 +314,11 @@ def score(docs: DataFrame, index: ExampleIndex, id_column: str = "doc_id", text_
 
     Null counts as the empty text.
     """
-    name = index.save(docs.sparkSession)
+    path = index.save(docs.sparkSession)
     schema = pa.schema([("id", pa.int64()), ("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
 
     def rows(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        shared = ExampleIndex.load(name)
+        shared = ExampleIndex.load(path)
         for batch in source:
             found = shared.scores(column_values(batch, "text"))
             for doc, answer in zip(column_values(batch, "id"), found, strict=True):
@@ -330,11 +330,11 @@ def score(docs: DataFrame, index: ExampleIndex, id_column: str = "doc_id", text_
 
 def keep_clean(docs: DataFrame, index: ExampleIndex, text_column: str = "text", limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with their columns as they are."""
-    name = index.save(docs.sparkSession)
+    path = index.save(docs.sparkSession)
     at = docs.columns.index(text_column)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = ExampleIndex.load(name)
+        shared = ExampleIndex.load(path)
         # Small parts, as a part is held in several forms at once.
         for part in (x.slice(first, 2 * TEXTS) for x in source for first in range(0, len(x), 2 * TEXTS)):
             texts = [text and text.encode() for text in part.column(at).to_pylist()]
