@@ -8,6 +8,7 @@
     python -m ledgerlens.plans.jobs export    --tables IN --out OUT
     python -m ledgerlens.plans.jobs suggest   --tables IN --out OUT
     python -m ledgerlens.plans.jobs refresh   --tables IN --out OUT
+    python -m ledgerlens.plans.jobs text      --tables IN --out OUT --as-of 2026-06-15 --start 2023-01-01
     python -m ledgerlens.plans.jobs merge     --tables IN --out OUT
     python -m ledgerlens.plans.jobs stream-postings|stream-spend|stream-ratios|stream-prices --tables IN --out OUT
 
@@ -30,9 +31,9 @@ from ..operators import balances, categorize, facts, investments, odds, planning
 from ..session import JOB_CONF, materialize
 from ..sources import ledger_export, ledger_text
 from ..sources import postings as posting_source
-from ..sources.tables import LedgerTables, SCENARIOS, table_path
+from ..sources.tables import LedgerTables, SCENARIOS, read_table, table_path
 from ..streaming import postings_stream
-from . import posting_jobs
+from . import posting_jobs, text_dashboard
 
 
 def _write(df: DataFrame, path: str, by_ledger: bool = True) -> None:
@@ -193,7 +194,7 @@ def _stream(name: str, spark: SparkSession, tables_dir: str, out: str, params: R
 
 
 STREAMS = ["postings", "spend", "ratios", "prices"]
-JOBS = ["monthly", "fire", "portfolio", "history", "clean", "export", "suggest", "refresh", "merge", *[f"stream-{x}" for x in STREAMS]]
+JOBS = ["monthly", "fire", "portfolio", "history", "clean", "export", "suggest", "refresh", "text", "merge", *[f"stream-{x}" for x in STREAMS]]
 
 
 def _merge(spark: SparkSession, tables_dir: str, out: str) -> None:
@@ -225,6 +226,7 @@ def main(argv: list[str] | None = None) -> None:
         "export": lambda: export_text(spark, a.tables, a.out),
         "suggest": lambda: category_suggestions(spark, a.tables, a.out, params),
         "refresh": lambda: refresh_changed(spark, a.tables, a.out),
+        "text": lambda: text_dashboard.build(spark, read_table(spark, a.tables, "ledger_files"), a.out, params),
         "merge": lambda: _merge(spark, a.tables, a.out),
         **{f"stream-{x}": lambda x=x: _stream(x, spark, a.tables, a.out, params) for x in STREAMS},
     }
