@@ -51,7 +51,7 @@ def record(page: int | None, url: str | None, payload: bytes, digest: str, refer
 
 
 def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page with a larger id has too."""
+    """(page_id, digest, refers_to) of pages whose payload a page with a larger id has too."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = written(pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size")), "digests")
     newest = digests.where(F.col("size") >= least_bytes).groupBy("digest").agg(
@@ -59,7 +59,7 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     )
     repeated = newest.where("copies > 1").drop("copies")
     found = digests.where(F.col("size") >= least_bytes).join(repeated, "digest").where("page_id < refers_to")
-    return found.select("page_id", "refers_to").distinct()
+    return found.select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(
@@ -83,9 +83,10 @@ def write_archives(
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     revisits = _revisits(rows, least_revisit_bytes).select(
-        "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to"
+        "page_id", F.col("digest").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to"
     )
-    # A revisit's target travels as a row of its own, which sorts right before the page.
+    # A revisit's target travels as a row of its own, with the payload's digest for a url, which sorts
+    # right before the page.
     both = rows.withColumn("refers_to", F.lit(None).cast("long")).union(revisits)
     ranges = [shards] if shards else []
     sorted_rows = both.repartitionByRange(*ranges, "page_id").sortWithinPartitions(
@@ -96,8 +97,8 @@ def write_archives(
 
     def shard_files(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         store, root = filesystem(folder)
-        attempt, number, held, records, target = uuid.uuid4().hex, 0, io.BytesIO(), 0, (None, None)
-        shard = 0
+        attempt, number, held, records, target = uuid.uuid4().hex, 0, io.BytesIO(), 0, {}
+        shard, current = 0, None
 
         def commit() -> tuple:
             name, data = f"pages-{shard:06d}-{number:06d}.warc.gz", held.getvalue()
@@ -108,11 +109,13 @@ def write_archives(
 
         for batch in source:
             for page, url, html, refers_to, shard in zip(*[x.to_pylist() for x in batch.columns], strict=True):
+                if page != current:
+                    current, target = page, {}
                 if refers_to is not None:
-                    target = page, refers_to
+                    target[url] = refers_to
                     continue
                 payload = (html or "").encode()
-                original = target[1] if page is not None and target[0] == page else None
+                original = target.get(hashlib.sha256(payload).hexdigest()) if target else None
                 held.write(record(page, url, payload, payload_digest(payload), original, date))
                 records += 1
                 if held.tell() >= roll_bytes:
@@ -179,7 +182,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         block if kind == "response" else None,
                     )
 
-    files = spark.read.parquet(f"{folder}/manifest").select("file", "sha256").repartition("file")
+    # The list of files is small, but each stands for much work: a stated number keeps it spread over tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = spark.read.parquet(f"{folder}/manifest").select("file", "sha256").repartition(tasks)
     return files.mapInArrow(
         lambda source: batches_of(records(source), schema, 256),
         "page_id long, url string, record_id string, record_type string, refers_to long, payload_bytes long, "

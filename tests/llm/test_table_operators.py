@@ -46,3 +46,15 @@ def test_archives_round_trip_and_repeat(spark):
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), warc.payload_digest(payload))
         assert row["refers_to"] == (None if original == page else original)
         assert row["payload"] == (payload if original == page else None)
+
+
+def test_repeated_page_ids_lose_no_payload(spark):
+    rows = [(5, "a", "first"), (5, "a", "second"), (9, "b", "first"), (None, "c", "first"), (9, "b", "first")]
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder, shards=2)
+    read = warc.read_archives(spark, folder)
+    assert read.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = [(x["page_id"], x["refers_to"], x["payload"] and bytes(x["payload"])) for x in read.collect()]
+    assert sorted(found, key=str) == sorted(
+        [(5, 9, None), (5, None, b"second"), (9, None, b"first"), (9, None, b"first"), (None, None, b"first")], key=str
+    )
