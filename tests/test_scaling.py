@@ -7,6 +7,8 @@ import pytest
 
 from ledgerlens.config import ReportParams
 from ledgerlens.operators import balances
+from ledgerlens.plans import posting_jobs
+from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES
 
 DAY = dt.date(2024, 1, 5)
@@ -38,3 +40,19 @@ def test_daily_histories_are_not_stored_day_by_day(spark, monkeypatch, history):
     assert {row[value] for row in rows if row["date"] <= DAY} == {0.0}
     assert {row[value] for row in rows if row["date"] > DAY} == {3.0}
     assert max(stored) < 10 * days
+
+
+def test_each_merge_step_checks_its_own_days_only(spark, monkeypatch):
+    loads = [dt.datetime(2024, 1, 6), dt.datetime(2024, 1, 6), dt.datetime(2024, 2, 6)]
+    postings = spark.createDataFrame([_posting("lg_a", i, loaded) for i, loaded in enumerate(loads)] * 2, POSTINGS)
+    checked, clean = [], posting_jobs.clean_postings
+
+    def counted(rows, ledgers):
+        checked.append(rows.count())
+        return clean(rows, ledgers)
+
+    monkeypatch.setattr(posting_jobs, "clean_postings", counted)
+    ledgers = spark.createDataFrame([], LEDGERS)
+    merged = posting_jobs.upsert_by_day(spark, postings, ledgers, fresh_dir(spark, "test-merge"), days_per_step=20)
+    assert sorted(row["txn_id"] for row in merged.collect()) == [0, 1, 2]
+    assert checked == [4, 2]
