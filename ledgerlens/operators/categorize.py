@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .spending import with_payee_key
 
 UNCATEGORIZED = "Expenses:Uncategorized"
@@ -36,7 +37,8 @@ def _mode(df: DataFrame, keys: list[str], label: str = "category") -> DataFrame:
 
 def suggest_categories(expenses: DataFrame) -> DataFrame:
     """One suggestion per uncategorized expense row: (ledger_id, txn_id, leg, category, confidence)."""
-    rows = with_payee_key(expenses.select("ledger_id", "txn_id", "leg", "account", "category", "payee", "narration"))
+    # Every count below reads the expenses again, so their currency conversion must not run each time.
+    rows = materialize(with_payee_key(expenses.select("ledger_id", "txn_id", "leg", "account", "category", "payee", "narration")))
     labelled = rows.filter(F.col("account") != UNCATEGORIZED)
     todo = rows.filter(F.col("account") == UNCATEGORIZED).select("ledger_id", "txn_id", "leg", "payee_key", "narration")
 
@@ -44,7 +46,9 @@ def suggest_categories(expenses: DataFrame) -> DataFrame:
         "payee_key", F.col("category").alias("payee_category"), F.col("confidence").alias("payee_confidence")
     )
 
-    # Naive Bayes over narration words.
+    todo = materialize(todo.join(by_payee, "payee_key", "left"))
+
+    # Naive Bayes over narration words, for the rows that no payee decides.
     vocab = labelled.select(F.explode(_words()).alias("word")).distinct().count()
     total_docs = labelled.count()
     prior = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
@@ -53,7 +57,7 @@ def suggest_categories(expenses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("wn")
     )
     label_words = word_counts.groupBy("category").agg(F.sum("wn").alias("words"))
-    todo_words = todo.select("ledger_id", "txn_id", "leg", F.explode(_words()).alias("word"))
+    todo_words = todo.filter(F.col("payee_category").isNull()).select("ledger_id", "txn_id", "leg", F.explode(_words()).alias("word"))
     known_words = todo_words.join(word_counts.select("word").distinct(), "word", "left_semi")
     n_words = known_words.groupBy("ledger_id", "txn_id", "leg").agg(F.count(F.lit(1)).alias("k"))
     hits = known_words.join(word_counts, "word").groupBy("ledger_id", "txn_id", "leg", "category").agg(
@@ -88,11 +92,7 @@ def suggest_categories(expenses: DataFrame) -> DataFrame:
     )
     any_category = F.lit(top["c"] if top else None).cast("string")
     any_confidence = F.lit(float(top["n"]) / total_docs if top and top["n"] else None).cast("double")
-    out = (
-        todo.join(by_payee, "payee_key", "left")
-        .join(nb, ["ledger_id", "txn_id", "leg"], "left")
-        .join(by_ledger, "ledger_id", "left")
-    )
+    out = todo.join(nb, ["ledger_id", "txn_id", "leg"], "left").join(by_ledger, "ledger_id", "left")
     return out.select(
         "ledger_id",
         "txn_id",

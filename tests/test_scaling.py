@@ -4,9 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportParams
-from ledgerlens.operators import balances
+from ledgerlens.operators import balances, categorize
 from ledgerlens.plans import posting_jobs
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES
@@ -42,6 +43,22 @@ def test_daily_histories_are_not_stored_day_by_day(spark, monkeypatch, history):
     assert max(stored) < 10 * days
 
 
+def test_categories_read_the_expenses_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def category(account):
+        read.add(1)
+        return account.split(":")[1]
+
+    names = ["Expenses:Food", "Expenses:Food", "Expenses:Uncategorized", "Expenses:Uncategorized"]
+    rows = [_posting("lg_a", i, account=name) for i, name in enumerate(names)]
+    expenses = spark.createDataFrame(rows, POSTINGS).withColumn("payee", F.when(F.col("txn_id") < 3, F.col("payee")))
+    found = categorize.suggest_categories(expenses.withColumn("category", category.asNondeterministic()("account"))).collect()
+    assert {row["txn_id"]: row["category"] for row in found} == {2: "Food", 3: "Food"}
+    assert read.value <= 2 * len(rows)
+
+
 def test_each_merge_step_checks_its_own_days_only(spark, monkeypatch):
     loads = [dt.datetime(2024, 1, 6), dt.datetime(2024, 1, 6), dt.datetime(2024, 2, 6)]
     postings = spark.createDataFrame([_posting("lg_a", i, loaded) for i, loaded in enumerate(loads)] * 2, POSTINGS)
