@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReportParams
 from ..functions.accounts import side
 from ..session import materialize
-from ..sources.postings import unique_postings, with_roots
+from ..sources.postings import with_roots
 from .valuation import LATEST, join_keys, bridge_lookup, price_table, rate_factors
 
 GROUP = ["currency", "cost_currency"]
@@ -30,24 +30,22 @@ ONE_DAY = dt.timedelta(days=1)
 BROADCAST_MONTHS = 300_000
 
 
-def sided_postings(postings: DataFrame, ledgers: DataFrame) -> DataFrame:
+def sided_postings(postings: DataFrame, ledgers: DataFrame, by: dict[str, Column] | None = None) -> DataFrame:
     """Daily unit sums of asset and liability accounts, with a ``side`` column.
 
-    Unique postings are summed per (ledger, account, currency, cost currency, day)
-    before they meet the ledgers' root names, so the join sees one row per account
-    and day instead of one per posting; null units are left out. Every consumer only
-    sums units per group and day, which these rows preserve exactly.
+    Units are summed per ledger, side, currency, cost currency, day and the columns of ``by``,
+    which are worked out from each posting (by default its account). Null units are left out.
+
+    Copies of a posting are equal in every column, so they meet wherever equal days of a position
+    meet: one shuffle serves both their removal and the sums, and carries only these columns of
+    asset and liability postings.
     """
-    daily = (
-        unique_postings(postings)
-        .filter(F.col("units").isNotNull())
-        .groupBy("ledger_id", "account", "currency", "cost_currency", "date")
-        .agg(F.sum("units").alias("units"))
-    )
-    p = with_roots(daily, ledgers)
-    return p.withColumn("side", side("account", F.col("assets_root"), F.col("liabilities_root"))).filter(
-        F.col("side").isNotNull()
-    )
+    by = {"account": F.col("account")} if by is None else by
+    day = ["ledger_id", *GROUP, "date"]
+    p = with_roots(postings.filter(F.col("units").isNotNull()), ledgers)
+    p = p.withColumn("side", side("account", F.col("assets_root"), F.col("liabilities_root"))).filter(F.col("side").isNotNull())
+    rows = p.select(*day, "side", *[value.alias(name) for name, value in by.items()], "txn_id", "leg", "units")
+    return rows.repartition(*day).distinct().groupBy(*day, "side", *by).agg(F.sum("units").alias("units"))
 
 
 def date_spine(ledgers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
@@ -63,9 +61,11 @@ def _holding_spans(sided: DataFrame, params: ReportParams, keys: tuple[str, ...]
     first = params.start + ONE_DAY
     gkeys = ["ledger_id", *keys, *GROUP]
     eff = F.greatest(F.date_add("date", 1), F.lit(first))
+    # Rows are sums of days already, so they go straight to where the running sum needs them.
     events = (
         sided.withColumn("eff", eff)
         .filter(F.col("eff") <= F.lit(params.as_of))
+        .repartition(*gkeys)
         .groupBy(*gkeys, "eff")
         .agg(F.sum("units").alias("delta"))
     )
@@ -352,7 +352,9 @@ def _daily_amounts(
     groups, factors = _daily_factors(spans, prices, targets, params)
     month = F.trunc("date", "month").alias("month")
     by_month = (
-        factors.groupBy("view", "currency", "cost_key", "target", month)
+        factors.select("view", "currency", "cost_key", "target", "date", month, "factor")
+        .repartition("view", "currency", "cost_key", "target", "month")
+        .groupBy("view", "currency", "cost_key", "target", "month")
         .agg(F.min("date").alias("since"), F.sort_array(F.collect_list(F.struct("date", "factor"))).alias("f"))
         .withColumn("factors", F.col("f.factor"))
         .filter(F.exists("factors", lambda x: x.isNotNull()))
@@ -434,7 +436,7 @@ def networth_daily(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, p
     Day d holds postings before d valued at prices as of d; the start day repeats
     the next day's values. Ledgers without postings get zeros.
     """
-    spans = _holding_spans(sided_postings(postings, ledgers), params, ("side",))
+    spans = _holding_spans(sided_postings(postings, ledgers, {}), params, ("side",))
     amounts = _daily_amounts(spans, prices, ledgers, _targets(ledgers), params, ())
     sums = [_total(F.col("side") == name, name) for name in ("assets", "liabilities")]
     return _daily_sums(amounts, sums, params).select(
@@ -448,7 +450,7 @@ def networth_daily(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, p
 
 
 def _series_history(
-    sided: DataFrame, prices: DataFrame, ledgers: DataFrame, series: dict[str, Column], params: ReportParams
+    postings: DataFrame, prices: DataFrame, ledgers: DataFrame, series: dict[str, Column], params: ReportParams
 ) -> DataFrame:
     """Daily USD net worth of several posting subsets, side by side on the date.
 
@@ -456,7 +458,7 @@ def _series_history(
     in ``ledgers`` and report day, one ``net_worth_<name>`` per series (0 if empty).
     """
     named = F.array_compact(F.array(*[F.when(belongs, F.lit(name)) for name, belongs in series.items()]))
-    tagged = sided.withColumn("series", F.explode(named))
+    tagged = sided_postings(postings, ledgers, {"series": named}).withColumn("series", F.explode("series"))
     usd = ledgers.select("ledger_id", F.array(F.lit("USD")).alias("targets"))
     amounts = _daily_amounts(_holding_spans(tagged, params, ("series", "side")), prices, ledgers, usd, params, ("series",))
     sums = [_total(F.col("series") == name, f"net_worth_{name}") for name in series]
@@ -471,10 +473,10 @@ def subportfolio_history(
     ``all`` takes accounts starting with the investment root (raw text); each
     sub-portfolio takes those whose lower-cased account starts with its prefix.
     """
-    sided = sided_postings(postings, ledgers).filter(F.col("account").startswith(params.investment_root))
+    invested = postings.filter(F.col("account").startswith(params.investment_root))
     lower = F.lower(F.col("account"))
     series = {"all": F.lit(True)} | {name: lower.startswith(prefix) for name, prefix in params.subportfolios}
-    return _series_history(sided, prices, ledgers, series, params)
+    return _series_history(invested, prices, ledgers, series, params)
 
 
 def networth_and_invested(
@@ -482,7 +484,7 @@ def networth_and_invested(
 ) -> DataFrame:
     """Daily USD net worth (``net_worth_total``) and invested value (``net_worth_all``) in one pass."""
     series = {"total": F.lit(True), "all": F.col("account").startswith(params.investment_root)}
-    return _series_history(sided_postings(postings, ledgers), prices, ledgers, series, params)
+    return _series_history(postings, prices, ledgers, series, params)
 
 
 def networth_monthly(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
@@ -491,7 +493,7 @@ def networth_monthly(postings: DataFrame, prices: DataFrame, ledgers: DataFrame,
     Groups are valued at market in their cost currency, then directly in USD; groups
     without the USD rate are skipped.
     """
-    sided = sided_postings(postings, ledgers)
+    sided = sided_postings(postings, ledgers, {})
     d = F.col("date")
     next_first = F.when(F.dayofmonth(d) == 1, d).otherwise(F.add_months(F.trunc(d, "month"), 1))
     gkeys = ["ledger_id", "side", *GROUP]
@@ -537,7 +539,7 @@ def _usd_market_factor(keys: DataFrame, prices: DataFrame) -> DataFrame:
 
 def monthly_flows(postings: DataFrame, prices: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Monthly USD movement of assets and of liabilities, each posting valued at its own date."""
-    sided = sided_postings(postings, ledgers)
+    sided = materialize(sided_postings(postings, ledgers, {}))
     factors = _usd_market_factor(sided.select("ledger_id", "date", *GROUP).distinct(), prices)
     valued = join_keys(sided, factors, "inner").filter(F.col("factor").isNotNull())
     return valued.groupBy(
@@ -578,12 +580,9 @@ def balance_totals(
 
     ``until`` keeps only postings dated before that day (all dates when None).
     """
-    sided = sided_postings(postings, ledgers)
+    sided = sided_postings(postings, ledgers, {"invested": F.col("account").startswith(params.investment_root)})
     if until is not None:
         sided = sided.filter(F.col("date") < F.lit(until))
-    sided = sided.withColumn(
-        "invested", F.col("account").startswith(params.investment_root)
-    )
     groups = sided.groupBy("ledger_id", *GROUP).agg(
         F.sum(F.when(F.col("side") == "assets", F.col("units"))).alias("a_units"),
         F.sum(F.when(F.col("side") == "liabilities", F.col("units"))).alias("l_units"),
@@ -660,7 +659,7 @@ def networth_on(postings: DataFrame, prices: DataFrame, ledgers: DataFrame, day:
     Postings before the day are summed per position group and valued at that day's
     prices, so one day costs one group-sized valuation instead of a dense history.
     """
-    sided = sided_postings(postings, ledgers).filter(F.col("date") < F.lit(day))
+    sided = sided_postings(postings, ledgers, {}).filter(F.col("date") < F.lit(day))
     inv = sided.groupBy("ledger_id", "side", *GROUP).agg(F.sum("units").alias("units")).withColumn(
         "date", F.lit(day)
     )

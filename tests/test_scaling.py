@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportParams
-from ledgerlens.operators import balances, categorize
+from ledgerlens.operators import balances, categorize, valuation
 from ledgerlens.plans import posting_jobs
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES
@@ -73,3 +73,11 @@ def test_each_merge_step_checks_its_own_days_only(spark, monkeypatch):
     merged = posting_jobs.upsert_by_day(spark, postings, ledgers, fresh_dir(spark, "test-merge"), days_per_step=20)
     assert sorted(row["txn_id"] for row in merged.collect()) == [0, 1, 2]
     assert checked == [4, 2]
+
+
+def test_daily_sums_drop_copies_and_add_up_in_one_shuffle(spark):
+    postings = spark.createDataFrame([_posting("lg_a", 1), _posting("lg_a", 1), _posting("lg_a", 2)], POSTINGS)
+    ledgers = spark.createDataFrame([("lg_a", "a", [], "Assets", "Liabilities", None)], LEDGERS)
+    sums = balances.sided_postings(postings, F.broadcast(ledgers), {})
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(row["side"], row["date"], row["units"]) for row in sums.collect()] == [("assets", DAY, Decimal(4))]
