@@ -307,7 +307,10 @@ def pivot_targets(factors: DataFrame, targets: tuple[str, ...], value: Column) -
 
 
 def convert_postings(postings: DataFrame, prices: DataFrame, targets: tuple[str, ...] = ("USD", "ARS")) -> DataFrame:
-    """Attach ``amount_<target>`` to each posting: units × the conversion factor at its date.
+    """Each posting once, with ``amount_<target>``: units × the conversion factor at its date.
+
+    ``postings`` may hold copies. They share the date and currencies that factors are joined on, so they
+    are dropped where the factors arrive, and whole postings are shuffled only once.
 
     Conversion factors are computed once per distinct (ledger, date, currency, cost
     currency), a table far smaller than the postings, and joined back in one join.
@@ -342,10 +345,11 @@ def convert_postings(postings: DataFrame, prices: DataFrame, targets: tuple[str,
             ],
         )
     units = F.col("units").cast("double")
-    out = join_keys(postings, wide)
-    return out.withColumns(
-        {f"amount_{t.lower()}": units * F.col(f"f_{t.lower()}") for t in targets}
-    ).drop(*[f"f_{t.lower()}" for t in targets])
+    cost_key = F.coalesce(F.concat(F.lit("="), "cost_currency"), F.lit("")).alias("_cost_key")
+    on = ["ledger_id", "date", "currency", "_cost_key"]
+    found = wide.select("*", cost_key).drop("cost_currency")
+    rows = postings.select("*", cost_key).repartition(*on).join(found, on, "left").dropDuplicates([*on, "txn_id", "leg"])
+    return rows.select(*postings.columns, *[(units * F.col(f"f_{t.lower()}")).alias(f"amount_{t.lower()}") for t in targets])
 
 
 def market_values(postings: DataFrame, prices: DataFrame) -> DataFrame:

@@ -81,3 +81,12 @@ def test_daily_sums_drop_copies_and_add_up_in_one_shuffle(spark):
     sums = balances.sided_postings(postings, F.broadcast(ledgers), {})
     assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(row["side"], row["date"], row["units"]) for row in sums.collect()] == [("assets", DAY, Decimal(4))]
+
+
+def test_conversion_shuffles_whole_postings_once(spark):
+    postings = spark.createDataFrame([_posting("lg_a", 1), _posting("lg_a", 1), _posting("lg_a", 2)], POSTINGS)
+    prices = spark.createDataFrame([(1, None, DAY, "EUR", "USD", Decimal("1.5"), None)], PRICES)
+    rows = valuation.convert_postings(postings, prices)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "txn_id" in line for line in plan.splitlines()) == 0
+    assert sorted((row["txn_id"], row["amount_usd"], row["payee"]) for row in rows.collect()) == [(1, 3.0, "Shop"), (2, 3.0, "Shop")]
