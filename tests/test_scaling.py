@@ -90,3 +90,14 @@ def test_conversion_shuffles_whole_postings_once(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert sum("Exchange hashpartitioning" in line and "txn_id" in line for line in plan.splitlines()) == 0
     assert sorted((row["txn_id"], row["amount_usd"], row["payee"]) for row in rows.collect()) == [(1, 3.0, "Shop"), (2, 3.0, "Shop")]
+
+
+def test_clean_table_has_no_file_for_each_ledger_and_month(spark):
+    names = [f"lg_{i}" for i in range(40)]
+    postings = spark.createDataFrame([_posting(name, i) for name in names for i in (1, 1, 2)], POSTINGS)
+    out = fresh_dir(spark, "test-clean")
+    posting_jobs.write_clean_postings(postings, spark.createDataFrame([], LEDGERS), out)
+    clean = posting_jobs.read_clean_postings(spark, out)
+    assert sorted((row["ledger_id"], row["txn_id"]) for row in clean.collect()) == sorted((name, i) for name in names for i in (1, 2))
+    assert clean.schema == POSTINGS
+    assert len(clean.inputFiles()) < 10
