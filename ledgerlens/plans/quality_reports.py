@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT, ReportParams
 from ..operators import balances, categorize, closure, facts, forecast, quality, spending
 from ..sources.tables import LedgerTables
-from .balance_reports import _daily_usd
+from .balance_reports import snapshots
 
 
 def account_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def ratio_percentiles(spark: SparkSession, tables_dir: str, params: ReportParams
 
 def networth_quantiles(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     t = LedgerTables.read(spark, tables_dir)
-    return quality.networth_spread(balances.monthly_snapshots(_daily_usd(t, params), params))
+    return quality.networth_spread(snapshots(t, params))
 
 
 def rate_closure(spark: SparkSession, tables_dir: str, params: ReportParams = DEFAULT) -> DataFrame:

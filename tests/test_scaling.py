@@ -101,3 +101,25 @@ def test_clean_table_has_no_file_for_each_ledger_and_month(spark):
     assert sorted((row["ledger_id"], row["txn_id"]) for row in clean.collect()) == sorted((name, i) for name in names for i in (1, 2))
     assert clean.schema == POSTINGS
     assert len(clean.inputFiles()) < 10
+
+
+def test_reports_of_a_few_days_value_only_those(spark, monkeypatch):
+    postings = spark.createDataFrame([_posting("lg_a", 1), _posting("lg_a", 2)], POSTINGS)
+    ledgers = spark.createDataFrame([(name, name, [], "Assets", "Liabilities", None) for name in ("lg_a", "lg_b")], LEDGERS)
+    quotes = [(1, None, DAY, "EUR", "USD", Decimal("1.5"), None), (2, "lg_a", dt.date(2024, 2, 1), "EUR", "USD", Decimal(2), None)]
+    prices = spark.createDataFrame(quotes, PRICES)
+    params = ReportParams(start=dt.date(2024, 1, 1), as_of=dt.date(2024, 3, 10))
+    days = [dt.date(2023, 12, 28), dt.date(2024, 1, 1), dt.date(2024, 1, 28), dt.date(2024, 1, 30), dt.date(2024, 3, 10)]
+    whole = {(r["ledger_id"], r["date"]): r for r in balances.networth_and_invested(postings, prices, ledgers, params).collect()}
+    stored, materialize = [], balances.materialize
+
+    def counted(rows):
+        kept = materialize(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(balances, "materialize", counted)
+    rows = balances.networth_and_invested(postings, prices, ledgers, params, days).collect()
+    assert {(r["ledger_id"], r["date"]): r for r in rows} == {key: row for key, row in whole.items() if key[1] in days}
+    assert len(rows) == 8 and max(r["net_worth_all"] for r in rows) == 8.0
+    assert max(stored) <= 2 * len(days)
