@@ -291,6 +291,16 @@ def budget_remaining(totals: DataFrame, params: ReportParams = DEFAULT) -> DataF
 # Trailing averages
 
 
+def trailing_postings(postings: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """The postings of all days that ``trailing_income`` or ``trailing_expenses`` add up.
+
+    Both averages are null for ledgers without such postings, so the others need no conversion.
+    """
+    until = params.report_month - dt.timedelta(days=1)
+    first = min(add_months(until, -params.trailing_months), add_months(params.as_of, -params.trailing_months))
+    return postings.filter((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(max(until, params.as_of))))
+
+
 def trailing_income(incomes: DataFrame, params: ReportParams = DEFAULT, origins: tuple[str, ...] | None = None) -> DataFrame:
     """Average monthly USD income over the trailing months before the current month.
 

@@ -61,7 +61,7 @@ def fire_report(spark: SparkSession, tables_dir: str, out: str, params: ReportPa
     scenarios = spark.read.schema(SCENARIOS).parquet(scenarios_path) if scenarios_path else t.scenarios
     histories = materialize(balances.networth_and_invested(t.postings, t.prices, t.ledgers, params))
     daily = histories.select("ledger_id", "date", F.col("net_worth_total").alias("net_worth"))
-    flows = facts.flow_facts(t.postings, t.prices, params)
+    flows = facts.flow_facts(spending.trailing_postings(t.postings, params), t.prices, params)
     income = spending.trailing_income(facts.incomes_of(flows, params), params)
     expenses = spending.trailing_expenses(facts.expenses_of(flows, params), params)
     initial = daily.filter(F.col("date") == F.lit(params.as_of)).select("ledger_id", F.col("net_worth").alias("initial"))

@@ -59,7 +59,7 @@ def fire_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _plans(t: LedgerTables, params: ReportParams, daily_usd: DataFrame | None = None) -> DataFrame:
     """Contribution plans; today's net worth comes from ``daily_usd`` when the caller has it,
     else from a one-day valuation."""
-    flows = facts.flow_facts(t.postings, t.prices, params)
+    flows = facts.flow_facts(spending.trailing_postings(t.postings, params), t.prices, params)
     income = spending.trailing_income(facts.incomes_of(flows, params), params)
     expenses = spending.trailing_expenses(facts.expenses_of(flows, params), params)
     if daily_usd is None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportParams
-from ledgerlens.operators import balances, categorize, valuation
+from ledgerlens.operators import balances, categorize, facts, spending, valuation
 from ledgerlens.plans import posting_jobs
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES
@@ -123,3 +123,25 @@ def test_reports_of_a_few_days_value_only_those(spark, monkeypatch):
     assert {(r["ledger_id"], r["date"]): r for r in rows} == {key: row for key, row in whole.items() if key[1] in days}
     assert len(rows) == 8 and max(r["net_worth_all"] for r in rows) == 8.0
     assert max(stored) <= 2 * len(days)
+
+
+def test_plans_convert_only_the_postings_their_averages_add_up(spark):
+    params = ReportParams(start=dt.date(2020, 1, 1), as_of=dt.date(2024, 7, 31))
+    days = [dt.date(2023, 6, 1), dt.date(2023, 12, 29), dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 31)]
+    days += [dt.date(2024, 6, 29), dt.date(2024, 6, 30), dt.date(2024, 7, 30), dt.date(2024, 7, 31), dt.date(2024, 9, 1)]
+    rows = [
+        ("lg_a", 10 * i + j, 0, day, account, Decimal(2**i), "USD", None, None, None, None, "Shop", "food", [], None)
+        for i, day in enumerate(days)
+        for j, account in enumerate(["Expenses:Food", "Income:Job:Job"])
+    ]
+    postings = spark.createDataFrame(rows, POSTINGS)
+    prices = spark.createDataFrame([], PRICES)
+
+    def averages(kept):
+        flows = facts.flow_facts(kept, prices, params)
+        income = spending.trailing_income(facts.incomes_of(flows, params), params).first()
+        return income["avg_income_usd"], spending.trailing_expenses(facts.expenses_of(flows, params), params).first()
+
+    kept = spending.trailing_postings(postings, params)
+    assert averages(kept) == averages(postings)
+    assert {row["date"] for row in kept.collect()} == set(days[2:9])
