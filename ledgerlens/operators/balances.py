@@ -603,9 +603,12 @@ def _usd_market_factor(keys: DataFrame, prices: DataFrame) -> DataFrame:
 
 def monthly_flows(postings: DataFrame, prices: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Monthly USD movement of assets and of liabilities, each posting valued at its own date."""
-    sided = materialize(sided_postings(postings, ledgers, {}))
-    factors = _usd_market_factor(sided.select("ledger_id", "date", *GROUP).distinct(), prices)
-    valued = join_keys(sided, factors, "inner").filter(F.col("factor").isNotNull())
+    # With a plain key for the cost currency, the day sums can stay where they are when their factors arrive.
+    keyed = postings.withColumn("cost_currency", _cost_key())
+    sided = sided_postings(keyed, ledgers, {})
+    keys = materialize(postings.select("ledger_id", "date", *GROUP).distinct())
+    factors = _usd_market_factor(keys, prices).filter(F.col("factor").isNotNull())
+    valued = sided.join(factors.withColumn("cost_currency", _cost_key()), ["ledger_id", *GROUP, "date"])
     return valued.groupBy(
         "ledger_id", "side", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(F.sum(F.col("units").cast("double") * F.col("factor")).alias("amount"))
