@@ -79,8 +79,8 @@ def unpriced_positions(postings: DataFrame, prices: DataFrame, ledgers: DataFram
     the cost currency, nor a one-step bridge of the currency gives a USD value.
     """
     d = params.as_of
-    groups = (
-        sided_postings(postings, ledgers)
+    groups = materialize(
+        sided_postings(postings, ledgers, {})
         .filter(F.col("date") <= F.lit(d))
         .groupBy("ledger_id", *GROUP)
         .agg(F.sum("units").cast("decimal(38,6)").alias("units"))
