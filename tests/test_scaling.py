@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportParams
-from ledgerlens.operators import balances, categorize, facts, odds, planning, spending, valuation
-from ledgerlens.plans import posting_jobs
+from ledgerlens.operators import balances, categorize, closure, facts, odds, planning, spending, valuation
+from ledgerlens.plans import ingest_reports, posting_jobs
 from ledgerlens.session import fresh_dir
-from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES
+from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES, SCHEMAS, LedgerTables
 
 DAY = dt.date(2024, 1, 5)
 
@@ -171,3 +171,21 @@ def test_monthly_flows_do_not_store_the_day_sums(spark, monkeypatch):
     flows = balances.monthly_flows(postings, spark.createDataFrame(quotes, PRICES), ledgers).collect()
     assert [(row["side"], row["year"], row["month"], row["amount"]) for row in flows] == [("assets", 2024, 1, 13.0)]
     assert "units" not in stored
+
+
+def test_text_export_shuffles_postings_once(spark, monkeypatch):
+    rows = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    rows["postings"] = spark.createDataFrame([_posting("lg_a", 1), _posting("lg_a", 1)], POSTINGS)
+    monkeypatch.setattr(LedgerTables, "read", lambda *_: LedgerTables(**rows))
+    entries = ingest_reports.export_ledger_text(spark, "")
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "txn_id" in line for line in plan.splitlines()) == 1
+    assert [row["text"].count("\n") for row in entries.collect()] == [1]
+
+
+def test_unpriced_positions_sum_postings_once(spark):
+    ledgers = spark.createDataFrame([("lg_a", "a", [], "Assets", "Liabilities", None)], LEDGERS)
+    postings = spark.createDataFrame([_posting("lg_a", 1), _posting("lg_a", 2)], POSTINGS)
+    found = closure.unpriced_positions(postings, spark.createDataFrame([], PRICES), ledgers)
+    assert "txn_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(row["currency"], row["units"]) for row in found.collect()] == [("EUR", Decimal(4))]
