@@ -7,18 +7,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import fresh_dir
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder path that the driver and every executor can reach; it goes when the session ends."""
-    path = fresh_dir(spark, name)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return path
+from ledgerlens.session import shared_folder
 
 
 def filesystem(path: str) -> tuple[fs.FileSystem, str]:

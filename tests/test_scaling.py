@@ -1,7 +1,9 @@
 """Steps whose stored or repeated rows must not grow faster than their input. All rows are made up for the tests."""
 
 import datetime as dt
+import time
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import ReportParams
 from ledgerlens.operators import balances, categorize, closure, facts, odds, planning, spending, valuation
 from ledgerlens.plans import ingest_reports, posting_jobs
-from ledgerlens.session import fresh_dir
+from ledgerlens.session import fresh_dir, materialize, store
 from ledgerlens.sources.tables import LEDGERS, POSTINGS, PRICES, SCHEMAS, LedgerTables
 
 DAY = dt.date(2024, 1, 5)
@@ -19,6 +21,23 @@ def _posting(ledger, txn, loaded=dt.datetime(2024, 1, 6), account="Assets:Invers
     return (ledger, txn, 0, DAY, account, Decimal(2), "EUR", None, None, None, None, "Shop", "food", [], loaded)
 
 
+def _shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*")}
+
+
+@pytest.mark.parametrize("keep", [materialize, lambda rows: store(rows, "sums")])
+def test_stored_rows_leave_no_shuffle_files(spark, keep):
+    before = _shuffle_files(spark)
+    kept = keep(spark.range(10_000).groupBy((F.col("id") % 5_000).alias("key")).agg(F.sum("id").alias("total")))
+    for _ in range(50):
+        if not (left := _shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert kept.agg(F.count("*"), F.sum("total")).first()[:] == (5_000, 49_995_000)
+
+
 @pytest.mark.parametrize("history", [balances.networth_daily, balances.subportfolio_history, balances.networth_and_invested])
 def test_daily_histories_are_not_stored_day_by_day(spark, monkeypatch, history):
     names = [f"lg_{i}" for i in range(30)]
@@ -26,14 +45,18 @@ def test_daily_histories_are_not_stored_day_by_day(spark, monkeypatch, history):
     ledgers = spark.createDataFrame([(name, name, [], "Assets", "Liabilities", None) for name in names], LEDGERS)
     prices = spark.createDataFrame([(1, None, DAY, "EUR", "USD", Decimal("1.5"), None)], PRICES)
     params = ReportParams(start=dt.date(2024, 1, 1), as_of=dt.date(2024, 3, 10))
-    stored, materialize = [], balances.materialize
+    stored = []
 
-    def counted(rows):
-        kept = materialize(rows)
-        stored.append(kept.count())
-        return kept
+    def counting(keep):
+        def counted(*args):
+            kept = keep(*args)
+            stored.append(kept.count())
+            return kept
 
-    monkeypatch.setattr(balances, "materialize", counted)
+        return counted
+
+    monkeypatch.setattr(balances, "materialize", counting(balances.materialize))
+    monkeypatch.setattr(balances, "store", counting(balances.store))
     rows = history(postings, prices, ledgers, params).collect()
     days = 70
     assert len(rows) == len(names) * days
