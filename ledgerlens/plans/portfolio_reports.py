@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
 from ..operators import balances, facts, investments, odds, planning, portfolio, spending
-from ..session import materialize
+from ..session import materialize, store
 from ..sources.tables import LedgerTables
 
 
@@ -85,7 +85,7 @@ def _daily_usd(t: LedgerTables, params: ReportParams) -> DataFrame:
 
 
 def _trajectory(t: LedgerTables, params: ReportParams) -> DataFrame:
-    daily = materialize(_daily_usd(t, params))
+    daily = store(_daily_usd(t, params).select("ledger_id", "date", "net_worth"), "daily-networth")
     projection = planning.networth_projection(_plans(t, params, daily), params)
     return planning.networth_trajectory(daily, t.scenarios, projection)
 
