@@ -12,14 +12,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import column_values, written
+from ledgerlens.llm.common import column_values
+from ledgerlens.session import store
 
 #: Bytes of context before a predicted byte.
 ORDER = 5
 #: Bytes of text whose words share one dictionary.
 BLOCK_BYTES = 32_000_000
-#: Words or phrases that are coded at once, to save memory.
-SLICE = 50_000
+#: Tokens or phrases that are coded at once, to save memory.
+SLICE = 200_000
 
 LOG2 = np.log10(2)
 
@@ -31,23 +32,38 @@ BLOCKS = (
 )
 
 
-def word_events(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The coded events of all words in a row, and the place of each word's first.
+def text_events(texts: list[bytes]) -> np.ndarray:
+    """The coded events of texts in a row, one for each byte.
 
-    A word is coded byte by byte, and its end as a space. An event holds the five bytes before,
-    nearest first, and then the coded byte, so that sorted events form a trie of contexts.
-    Contexts end at the start of a word, where they hold spaces; a word thus costs the same
-    everywhere and is coded once.
+    An event holds the five bytes before, nearest first, and then the coded byte, so that sorted
+    events form a trie of contexts. Contexts run on across words, and hold spaces before the
+    start of a text.
     """
     pad = b" " * ORDER
-    text = np.frombuffer(pad + pad.join(words) + pad, np.uint8).astype(np.int64)
-    lengths = np.array([len(word) for word in words]) + 1
-    first = np.append(0, np.cumsum(lengths)[:-1])
-    places = np.arange(lengths.sum()) + np.repeat((ORDER - 1) * np.arange(len(words)), lengths) + ORDER
-    events = text[places]
+    row = np.frombuffer(pad + pad.join(texts), np.uint8).astype(np.int64)
+    events = row[ORDER:].copy()
     for back in range(1, ORDER + 1):
-        events |= text[places - back] << (8 * (ORDER + 1 - back))
-    return events, first
+        events |= row[ORDER - back : len(row) - back] << (8 * (ORDER + 1 - back))
+    gaps = np.cumsum([len(text) + ORDER for text in texts])[:-1] - ORDER
+    kept = np.ones(len(events), bool)
+    kept[(gaps[:, None] + np.arange(ORDER)).ravel()] = False
+    return events[kept]
+
+
+def document_events(words: list[bytes], docs: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """The events of documents given as tokens, in order, for about ``SLICE`` tokens at a time.
+
+    Each word is followed by a space, and the end of a text is a second one.
+    """
+    texts, size = [], 0
+    for tokens in docs:
+        texts.append(b" ".join([words[token] for token in tokens.tolist()]) + b" ")
+        size += len(tokens)
+        if size >= SLICE:
+            yield text_events(texts)
+            texts, size = [], 0
+    if texts:
+        yield text_events(texts)
 
 
 def phrase_digests(words: list[bytes], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +102,10 @@ def _blocks(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not held_out:
                 np.add.at(counts, some, 1)
         parts = []
-        for start in range(0, len(words), SLICE):
-            events, first = word_events(words[start : start + SLICE])
-            lengths = np.diff(np.append(first, len(events)))
-            parts.append(_sums(events, np.repeat(counts[start : start + SLICE], lengths)))
+        for events in document_events(words, [x for _, held_out, x in docs if not held_out]):
+            parts.append(np.unique(events, return_counts=True))
+        for events in document_events(words, [x for _, held_out, x in docs if held_out]):
+            parts.append((found := np.unique(events), np.zeros(len(found), np.int64)))
         different, event_counts = _sums(*map(np.concatenate, zip(*parts, strict=True)))
         phrases, starts = phrase_digests(words, tokens)
         phrases, phrase_counts = _sums(phrases, learnt[starts])
@@ -194,9 +210,10 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
     ``train_tokens`` all tokens there. ``score`` is the model's log10 probability of the text,
     ``base_score`` that of its tokens by their smoothed frequency. Null counts as the empty text.
 
-    A phrase seen in training is predicted as a whole. It escapes to its words with the share of
-    phrases that occur once, and a word to its bytes with that of the number of different words.
-    The predictions of both levels are blended, so that rare words gain from their spelling.
+    Every byte is predicted from the bytes before it, across words. A word's probability is the mean
+    of that of its bytes and of its frequency in training, which escapes to the bytes with the share
+    of the number of different words. A phrase seen in training is also predicted as a whole; it
+    escapes to its words with the share of phrases that occur once.
 
     Documents are cut into blocks with a dictionary each. Only the entries of the
     dictionaries are shuffled: a word or phrase has one row for each block that uses it, however
@@ -205,7 +222,7 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
     rows = docs.select(
         F.col(id_column).cast("long").alias("id"), held_out.alias("held_out"), F.col(text_column).cast("binary").alias("text")
     )
-    blocks = written(rows.mapInArrow(_blocks, BLOCKS), "blocks")
+    blocks = store(rows.mapInArrow(_blocks, BLOCKS), "blocks")
 
     def total_counts(entries: str, counts: str) -> tuple[DataFrame, int, int, int]:
         """The corpus count of each entry in each block; all, different and single training occurrences."""
@@ -213,7 +230,7 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
         same = Window.partitionBy(f"x.{entries}")
         first = F.min("block").over(same) == F.col("block")
         own, total = F.col(f"x.{counts}").alias("own"), F.sum(f"x.{counts}").over(same).alias("count")
-        rows = written(rows.select("block", "place", own, total, first.alias("first")), entries)
+        rows = store(rows.select("block", "place", own, total, first.alias("first")), entries)
         number = F.when(F.col("first"), F.col("count"))
         totals = rows.agg(F.sum(number), F.count_if(number > 0), F.count_if(number == 1)).first()
         # A block knows the count of what no other block adds to.
@@ -225,7 +242,7 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
 
     events = blocks.select("block", F.posexplode(F.arrays_zip("events", "event_counts")).alias("place", "x"))
     events = events.select("block", "place", F.col("x.events").alias("event"), F.col("x.event_counts").alias("count"))
-    totals = written(events.groupBy("event").agg(F.sum("count").alias("count")), "events")
+    totals = store(events.groupBy("event").agg(F.sum("count").alias("count")), "events")
     pair = F.shiftright("event", 8 * ORDER).bitwiseAND(255) * 256 + F.col("event").bitwiseAND(255)
     # At most 256 x 256 rows.
     short = totals.where("count > 0").groupBy(pair.alias("pair")).agg(F.sum("count").alias("count")).orderBy("pair").collect()
@@ -240,9 +257,9 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
 
     # All events that share the two nearest context bytes meet in one task.
     logs = totals.repartition(F.shiftright("event", 8 * (ORDER - 1))).mapInArrow(trie_scores, "event long, value double")
+    event_logs = store(events.join(logs, "event").select("block", "place", "value"), "event-logs")
     answers = (
-        events.join(logs, "event")
-        .select("block", F.lit(0).alias("kind"), "place", "value")
+        event_logs.select("block", F.lit(0).alias("kind"), "place", "value")
         .union(words.select("block", F.lit(1), "place", F.col("count").cast("double")))
         .union(phrases.select("block", F.lit(2), "place", F.col("count").cast("double")))
     )
@@ -257,21 +274,27 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_col
         phrase_counts[place[kind == 2]] = value[kind == 2]
         event_logs = value[kind == 0][np.argsort(place[kind == 0])]
         dictionary = block["words"][0].as_py()
-        events, parts = values("events"), []
-        for start in range(0, len(dictionary), SLICE):
-            coded, first = word_events(dictionary[start : start + SLICE])
-            parts.append(np.add.reduceat(event_logs[np.searchsorted(events, coded)], first))
-        logs = np.concatenate(parts)
-        if train_tokens:
-            logs = np.log10((counts + different * 10.0**logs) / (train_tokens + different))
         base = np.log10((counts + 0.1) / (train_tokens + 0.1 * (different + 1)))
 
         tokens = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.int32)
         lengths = values("lengths")
         texts = np.append(0, np.cumsum(lengths)[:-1])
+        events, sizes = values("events"), np.array([len(word) for word in dictionary]) + 1
+        parts, done = [], 0
+        for coded in document_events(dictionary, np.split(tokens, texts[1:])):
+            ends = np.cumsum(sizes[tokens[done : done + len(coded)]])
+            number = np.searchsorted(ends, len(coded)) + 1
+            parts.append(np.add.reduceat(event_logs[np.searchsorted(events, coded)], np.append(0, ends[: number - 1])))
+            done += number
+        logs = np.concatenate(parts)
+        if train_tokens:
+            spelt = 10.0**logs
+            with np.errstate(divide="ignore"):
+                frequent = np.log10((counts[tokens] + different * spelt) / (train_tokens + different))
+            logs = np.logaddexp2(logs / LOG2, frequent / LOG2) * LOG2 - LOG2
         digests, starts = phrase_digests(dictionary, tokens)
         seen = phrase_counts[np.unique(digests, return_inverse=True)[1]]
-        by_words = np.add.reduceat(logs[tokens], starts) + np.log10(escape)
+        by_words = np.add.reduceat(logs, starts) + np.log10(escape)
         with np.errstate(divide="ignore"):
             whole = np.log10((1 - escape) * seen / max(train_phrases, 1))
         scores = np.logaddexp2(whole / LOG2, by_words / LOG2) * LOG2

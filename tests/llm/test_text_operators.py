@@ -119,28 +119,31 @@ def test_chunks_shift_with_an_insertion():
     assert chunks.likeness(own, chunks.chunk_lengths(b"")) == 0 and chunks.likeness({}, {}) == 1
 
 
-def byte_log(train, word):
-    """Prediction by partial matching with plain dictionaries."""
+def word_logs(learnt, words):
+    """Prediction of a text's words, ends included, by partial matching with plain dictionaries."""
     seen = collections.defaultdict(collections.Counter)
-    for known, count in train.items():
-        text = b" " * 5 + known + b" "
+    for known in learnt:
+        text = b" " * 5 + b"".join(word + b" " for word in known)
         for place in range(5, len(text)):
             for order in range(6):
-                seen[text[place - order : place]][text[place]] += count
-    text, total = b" " * 5 + word + b" ", 0.0
-    for place in range(5, len(text)):
-        excluded: set[int] = set()
-        for order in range(5, -1, -1):
-            left = {x: n for x, n in seen.get(text[place - order : place], {}).items() if x not in excluded}
-            if left and text[place] in left:
-                total += math.log10(left[text[place]] / (sum(left.values()) + len(left)))
-                break
-            if left:
-                total += math.log10(len(left) / (sum(left.values()) + len(left)))
-                excluded |= set(left)
-        else:
-            total -= math.log10(256 - len(excluded))
-    return total
+                seen[text[place - order : place]][text[place]] += 1
+    text, place = b" " * 5 + b"".join(word + b" " for word in words), 5
+    for word in words:
+        total = 0.0
+        for place in range(place, place + len(word) + 1):
+            excluded: set[int] = set()
+            for order in range(5, -1, -1):
+                left = {x: n for x, n in seen.get(text[place - order : place], {}).items() if x not in excluded}
+                if left and text[place] in left:
+                    total += math.log10(left[text[place]] / (sum(left.values()) + len(left)))
+                    break
+                if left:
+                    total += math.log10(len(left) / (sum(left.values()) + len(left)))
+                    excluded |= set(left)
+            else:
+                total -= math.log10(256 - len(excluded))
+        place += 1
+        yield total
 
 
 def test_language_scores_match_plain_dictionaries(spark):
@@ -155,15 +158,27 @@ def test_language_scores_match_plain_dictionaries(spark):
     train = collections.Counter(word for text in learnt for x in phrases(text) for word in x)
     total, different, number = sum(train.values()), len(train), sum(whole.values())
     escape = (sum(x == 1 for x in whole.values()) + 1) / (number + 2)
+    known = [[word for x in phrases(text) for word in x] for text in learnt]
     for row in ppm.score(table(spark, texts), ppm.held_out(F.col("doc_id"))).collect():
         score = 0.0
+        logs = word_logs(known, [word for x in phrases(texts[row["id"]]) for word in x])
         for phrase in phrases(texts[row["id"]]):
-            words = math.prod((train[x] + different * 10 ** byte_log(train, x)) / (total + different) for x in phrase)
+            words = 1.0
+            for word, log in zip(phrase, logs, strict=False):
+                words *= (10**log + (train[word] + different * 10**log) / (total + different)) / 2
             score += math.log10((1 - escape) * whole[phrase] / number + escape * words)
         assert row["score"] == pytest.approx(score)
         assert row["train_tokens"] == total
 
 
+def test_words_are_predicted_from_the_words_before(spark):
+    texts = ["big cat now. old dog now."] * 20 + ["big cat now", "big dog now"]
+    rows = ppm.score(table(spark, texts), F.col("doc_id") >= 20).collect()
+    expected, other = (row["score"] for row in sorted(rows, key=lambda row: row["id"])[-2:])
+    # Both texts have equally frequent words, but only "cat" was seen after "big".
+    assert expected > other + 0.5
+
+
 def test_patterns_match_their_plain_expressions():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
